@@ -30,6 +30,17 @@ def _lowest_lots(record_hash: Column, copies: Column, wanted: int) -> Column:
     )
 
 
+def _distinct_records(valid: DataFrame) -> DataFrame:
+    """Each record once, with the number of its ``copies``."""
+    # Grouping would turn -0.0 into 0.0, so zeros also pass through as text.
+    zeros = {name: F.when(F.col(name) == 0, F.col(name).cast("string")) for name in ("fare_amount", "tip_amount")}
+    return (
+        valid.groupBy("pickup_month", *TRIP_RECORD, *[text.alias(f"zero_{name}") for name, text in zeros.items()])
+        .agg(F.count("*").alias("copies"))
+        .withColumns({name: F.coalesce(F.col(f"zero_{name}").cast("double"), name) for name in zeros})
+    )
+
+
 def audit_sample(trips: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``per_stratum`` valid trips from every month and zone, uniformly and without replacement.
 
@@ -38,10 +49,10 @@ def audit_sample(trips: DataFrame, per_stratum: int = 20, seed: int = 0) -> Data
     keeps just its lowest lots per stratum before the shuffle, however large the stratum is.
     """
     valid = valid_trips(trips).withColumn("pickup_month", pickup_month())
-    records = valid.groupBy("pickup_month", *TRIP_RECORD).agg(F.count("*").alias("copies"))
     lots = _lowest_lots(F.col("record_hash"), F.col("copies"), per_stratum)
     drawn = (
-        records.withColumn("record_hash", F.xxhash64(F.lit(seed), *TRIP_RECORD))
+        _distinct_records(valid)
+        .withColumn("record_hash", F.xxhash64(F.lit(seed), *TRIP_RECORD))
         .withColumn("lot", F.explode(lots))
         .withColumn("place", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("lot", *TRIP_RECORD)))
         .where(F.col("place") <= per_stratum)

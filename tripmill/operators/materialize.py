@@ -25,7 +25,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_snapshot(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured_snapshot(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A ``snapshot`` together with aggregates over it, taken while it is written.
 
     The aggregates are gathered in the job's last stage, where Spark counts a retried task once.

@@ -7,7 +7,7 @@ from tests.support import assert_rows, at, day, final_plan, frame, rows_of, trip
 from tripmill.functions.times import epoch_micros
 from tripmill.operators.daily_stats import daily_trip_stats, valid_trips
 from tripmill.operators.totals import Totals
-from tripmill.period import Period
+from tripmill.period import Days, Period
 from tripmill.sources.monthly_table import TripTable
 from tripmill.sources.tables import DAILY_STATS, TRIPS, conform, read_table
 
@@ -76,4 +76,23 @@ def test_a_partitioned_source_is_pruned_to_the_period(spark, tmp_path, configure
     stats = daily_trip_stats(table.read(), PERIOD, RUN_TIME)
 
     assert_rows(stats, EDGE_STATS)
-    assert re.search(r"PartitionFilters: .*pickup_month#\d+ >= 201509.*GreaterThanOrEqual\(pickup_date", final_plan(stats))
+    pruning = r"PartitionFilters: .*pickup_month#\d+ >= 201509.*GreaterThanOrEqual\(pickup_date"
+    assert re.search(pruning, final_plan(stats))
+
+
+def test_scattered_days_select_exactly_their_trips(spark, hostile_dir):
+    valid = valid_trips(read_table(spark, hostile_dir, "trips"))
+    every_third = Days(frozenset(sorted(Days.of(valid).dates)[::3]))
+    expected = [row for row in rows_of(valid, "pickup_date", "trip_id") if row[0] in every_third.dates]
+
+    assert rows_of(valid_trips(valid.drop("pickup_date"), every_third), "pickup_date", "trip_id") == expected
+    assert Days(frozenset()).select(valid).isEmpty()
+
+
+def test_a_stray_day_does_not_pull_in_the_months_between(spark, tmp_path):
+    table = TripTable(spark, str(tmp_path))
+    table.append(frame(spark, "trips", [trip("2015-01-01"), trip("2015-05-01"), trip("2015-09-01")]))
+    for file in (tmp_path / "pickup_month=201505").glob("*.parquet"):
+        file.write_text("made unreadable, so that any scan of it fails")
+
+    assert valid_trips(table.read(), Days(frozenset([day("2015-01-01"), day("2015-09-01")]))).count() == 2

@@ -71,7 +71,8 @@ def test_sample_is_stratified_and_unbiased(spark, data_dir):
         assert Counter(map(repr, drawn[stratum])) <= Counter(map(repr, rows))
         if len(rows) > 20:
             times = sorted(row[2] for row in rows)
-            positions += [(bisect_left(times, r[2]) + bisect_right(times, r[2])) / 2 / len(rows) for r in drawn[stratum]]
+            ranks = [(bisect_left(times, row[2]) + bisect_right(times, row[2])) / 2 for row in drawn[stratum]]
+            positions += [rank / len(rows) for rank in ranks]
     if positions:
         assert abs(statistics.mean(positions) - 0.5) <= 1.5 / math.sqrt(len(positions))
 

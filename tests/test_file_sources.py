@@ -42,7 +42,8 @@ def test_values_of_the_wrong_type_surface_as_manifest_faults(spark, tmp_path):
 
 def test_a_dag_manifest_keeps_its_launch_settings(spark, tmp_path):
     pytest.importorskip("yaml")
-    text = "dag_id: ночь\ncatchup: false\njobs: [a, b]\nspark:\n  jars_env: JARS\n  env_vars: {HOST: here, PORT: 80}"
+    text = "dag_id: ночь\ncatchup: false\njobs: [a, b]\n"
+    text += "spark:\n  jars_env: JARS\n  env_vars: {HOST: here, PORT: 80}"
     (tmp_path / "night.yaml").write_text(text, encoding="utf-8")
     dags = read_dag_manifests(spark, str(tmp_path))
 

@@ -22,11 +22,13 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, hostile_dir, tmp_path
 
 def test_screening_splits_the_input_and_replaces_earlier_contents(spark, tmp_path):
     screened, trips = ScreenedTrips(spark, str(tmp_path)), frame(spark, "trips", EDGE_TRIPS)
+    (tmp_path / "_notes.txt").write_text("not the job's own file")
 
     assert screened.screen(trips) == (7, 6)
     assert_rows(screened.valid(), rows_of(valid_trips(trips), *TRIP_RECORD))
     assert screened.screen(frame(spark, "trips", [trip()])) == (1, 0)
     assert screened.rejected().isEmpty()
+    assert (tmp_path / "_notes.txt").exists()
 
 
 def test_merge_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_path):

@@ -7,13 +7,14 @@ import pytest
 
 from tests.hostile_tables import write_hostile_tables
 from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_matches_sql, dag, frame, job, rows_of
-from tripmill.lineage import queries, sql
+from tripmill.lineage import dags, queries, sql
+from tripmill.lineage.assets import member_assets
 from tripmill.lineage.catalog import publish_catalog
 from tripmill.lineage.impact import lineage_cycles
 from tripmill.lineage.job_graph import JobGraph
 from tripmill.lineage.ordering import blocked_jobs, lineage_levels
 from tripmill.lineage.task_graphs import compile_dags
-from tripmill.operators import graph, joins
+from tripmill.operators import components, graph, joins
 from tripmill.sources.tables import TABLES
 
 TRAVERSALS = [
@@ -47,12 +48,19 @@ def tangled_dir(tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize("name", ["blocked_jobs", "job_reach", "lineage_cycles", "resume_failed_runs"])
+def test_traversals_inside_tasks_are_exact_on_dense_cycles(spark, tangled_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, tangled_dir), getattr(sql, name.upper()), tangled_dir)
+
+
 @pytest.mark.parametrize("name", TRAVERSALS)
 def test_traversals_are_exact_with_split_hubs_and_nothing_broadcast(spark, tangled_dir, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(graph, "BROADCAST_LIMIT_LINKS", 0)
     monkeypatch.setattr(graph, "LINKS_PER_LANE", 5)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(dags, "SMALL_DAG_ROWS", 10)
+    monkeypatch.setattr(components, "SMALL_PART_EDGES", 5)
 
     assert_matches_sql(getattr(queries, name)(spark, tangled_dir), getattr(sql, name.upper()), tangled_dir)
 
@@ -66,11 +74,13 @@ def test_no_task_gets_all_the_edges_of_a_hub(spark, configure, monkeypatch):
     assert max(rows_of(star.links.groupBy("src", "src_lane").count(), "count")) < (150,)
 
 
-def test_depth_has_no_limit(spark):
-    chain = [job(f"j{number}", [f"t{number}"], [f"t{number + 1}"]) for number in range(100)]
+@pytest.mark.parametrize(("depth", "small_dag_rows"), [(100, 0), (5_000, dags.SMALL_DAG_ROWS)], ids=["large", "small"])
+def test_depth_has_no_limit(spark, monkeypatch, depth, small_dag_rows):
+    monkeypatch.setattr(dags, "SMALL_DAG_ROWS", small_dag_rows)
+    chain = [job(f"j{number}", [f"t{number}"], [f"t{number + 1}"]) for number in range(depth)]
     levels = rows_of(lineage_levels(*in_one_dag(spark, chain)), "job_id", "level")
 
-    assert dict(levels) == {f"j{number}": number for number in range(100)}
+    assert dict(levels) == {f"j{number}": number for number in range(depth)}
 
 
 def test_a_crowded_asset_needs_no_edge_per_pair(spark):
@@ -78,7 +88,7 @@ def test_a_crowded_asset_needs_no_edge_per_pair(spark):
     jobs += [job(f"c{number}", ["table"]) for number in range(2_000)] + [job("both", ["table"], ["table"])]
     manifests = in_one_dag(spark, jobs)
 
-    assert JobGraph.per_dag(*manifests).edges.count() < 3 * len(jobs)
+    assert JobGraph.per_dag(member_assets(*manifests)).edges.count() < 3 * len(jobs)
     assert rows_of(lineage_levels(*manifests).groupBy("level").count()) == [(0, 2_000), (1, 1), (2, 2_000)]
     assert lineage_cycles(manifests[1]).isEmpty()
 
@@ -98,17 +108,17 @@ def test_the_catalogue_holds_only_sound_manifests(spark, tmp_path):
 
     assert rows_of(report, "status") == [("duplicate_id",), ("missing_application",), ("ok",)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/jobs"), "job_file") == [("jobs/a.yaml",)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/job_assets")) == [("a", "in", "x"), ("a", "in", "x"), ("a", "out", "y")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job_assets")) == [("a", "in", "x")] * 2 + [("a", "out", "y")]
 
 
 def test_only_sound_dags_are_compiled_and_defaults_are_filled_in(spark, tmp_path):
     jobs = [job("load", [], ["x"]), job("sum", ["x"], ["y"], arguments=["--full"]), job("undo", ["y"], ["x"])]
-    dags = [
+    manifests = [
         dag("good", ["sum", "load"], spark={"jars_env": "JARS", "executor_memory": "4g"}),
         dag("good", ["load"], dag_file="earlier"),
         dag("good", ["sum", "undo"], dag_file="later"),
     ]
-    report = compile_dags(frame(spark, "dag_manifests", dags), frame(spark, "job_manifests", jobs), str(tmp_path))
+    report = compile_dags(frame(spark, "dag_manifests", manifests), frame(spark, "job_manifests", jobs), str(tmp_path))
 
     def stored(table, *columns):
         return rows_of(spark.read.parquet(f"{tmp_path}/{table}"), *columns)

@@ -99,7 +99,7 @@ def test_forecast_stands_beside_the_actual_and_last_week(spark, data_dir):
 def test_forecast_beats_the_baseline_without_seeing_the_future(spark, sample_dir):
     trips, horizon = read_table(spark, sample_dir, "trips"), Period.parse("2015-10-18", "2015-10-31")
     result = demand_forecast(trips, horizon)
-    blind = demand_forecast(trips.where(~horizon.has_time(F.col("pickup_datetime"))), horizon)
+    blind = demand_forecast(trips.where(~horizon.has_date(F.to_date("pickup_datetime"))), horizon)
     days = result.toArrow().to_pandas()
 
     error = (days.forecast_trips - days.actual_trips).abs().sum()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_ON_A_CLUSTER, assert_rows, final_plan, frame, rows_of
-from tripmill.operators import joins
+from tripmill.operators import joins, ordered
+from tripmill.operators.groups import map_small_groups
 from tripmill.operators.intervals import overlapping_pairs, split_into_blocks
 from tripmill.operators.joins import Lookup, null_safe_join
 from tripmill.operators.ordered import exact_percentiles, running_totals
@@ -25,7 +26,8 @@ def many_partitions(configure):
 def test_a_large_lookup_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch, how, hot_key):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
     facts = frame(spark, {"key": "int"}, [(hot_key,)] * 3_000 + [(key,) for key in range(3_000)])
-    lookup = frame(spark, {"key": "int", "name": "string"}, [(None, "null")] + [(key, "x") for key in range(0, 3_000, 5)])
+    names = [(None, "null")] + [(key, "x") for key in range(0, 3_000, 5)]
+    lookup = frame(spark, {"key": "int", "name": "string"}, names)
     joined = Lookup.of(lookup).join(facts, ["key"], how)
 
     assert rows_of(joined) == rows_of(null_safe_join(facts, lookup, ["key"], how))
@@ -45,6 +47,25 @@ def test_the_size_of_a_lookup_includes_its_text(spark):
     assert Lookup.of(texts.select(F.struct("text").alias("nested"))).size_bytes > 10_000
 
 
+def test_a_semi_join_broadcasts_the_keys_of_a_wide_lookup(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    lookup = Lookup.of(frame(spark, {"key": "int", "text": "string"}, [(1, "x" * 10_000)]))
+    facts = frame(spark, {"key": "int"}, [(1,), (2,)])
+
+    assert "BroadcastHashJoin" in final_plan(lookup.join(facts, ["key"], "left_semi"))
+    assert "Broadcast" not in final_plan(lookup.join(facts, ["key"]))
+
+
+def test_a_group_stays_whole_across_arrow_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    rows = frame(spark, {"key": "int"}, [(size,) for size in range(1, 30) for _ in range(size)])
+
+    def count(batch):
+        return batch.group_by("key").aggregate([("key", "count")])
+
+    assert_rows(map_small_groups(rows, "key", count, "key int, key_count bigint"), [(n, n) for n in range(1, 30)])
+
+
 def test_running_totals_carry_across_slices(spark):
     chance = random.Random(1)
     rows = [(chance.choice(["hot", "hot", None, "cold"]), order, chance.randint(-5, 9)) for order in range(600)]
@@ -58,7 +79,9 @@ def test_running_totals_carry_across_slices(spark):
     assert_rows(result.select("key", "at", "running_n", "total_n"), [(*row, so_far[row[0]]) for row in expected])
 
 
-def test_percentiles_match_sorting(spark):
+@pytest.mark.parametrize("small_group_rows", [0, 10, 1_000])
+def test_percentiles_match_sorting(spark, monkeypatch, small_group_rows):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group_rows)
     chance = random.Random(2)
     groups = {size: [chance.choice([1.0, chance.random()]) for _ in range(size)] for size in (1, 2, 9, 10, 11, 1_000)}
     rows = frame(spark, {"key": "int", "x": "double"}, [(key, x) for key, values in groups.items() for x in values])
@@ -72,7 +95,8 @@ def test_percentiles_match_sorting(spark):
 
 def test_blocks_tile_any_range(spark):
     chance, epoch = random.Random(3), date(1970, 1, 1)
-    starts = [epoch + timedelta(days=chance.choice([0, 32, -1_024, chance.randint(-40_000, 40_000)])) for _ in range(200)]
+    offsets = [chance.choice([0, 32, -1_024, chance.randint(-40_000, 40_000)]) for _ in range(200)]
+    starts = [epoch + timedelta(days=offset) for offset in offsets]
     lengths = [chance.choice([0, 30, 31, 32, 1_023, chance.randrange(70_000)]) for _ in starts]
     ranges = {(start, start + timedelta(days=days)) for start, days in zip(starts, lengths, strict=True)}
     ranges.add((date.min, date.max))

@@ -9,7 +9,7 @@ from tests.hostile_tables import ODD_DATES
 from tests.support import at, day, rows_of
 from tripmill.errors import PeriodError
 from tripmill.operators.run_periods import with_periods
-from tripmill.period import Period
+from tripmill.period import MAX_SCAN_RANGES, Days, Period
 from tripmill.sources.tables import read_table
 
 RUN = at("2015-09-10 03:00")
@@ -58,6 +58,15 @@ def test_months_tile_the_period(last, length):
     assert all((later.first - earlier.last).days == 1 and later.first.day == 1 for earlier, later in pairwise(months))
 
 
+@given(st.frozensets(st.dates(date(2015, 1, 1), date(2015, 3, 1)), max_size=30))
+def test_a_few_periods_cover_each_scattered_day_once(dates):
+    periods = Days(dates).covering_periods()
+
+    assert len(periods) <= MAX_SCAN_RANGES
+    assert all({period.first, period.last} <= dates for period in periods)
+    assert all(sum(period.first <= one <= period.last for period in periods) == 1 for one in dates)
+
+
 def test_the_table_operator_agrees_with_the_job_entry_point(spark, hostile_dir):
     runs = with_periods(read_table(spark, hostile_dir, "dag_runs"))
     columns = ["status", "period_start", "period_end", "run_after", "first_date", "last_date", "data_interval_start"]

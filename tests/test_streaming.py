@@ -2,12 +2,12 @@
 
 import pytest
 
-from tests.support import at, change, day, frame, rows_of, trip
+from tests.support import at, change, data_files, day, frame, rows_of, trip
 from tripmill.sources.monthly_table import Mart, TripTable
 from tripmill.sources.tables import DAILY_FIGURES, TABLES
 from tripmill.streaming import daily, zone_activity
 from tripmill.streaming.corrections import follow_corrections
-from tripmill.streaming.feed import catch_up, watch_folder
+from tripmill.streaming.feed import catch_up, keep_running, watch_folder
 from tripmill.streaming.ingest import ingest_trips
 
 
@@ -76,13 +76,25 @@ def test_ingest_drops_copies_across_batches_and_crashes(spark, tmp_path, state,
     assert rows_of(spark.read.parquet(quarantine), "trip_id", "bad_distance", "bad_total") == [(9, True, False)] * 2
 
 
+def test_a_failing_writer_stops_the_whole_running_job(spark, tmp_path, state, monkeypatch):
+    table, inbox = TripTable(spark, str(tmp_path / "trips")), str(tmp_path / "inbox")
+    frame(spark, "trips", [trip()]).write.parquet(inbox)
+    writers = ingest_trips(watch_folder(spark, inbox, TABLES["trips"]), table, str(tmp_path / "quarantine"), state)
+
+    crash_once_after(monkeypatch, table, "append")
+    with pytest.raises(Exception, match="killed"):
+        keep_running(writers, every="1 second")
+    assert not spark.streams.active
+
+
 def test_a_day_is_published_once_and_its_stragglers_are_dropped(spark, tmp_path, state, deliver):
     published = Mart(spark, str(tmp_path / "days"), DAILY_FIGURES)
 
     def job(trips):
         return daily.final_days(trips, published.path, state)
 
-    deliver(job, [trip("2015-09-01 10:00"), trip("2015-09-02 02:59:59"), trip("2099-01-01", loaded_at=at("2015-09-02"))])
+    broken_clock = trip("2099-01-01", loaded_at=at("2015-09-02"))
+    deliver(job, [trip("2015-09-01 10:00"), trip("2015-09-02 02:59:59"), broken_clock])
     assert published.read().isEmpty()
     deliver(job, [trip("2015-09-01 11:00"), trip("2015-09-02 03:00:00")])
     deliver(job, [trip("2015-09-01 12:00"), trip("2015-09-03 03:00:00")])
@@ -123,9 +135,12 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, state, delive
 
     deliver(job, [change(1, "update", "2015-10-02", 1, zone="C"), change(2, "delete", "2015-10-02", 3)], "trip_changes")
     assert rows_of(mart.read(), "pickup_ntaname", "avg_distance") == [("A", 2.0), ("C", 2.0)]
-    crash_once_after(monkeypatch, mart, "replace_keys")
+    crash_once_after(monkeypatch, mart, "replace_period")
     with pytest.raises(Exception, match="killed"):
         deliver(job, [change(3, "update", "2015-10-03", 1, zone="D")], "trip_changes")
     deliver(job, [change(4, "insert", "2015-10-01", 3, zone="B"), change(5, "delete", "2015-10-01", 1)], "trip_changes")
 
     assert rows_of(mart.read(), "pickup_ntaname", "trip_count") == [("A", 1), ("D", 1)]
+    before = data_files(mart.path)
+    deliver(job, [change(6, "upsert", "2015-10-04", 1)], "trip_changes")
+    assert data_files(mart.path) == before

@@ -48,6 +48,11 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.overlapping_runs(read_table(spark, data_dir, "dag_runs"))
 
 
+def uncovered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges that each DAG has skipped and nobody has made up for."""
+    return runs.uncovered_days(read_table(spark, data_dir, "dag_runs"))
+
+
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the nulls, NaNs, zeros, negatives and range of every measure that feeds the mart."""
     return trips.trip_profile(read_table(spark, data_dir, "trips"))

@@ -1,6 +1,6 @@
-"""Audit the recorded runs: what each one could see, and which got in each other's way."""
+"""Audit the recorded runs: what each could see, which got in each other's way, and which days none covered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import epoch_micros
@@ -77,3 +77,23 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
         F.date_from_unix_date(F.greatest("one.first_day", "other.first_day")).alias("shared_start"),
         F.date_from_unix_date(F.least("one.last_day", "other.last_day")).alias("shared_end"),
     )
+
+
+def uncovered_days(runs: DataFrame) -> DataFrame:
+    """Per DAG, the date ranges between its first and last period that no finished run has covered.
+
+    A schedule that does not catch up leaves such a gap after every outage, until someone runs it by
+    hand. Runs are first reduced to one per start date, so the calendar bounds each DAG's window.
+    """
+    periods = (
+        sound_runs(runs.where("ended_at IS NOT NULL"))
+        .groupBy("dag_file", "period_start")
+        .agg(F.max("period_end").alias("period_end"))
+    )
+    earlier = Window.partitionBy("dag_file").orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        periods.withColumn("covered_until", F.max("period_end").over(earlier))
+        .withColumn("day_count", F.datediff("period_start", "covered_until") - 1)
+        .where("day_count > 0")
+        .selectExpr("dag_file", "covered_until + 1 AS first_date", "period_start - 1 AS last_date", "day_count")
+    )

@@ -1,41 +1,65 @@
-"""A repeatable stratified sample of trips for spot checks of the mart."""
+"""A repeatable stratified sample of trips for spot checks of the mart.
+
+Think of each stratum's rows as sorted by a hash of their contents, an order that does not depend on
+how they are stored. The sample is the rows at some random positions of that order. To find them
+without sorting, one scan counts the rows per hash bucket, and a second keeps only the few buckets
+in which a position falls.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.daily_stats import valid_trips
-from tripmill.operators.joins import null_safe_join
+from tripmill.operators.joins import Lookup
+from tripmill.operators.ordered import running_totals
 from tripmill.sources.tables import TRIP_RECORD
 
 STRATUM = ["pickup_month", "pickup_ntaname"]
+BUCKET = [*STRATUM, "bucket"]
+BUCKETS_PER_STRATUM = 512
 
 
-def _lowest_lots(record_hash: Column, copies: Column, wanted: int) -> Column:
-    """An array of the ``wanted`` lowest of ``copies`` independent exponential lots, fixed by the hash.
+def _random_positions(size: Column, wanted: int, seed: int) -> Column:
+    """An array of ``wanted`` distinct positions below ``size``, or all of them, by Floyd's algorithm."""
+
+    def with_one_more(chosen: Column, highest: Column) -> Column:
+        pick = F.pmod(F.xxhash64(F.lit(seed), *STRATUM, highest), highest + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, pick), highest).otherwise(pick))
+
+    last_positions = F.sequence(F.greatest(size - wanted, F.lit(0)), size - 1)
+    return F.aggregate(last_positions, F.array().cast("array<bigint>"), with_one_more)
 
-    The gap from one lot to the next is exponential with a rate equal to the copies still left, so a
-    record with a billion copies gets its fair chances without drawing a billion lots.
-    """
 
-    def gap(number: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(record_hash, number), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - number + 1)
+def _within(positions: str, end: str, length: str) -> Column:
+    """Those positions that fall in the stretch of ``length`` before ``end``, counted from its start."""
+    start = f"({end} - {length})"
+    return F.expr(f"transform(filter({positions}, at -> at >= {start} AND at < {end}), at -> at - {start})")
 
-    def lot(number: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), number), F.lit(0.0), lambda total, earlier: total + gap(earlier))
 
-    return F.when(copies == 1, F.array(gap(F.lit(1)))).otherwise(
-        F.transform(F.sequence(F.lit(1), F.least(copies, F.lit(wanted)).cast("int")), lot)
+def _drawn_buckets(trips: DataFrame, wanted: int, seed: int) -> DataFrame:
+    """The buckets that hold drawn rows, with these rows' ``positions`` in the bucket and their ``weight``."""
+    rows_so_far = F.sum("count").over(Window.partitionBy(*STRATUM).orderBy("bucket"))
+    size = F.col("size")
+    return (
+        trips.groupBy(*BUCKET)
+        .count()
+        .withColumn("rows_so_far", rows_so_far)
+        .groupBy(*STRATUM)
+        .agg(F.sum("count").alias("size"), F.collect_list(F.struct("bucket", "count", "rows_so_far")).alias("buckets"))
+        .withColumns({"drawn": _random_positions(size, wanted, seed), "weight": size / F.least(size, F.lit(wanted))})
+        .select(*STRATUM, "drawn", "weight", F.inline("buckets"))
+        .select(*BUCKET, "weight", _within("drawn", "rows_so_far", "count").alias("positions"))
+        .where(F.size("positions") > 0)
     )
 
 
-def _distinct_records(valid: DataFrame) -> DataFrame:
-    """Each record once, with the number of its ``copies``."""
+def _distinct_records(trips: DataFrame) -> DataFrame:
+    """Each row once, with the number of its ``copies``."""
     # Grouping would turn -0.0 into 0.0, so zeros also pass through as text.
     zeros = {name: F.when(F.col(name) == 0, F.col(name).cast("string")) for name in ("fare_amount", "tip_amount")}
     return (
-        valid.groupBy("pickup_month", *TRIP_RECORD, *[text.alias(f"zero_{name}") for name, text in zeros.items()])
+        trips.groupBy(*trips.columns, *[text.alias(f"zero_{name}") for name, text in zeros.items()])
         .agg(F.count("*").alias("copies"))
         .withColumns({name: F.coalesce(F.col(f"zero_{name}").cast("double"), name) for name in zeros})
     )
@@ -44,19 +68,15 @@ def _distinct_records(valid: DataFrame) -> DataFrame:
 def audit_sample(trips: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``per_stratum`` valid trips from every month and zone, uniformly and without replacement.
 
-    ``weight`` is the number of trips that a drawn one stands for. The lots depend on a record's
-    contents and the ``seed`` only, so the same trips give the same sample in any order. Each task
-    keeps just its lowest lots per stratum before the shuffle, however large the stratum is.
+    ``weight`` is the number of trips that a drawn one stands for. The same trips and ``seed`` give
+    the same sample in any row order, and every exact copy of a record has a chance of its own.
     """
-    valid = valid_trips(trips).withColumn("pickup_month", pickup_month())
-    lots = _lowest_lots(F.col("record_hash"), F.col("copies"), per_stratum)
-    drawn = (
-        _distinct_records(valid)
-        .withColumn("record_hash", F.xxhash64(F.lit(seed), *TRIP_RECORD))
-        .withColumn("lot", F.explode(lots))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("lot", *TRIP_RECORD)))
-        .where(F.col("place") <= per_stratum)
-    )
-    sizes = valid.groupBy(*STRATUM).agg(F.count("*").alias("size"))
-    weight = (F.col("size") / F.least("size", F.lit(per_stratum))).alias("weight")
-    return null_safe_join(drawn, sizes, STRATUM).select("pickup_month", *TRIP_RECORD, weight)
+    bucket = F.pmod(F.xxhash64(*TRIP_RECORD), F.lit(BUCKETS_PER_STRATUM)).alias("bucket")
+    valid = valid_trips(trips).select(pickup_month().alias("pickup_month"), *TRIP_RECORD, bucket)
+    candidates = Lookup.of(_drawn_buckets(valid, per_stratum, seed)).join(valid, BUCKET)
+
+    records = _distinct_records(candidates)
+    order = [name for name in records.columns if name not in (*BUCKET, "weight", "positions", "copies")]
+    once_per_draw = F.explode(_within("positions", "running_copies", "copies"))
+    drawn = running_totals(records, BUCKET, order, ["copies"]).withColumn("copy", once_per_draw)
+    return drawn.select("pickup_month", *TRIP_RECORD, "weight")

@@ -22,7 +22,8 @@ SELECT coalesce(k.pickup_date, f.pickup_date) AS pickup_date,
        coalesce(f.trips, 0) AS source_trips,
        CASE WHEN k.n IS NULL THEN 'missing' WHEN f.trips IS NULL THEN 'orphan' WHEN k.n > 1 THEN 'doubled'
             WHEN k.trips <> f.trips THEN 'miscounted' ELSE 'same' END AS status
-FROM kept k FULL JOIN fresh f ON k.pickup_date = f.pickup_date AND k.pickup_ntaname IS NOT DISTINCT FROM f.pickup_ntaname
+FROM kept k FULL JOIN fresh f
+    ON k.pickup_date = f.pickup_date AND k.pickup_ntaname IS NOT DISTINCT FROM f.pickup_ntaname
 """
 
 BACKFILL_PLAN = f"""
@@ -72,6 +73,14 @@ FROM active a JOIN active b ON a.dag_file = b.dag_file AND a.run_id < b.run_id
 WHERE a.run_after < b.ended_at AND b.run_after < a.ended_at AND shared_start <= shared_end
 """
 
+UNCOVERED_DAYS = f"""
+WITH {PERIODS}, finished AS (SELECT DISTINCT dag_file, period_start, period_end FROM sound WHERE ended_at IS NOT NULL)
+SELECT a.dag_file, a.period_end + 1 AS first_date, min(b.period_start) - 1 AS last_date,
+       (last_date - first_date + 1)::INT AS day_count
+FROM finished a JOIN finished b ON a.dag_file = b.dag_file AND b.period_end > a.period_end
+GROUP BY a.dag_file, a.period_end HAVING day_count > 0
+"""
+
 TRIP_PROFILE = """
 WITH measures AS (
     SELECT pickup_datetime::DATE AS pickup_date,

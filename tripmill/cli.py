@@ -5,175 +5,41 @@ database that the TRIPMILL_DB_* environment variables describe. Times are ISO te
 """
 
 import argparse
-import importlib
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tripmill.errors import SettingsError, TripmillError
-from tripmill.functions.times import utc_now
-from tripmill.lineage.catalog import publish_catalog
-from tripmill.lineage.task_graphs import compile_dags
-from tripmill.period import Period
-from tripmill.plans.backfill import backfill
-from tripmill.plans.compact import compact
-from tripmill.plans.corrections import merge_changes
-from tripmill.plans.extract import extract_trips
-from tripmill.plans.intake import LoadedLines, ScreenedTrips
-from tripmill.plans.rebuild import scheduled_run
-from tripmill.plans.refresh import refresh
+from tripmill import commands
+from tripmill.errors import TripmillError
 from tripmill.session import get_session
-from tripmill.sources.database import Database, DatabaseSettings
-from tripmill.sources.database_tables import DEFAULT_READERS, DatabaseMart, scan_valid_trips
-from tripmill.sources.manifest_files import read_dag_manifests, read_job_manifests
-from tripmill.sources.monthly_table import Mart, TripTable
-from tripmill.sources.tables import TABLES, TRIPS, conform
-from tripmill.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
-DATABASE_PREFIX = "db:"
-QUERY_PACKAGES = ("reports", "audits", "lineage", "models", "plans", "streaming")
-
-
-def _database(spark: SparkSession) -> Database:
-    return Database(spark, DatabaseSettings.from_environment(os.environ))
-
-
-def _trips(spark: SparkSession, table: str, period: Period | None = None, readers: int = DEFAULT_READERS) -> DataFrame:
-    if table.startswith(DATABASE_PREFIX):
-        return scan_valid_trips(_database(spark), table.removeprefix(DATABASE_PREFIX), period, readers).rows
-    return conform(spark.read.parquet(table), TRIPS)
-
-
-def _mart(spark: SparkSession, table: str) -> Mart | DatabaseMart:
-    if table.startswith(DATABASE_PREFIX):
-        return DatabaseMart(_database(spark), table.removeprefix(DATABASE_PREFIX))
-    return Mart(spark, table)
-
-
-def _rebuild(
-    spark: SparkSession,
-    trips: str,
-    mart: str,
-    first_date: str = "",
-    last_date: str = "",
-    run_time: datetime | None = None,
-    interval_start: datetime | None = None,
-    readers: int = DEFAULT_READERS,
-) -> str:
-    """Rebuild and verify a period of the mart, by default yesterday. Either table may be db:NAME."""
-    run = (run_time or utc_now(), first_date, last_date, interval_start)
-    return str(scheduled_run(_trips(spark, trips, Period.for_run(*run), readers), _mart(spark, mart), *run))
-
-
-def _backfill(
-    spark: SparkSession,
-    trips: str,
-    mart: str,
-    first_date: str,
-    last_date: str,
-    ledger: str,
-    readers: int = DEFAULT_READERS,
-) -> str:
-    """Rebuild a long period month by month; repeat the command to resume. Either table may be db:NAME."""
-    period = Period.parse(first_date, last_date)
-    reports = backfill(_trips(spark, trips, period, readers), _mart(spark, mart), period, ledger)
-    return "\n".join(map(str, reports)) or "every month was already verified"
-
-
-def _refresh(spark: SparkSession, trips: str, mart: str, ledger: str, run_time: datetime | None = None) -> str:
-    """Rebuild the days that have received trips since the last refresh."""
-    source = conform(spark.read.parquet(trips), TRIPS)
-    return f"refreshed {refresh(source, Mart(spark, mart), ledger, run_time or utc_now())}"
-
-
-def _delete(spark: SparkSession, mart: str, first_date: str, last_date: str) -> str:
-    """Clear a period from the mart, which may be db:NAME."""
-    period, stored = Period.parse(first_date, last_date), _mart(spark, mart)
-    before = stored.totals(period)
-    stored.delete_period(period)
-    return f"{period}: deleted {before}"
-
-
-def _compact(spark: SparkSession, mart: str) -> str:
-    """Rewrite the mart with only the latest row of each date and zone."""
-    stored = Mart(spark, mart)
-    compact(stored)
-    return f"kept {stored.totals()}"
-
-
-def _extract(spark: SparkSession, table: str, output: str, readers: int = DEFAULT_READERS) -> str:
-    """Export the valid trips of a database table to a folder partitioned by month."""
-    name = table.removeprefix(DATABASE_PREFIX)
-    return f"exported {extract_trips(_database(spark), name, TripTable(spark, output), readers)} trips"
-
-
-def _load(spark: SparkSession, landing: str, output: str) -> str:
-    """Load tab-separated trip files, setting aside broken lines and skipping those loaded before."""
-    loaded = LoadedLines(spark, output)
-    loaded.load(read_lines(spark, landing))
-    return f"{loaded.trips().count()} trips and {loaded.quarantine().count()} quarantined lines are stored"
-
-
-def _screen(spark: SparkSession, trips: str, output: str) -> str:
-    """Split trips into valid and rejected ones."""
-    valid, rejected = ScreenedTrips(spark, output).screen(conform(spark.read.parquet(trips), TRIPS))
-    return f"{valid} valid and {rejected} rejected trips"
-
-
-def _merge(spark: SparkSession, trips: str, changes: str, unusable: str) -> str:
-    """Merge changes into a trip folder partitioned by month, such as extract writes."""
-    feed = conform(spark.read.parquet(changes), TABLES["trip_changes"])
-    return f"rewrote the months {sorted(merge_changes(TripTable(spark, trips), feed, unusable))}"
-
-
-def _compile(spark: SparkSession, jobs: str, dags: str, output: str) -> str:
-    """Check folders of YAML job and DAG manifests, and publish the catalogue and the task graphs."""
-    job_manifests = read_job_manifests(spark, jobs).persist()
-    dag_manifests = read_dag_manifests(spark, dags).persist()
-    reports = {
-        "jobs": publish_catalog(job_manifests, f"{output}/catalog"),
-        "dags": compile_dags(dag_manifests, job_manifests, f"{output}/graphs"),
-    }
-    counts = {kind: dict(sorted(report.groupBy("status").count().collect())) for kind, report in reports.items()}
-    return "\n".join(f"{kind}: {statuses}" for kind, statuses in counts.items())
-
-
-def _query(spark: SparkSession, name: str, tables: str, output: str) -> str:
-    """Run a named query, such as reports.top_zones, on a folder of input tables and save its result."""
-    package, _, function = name.partition(".")
-    module = importlib.import_module(f"tripmill.{package}.queries") if package in QUERY_PACKAGES else None
-    query = getattr(module, function, None)
-    if not inspect.isfunction(query) or inspect.getmodule(query) is not module:
-        raise SettingsError(f"there is no query {name!r}")
-    query(spark, tables).write.parquet(output)
-    return f"wrote {output}"
-
-
 COMMANDS: dict[str, Callable[..., str]] = {
-    "rebuild": _rebuild,
-    "backfill": _backfill,
-    "refresh": _refresh,
-    "delete": _delete,
-    "compact": _compact,
-    "extract": _extract,
-    "load": _load,
-    "screen": _screen,
-    "merge": _merge,
-    "compile": _compile,
-    "query": _query,
+    "rebuild": commands.rebuild_mart,
+    "backfill": commands.backfill_mart,
+    "refresh": commands.refresh_mart,
+    "plan": commands.plan_repairs,
+    "delete": commands.delete_from_mart,
+    "compact": commands.compact_mart,
+    "chain": commands.build_marts,
+    "correct": commands.apply_corrections,
+    "extract": commands.extract_table,
+    "load": commands.load_files,
+    "screen": commands.screen_trips,
+    "merge": commands.merge_into_trips,
+    "compile": commands.compile_manifests,
+    "stream": commands.stream_trips,
+    "follow": commands.stream_changes,
+    "query": commands.save_query,
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
-    subcommands = parser.add_subparsers(dest="command", required=True)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     converters = {int: int, datetime | None: datetime.fromisoformat}
     for name, command in COMMANDS.items():
         options = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)

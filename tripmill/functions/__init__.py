@@ -1 +1 @@
-"""Column expressions: times, trip rules, run periods and text."""
+"""Column expressions for times, text and the rules that apply to one trip."""

@@ -35,7 +35,7 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 def plain_form(name: Column) -> Column:
     """A name without outer spaces, in Unicode NFC and in lower case.
 
-    Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct names only.
+    Spark has no function for the normalisation, so this calls the ICU library that ships with it.
     """
-    normalise = F.pandas_udf(lambda names: names.str.strip(" ").str.normalize("NFC").str.lower(), "string")
-    return normalise(name)
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.trim(name), F.lit(False))
+    return F.when(name.isNotNull(), F.lower(composed))

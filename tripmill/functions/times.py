@@ -1,7 +1,6 @@
 """Time arithmetic on ``timestamp_ntz`` columns that mean UTC.
 
-Nothing here depends on the session's or the machine's time zone. Dates and hours are derived from
-epoch seconds by integer arithmetic, which is several times faster per row than Spark's casts.
+Nothing here depends on the session's or the machine's time zone.
 """
 
 from datetime import UTC, date, datetime
@@ -9,10 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
-
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -27,51 +23,26 @@ def utc_now() -> datetime:
 
 def time_literal(moment: datetime) -> Column:
     """A constant time. It goes through text because ``lit`` would apply the machine's zone."""
-    return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment)}'")
 
 
 def date_literal(day: date) -> Column:
     """A constant date."""
-    return F.lit(day.isoformat()).cast("date")
-
-
-def _exact_seconds(time: Column) -> Column:
-    return (time - time_literal(_EPOCH)).cast("decimal(19,6)")
+    return F.expr(f"DATE '{day}'")
 
 
-def epoch_seconds(time: Column) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Seconds since 1970, with the fraction of the clock reading cut off."""
-    # unix_timestamp cuts towards 1970, which would move earlier times up to the next second.
-    return F.when(time >= time_literal(_EPOCH), F.unix_timestamp(time)).otherwise(
-        F.floor(_exact_seconds(time)).cast("long")
-    )
+    # unix_timestamp is fast but cuts towards 1970, which would move earlier times up to the next second.
+    cut_downwards = f"bigint(floor(CAST({column} - {_EPOCH} AS decimal(19, 6))))"
+    return F.expr(f"if({column} >= {_EPOCH}, unix_timestamp({column}), {cut_downwards})")
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (_exact_seconds(time) * 1_000_000).cast("long")
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The time that lies ``micros`` microseconds after 1970."""
-    return F.timestamp_add("MICROSECOND", micros, time_literal(_EPOCH))
-
-
-def date_of(time: Column) -> Column:
-    """The calendar date of a time."""
-    return F.date_from_unix_date(F.floor(epoch_seconds(time) / SECONDS_PER_DAY).cast("int"))
-
-
-def hour_of(time: Column) -> Column:
-    """The hour of a time, 0 to 23."""
-    return (F.pmod(epoch_seconds(time), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
-
-
-def iso_weekday(day: Column) -> Column:
-    """The weekday of a date, 1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
-
-
-def month_key(day: Column) -> Column:
-    """The month of a date as one number: 2015-09-07 gives 201509."""
-    return F.year(day) * 100 + F.month(day)
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))

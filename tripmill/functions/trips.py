@@ -3,19 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import date_of, epoch_seconds, month_key
+from tripmill.functions.times import epoch_seconds
 
 NIGHTLY_RUN_HOUR = 3
 
-
-def is_positive(amount: Column) -> Column:
-    """Strictly above zero. Spark sorts NaN above every number, so it has to be ruled out."""
-    return (amount > 0) & ~F.isnan(amount)
-
-
-def ends_after_start() -> Column:
-    """The dropoff lies strictly after the pickup, to the microsecond."""
-    return F.col("dropoff_datetime") > F.col("pickup_datetime")
+# Spark sorts NaN above every number, so being above zero is not enough.
+_HAS_DISTANCE = "trip_distance > 0 AND NOT isnan(trip_distance)"
+_HAS_TOTAL = "total_amount > 0 AND NOT isnan(total_amount)"
+_ENDS_AFTER_START = "dropoff_datetime > pickup_datetime"
 
 
 def is_valid() -> Column:
@@ -24,32 +19,42 @@ def is_valid() -> Column:
     It is null, not false, where a value is missing, so that the scan can push it down. Use
     ``broken_rules`` to pick out the other trips.
     """
-    return is_positive(F.col("trip_distance")) & is_positive(F.col("total_amount")) & ends_after_start()
+    return F.expr(f"{_HAS_DISTANCE} AND {_HAS_TOTAL} AND {_ENDS_AFTER_START}")
 
 
 def broken_rules() -> dict[str, Column]:
     """One flag, never null, for each way in which a trip can fail ``is_valid``."""
     return {
-        "bad_distance": ~is_positive(F.col("trip_distance")).eqNullSafe(True),
-        "bad_total": ~is_positive(F.col("total_amount")).eqNullSafe(True),
-        "missing_time": ends_after_start().isNull(),
-        "bad_order": ends_after_start().eqNullSafe(False),
+        "bad_distance": F.expr(f"({_HAS_DISTANCE}) IS NOT TRUE"),
+        "bad_total": F.expr(f"({_HAS_TOTAL}) IS NOT TRUE"),
+        "missing_time": F.expr(f"({_ENDS_AFTER_START}) IS NULL"),
+        "bad_order": F.expr(f"({_ENDS_AFTER_START}) IS FALSE"),
     }
 
 
 def pickup_date() -> Column:
     """The day to which a trip belongs, even if it runs past midnight."""
-    return date_of(F.col("pickup_datetime"))
+    return F.expr("date(pickup_datetime)")
 
 
 def pickup_month() -> Column:
-    """The month key of the ``pickup_date`` column."""
-    return month_key(F.col("pickup_date"))
+    """The month of the ``pickup_date`` column as one number: 2015-09-07 gives 201509."""
+    return F.expr("year(pickup_date) * 100 + month(pickup_date)")
+
+
+def pickup_weekday() -> Column:
+    """The weekday of the ``pickup_date`` column, 1 for Monday to 7 for Sunday."""
+    return F.expr("weekday(pickup_date) + 1")
+
+
+def pickup_hour() -> Column:
+    """The hour in which a trip starts, 0 to 23."""
+    return F.hour("pickup_datetime")
 
 
 def duration_seconds() -> Column:
     """Seconds from pickup to dropoff, each first cut to a whole second."""
-    return epoch_seconds(F.col("dropoff_datetime")) - epoch_seconds(F.col("pickup_datetime"))
+    return epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
 
 
 def loaded_by(moment: Column) -> Column:
@@ -60,6 +65,5 @@ def loaded_by(moment: Column) -> Column:
 def wait_days() -> Column:
     """Which nightly run after ``pickup_date`` is the first to see the trip; 1 means on time."""
     # A trip loaded on the very stroke of the run is still seen by it.
-    run_offset = F.expr(f"INTERVAL {NIGHTLY_RUN_HOUR} HOURS 1 MICROSECOND")
-    last_missed_run = (F.col("loaded_at") - run_offset).cast("date")
-    return F.greatest(F.datediff(last_missed_run, "pickup_date") + 1, F.lit(1))
+    last_missed_run = f"date(loaded_at - INTERVAL {NIGHTLY_RUN_HOUR} HOURS 1 MICROSECOND)"
+    return F.expr(f"greatest(datediff({last_missed_run}, pickup_date) + 1, 1)")

@@ -10,24 +10,34 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import first_label, or_empty
 
 
+def _list_entries(job_manifests: DataFrame) -> DataFrame:
+    """``declarations``, and a row without direction and asset for each null entry and each idle manifest."""
+    inputs, outputs = or_empty(F.col("inputs")), or_empty(F.col("outputs"))
+    direction = "CASE WHEN asset IS NOT NULL THEN if(position < input_count, 'in', 'out') END AS direction"
+    return (
+        job_manifests.where("job_id IS NOT NULL")
+        .select("job_id", F.size(inputs).alias("input_count"), F.concat(inputs, outputs).alias("assets"))
+        .select("job_id", "input_count", F.posexplode_outer("assets").alias("position", "asset"))
+        .selectExpr("job_id", direction, "asset")
+    )
+
+
+def _per_job_and_asset(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("job_id", "asset").agg(
+        F.expr("count_if(direction = 'in') > 0 AS reads"),
+        F.expr("count_if(direction = 'out') > 0 AS writes"),
+        F.expr("count_if(direction = 'out') AS times_written"),
+    )
+
+
 def declarations(job_manifests: DataFrame) -> DataFrame:
     """One row of ``job_id``, ``direction`` (``in`` or ``out``) and ``asset`` per list entry, repeats included."""
-    inputs, outputs = or_empty(F.col("inputs")), or_empty(F.col("outputs"))
-    entries = job_manifests.select(
-        "job_id", F.size(inputs).alias("input_count"), F.concat(inputs, outputs).alias("assets")
-    ).select("job_id", "input_count", F.posexplode("assets").alias("position", "asset"))
-    direction = F.when(F.col("position") < F.col("input_count"), "in").otherwise("out")
-    return entries.select("job_id", direction.alias("direction"), "asset").dropna()
+    return _list_entries(job_manifests).where("asset IS NOT NULL")
 
 
 def job_assets(job_manifests: DataFrame) -> DataFrame:
     """One row per job and asset: whether it ``reads`` it, whether it ``writes`` it, and ``times_written``."""
-    written = F.count_if(F.col("direction") == "out")
-    return declarations(job_manifests).groupBy("job_id", "asset").agg(
-        F.bool_or(F.col("direction") == "in").alias("reads"),
-        (written > 0).alias("writes"),
-        written.alias("times_written"),
-    )
+    return _per_job_and_asset(declarations(job_manifests))
 
 
 def defined_jobs(job_manifests: DataFrame) -> DataFrame:
@@ -41,14 +51,16 @@ def listed_jobs(dag_manifests: DataFrame) -> DataFrame:
     return dag_manifests.select("dag_file", F.posexplode(entries).alias("position", "job_id"))
 
 
-def members(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """The ``listed_jobs`` that the catalogue defines."""
-    return listed_jobs(dag_manifests).join(defined_jobs(job_manifests), "job_id", "left_semi")
+def member_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
+    """The ``job_assets`` of each DAG's *members*, the ``listed_jobs`` that the catalogue defines.
+
+    A member without assets is kept, with a null one that it neither reads nor writes.
+    """
+    return listed_jobs(dag_manifests).join(_per_job_and_asset(_list_entries(job_manifests)), "job_id")
 
 
-def edges_among(dag_jobs: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """The producer-to-consumer pairs among ``dag_jobs`` (``dag_file``, ``job_id``), with their shared assets."""
-    usage = dag_jobs.join(job_assets(job_manifests), "job_id")
+def edges_of(usage: DataFrame) -> DataFrame:
+    """The producer-to-consumer pairs in rows of ``member_assets``, with the number of assets they share."""
     producers = usage.where("writes").select("dag_file", "asset", F.col("job_id").alias("producer"))
     consumers = usage.where("reads").select("dag_file", "asset", F.col("job_id").alias("consumer"))
     return (
@@ -61,12 +73,12 @@ def edges_among(dag_jobs: DataFrame, job_manifests: DataFrame) -> DataFrame:
 
 def lineage_edges(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """Each DAG's dependencies: an edge leads from a job to another that reads one of its outputs."""
-    return edges_among(listed_jobs(dag_manifests), job_manifests)
+    return edges_of(member_assets(dag_manifests, job_manifests))
 
 
 def dag_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """One row per DAG and asset: whether any of its jobs ``reads`` it, and whether any ``writes`` it."""
-    usage = listed_jobs(dag_manifests).join(job_assets(job_manifests), "job_id")
+    usage = member_assets(dag_manifests, job_manifests).where("asset IS NOT NULL")
     return usage.groupBy("dag_file", "asset").agg(
         F.bool_or("reads").alias("reads"), F.bool_or("writes").alias("writes")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import first_label, has_blank, is_blank, or_empty
 from tripmill.lineage.assets import declarations
 from tripmill.operators.joins import Lookup
-from tripmill.operators.materialize import held
 from tripmill.sources.tables import write_table
 
 
@@ -32,14 +31,13 @@ def check_job_manifests(job_manifests: DataFrame) -> DataFrame:
 
 
 def publish_catalog(job_manifests: DataFrame, folder: str) -> DataFrame:
-    """Write three tables below ``folder`` and return the last.
+    """Write three tables below the new ``folder`` and return the last.
 
     ``jobs`` has the sound manifests, ``job_assets`` their inputs and outputs as rows, and ``report``
     the status of every file.
     """
-    with held(check_job_manifests(job_manifests)) as checked:
-        sound = checked.where(F.col("status") == "ok").drop("status")
-        write_table(sound, f"{folder}/jobs")
-        write_table(declarations(sound), f"{folder}/job_assets")
-        counts = [F.size(or_empty(F.col(f"{side}s"))).alias(f"{side}_count") for side in ("input", "output")]
-        return write_table(checked.select("job_file", "job_id", "status", *counts), f"{folder}/report")
+    checked = check_job_manifests(job_manifests)
+    sound = write_table(checked.where(F.col("status") == "ok").drop("status"), f"{folder}/jobs")
+    write_table(declarations(sound), f"{folder}/job_assets")
+    counts = [F.size(or_empty(F.col(f"{side}s"))).alias(f"{side}_count") for side in ("input", "output")]
+    return write_table(checked.select("job_file", "job_id", "status", *counts), f"{folder}/report")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.lineage.assets import defined_jobs, job_assets, listed_jobs
+from tripmill.lineage.assets import defined_jobs, member_assets
+from tripmill.operators.joins import Lookup
 
 
 def _list_entries(dag_manifests: DataFrame) -> DataFrame:
@@ -25,16 +26,20 @@ def duplicate_jobs(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFr
 
 def unknown_jobs(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """Jobs that a DAG lists but the catalogue does not define, with how often they are listed."""
-    unknown = _list_entries(dag_manifests).join(defined_jobs(job_manifests), "job_id", "left_anti")
+    unknown = Lookup.of(defined_jobs(job_manifests)).join(_list_entries(dag_manifests), ["job_id"], "left_anti")
     return unknown.groupBy("dag_file", "job_id").agg(F.count("*").alias("mentions"))
 
 
-def producer_conflicts(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """Assets that the jobs of one DAG declare as an output more than once, be it within a single job."""
+def conflicts_in(usage: DataFrame) -> DataFrame:
+    """The outputs that rows of ``member_assets`` declare more than once per DAG."""
     return (
-        listed_jobs(dag_manifests)
-        .join(job_assets(job_manifests).where("writes"), "job_id")
+        usage.where("writes")
         .groupBy("dag_file", "asset")
         .agg(F.sum("times_written").alias("declarations"), F.count("*").alias("job_count"))
         .where(F.col("declarations") > 1)
     )
+
+
+def producer_conflicts(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
+    """Assets that the jobs of one DAG declare as an output more than once, be it within a single job."""
+    return conflicts_in(member_assets(dag_manifests, job_manifests))

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.lineage.assets import defined_jobs, job_assets, members
+from tripmill.lineage.assets import defined_jobs, job_assets
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
 
@@ -30,21 +30,24 @@ class JobGraph:
     edges: DataFrame
 
     @classmethod
-    def per_dag(cls, dag_manifests: DataFrame, job_manifests: DataFrame) -> Self:
-        """One separate graph per DAG. A job has a node of its own in each DAG that lists it."""
-        return cls._build(members(dag_manifests, job_manifests), job_manifests, ["dag_file", "asset"])
+    def per_dag(cls, usage: DataFrame) -> Self:
+        """One separate graph per DAG of ``member_assets``. A job has a node of its own in each of its DAGs."""
+        members = usage.drop("asset", "reads", "writes", "times_written").distinct()
+        return cls._build(members, usage, scope=["dag_file"])
 
     @classmethod
     def of_catalog(cls, job_manifests: DataFrame) -> Self:
         """One graph over all jobs, regardless of DAGs."""
-        return cls._build(defined_jobs(job_manifests), job_manifests, ["asset"])
+        return cls._build(defined_jobs(job_manifests), job_assets(job_manifests), scope=[])
 
     @classmethod
-    def _build(cls, jobs: DataFrame, job_manifests: DataFrame, asset_key: Sequence[str]) -> Self:
+    def _build(cls, jobs: DataFrame, usage: DataFrame, scope: Sequence[str]) -> Self:
+        job_key, asset_key = [*scope, "job_id"], [*scope, "asset"]
         # The numbers depend on the partitioning, so they must be stored before anything relies on them.
         jobs = snapshot(jobs.withColumn("node", F.monotonically_increasing_id()))
-        usage = snapshot(jobs.join(job_assets(job_manifests), "job_id").select(*asset_key, "node", "reads", "writes"))
-        return cls(jobs, usage, _edges(usage, list(asset_key)))
+        numbered = usage.join(jobs.select(*job_key, "node"), job_key)
+        usage = snapshot(numbered.select(*asset_key, "node", "reads", "writes"))
+        return cls(jobs, usage, _edges(usage, asset_key))
 
 
 def _edges(usage: DataFrame, asset_key: list[str]) -> DataFrame:
@@ -61,7 +64,7 @@ def _edges(usage: DataFrame, asset_key: list[str]) -> DataFrame:
         .where(F.col("producers") > MAX_DIRECT_PRODUCERS)
         .withColumn("relay", -1 - F.monotonically_increasing_id())
     )
-    if not relays.size_bytes:
+    if not relays.row_count:
         return supplied_by(producers.withColumnRenamed("node", "src"))
 
     # A producer that reads the asset itself would close a false cycle through the relay, so one such

@@ -1,68 +1,35 @@
 """The order of the jobs within each DAG: levels, cycles, reach and timing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.lineage.assets import edges_among
-from tripmill.lineage.job_graph import JobGraph
-from tripmill.operators.graph import BACKWARD, BOTH_WAYS, FORWARD, Graph
+from tripmill.lineage.dags import Dags
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
 from tripmill.operators.ordered import exact_percentiles
 
-WORD_BITS = 64
-
-
-def _going(direction: int, value: Column | str) -> Column:
-    return F.when(F.col("direction") == direction, F.col(value) if isinstance(value, str) else value)
-
-
-def member_levels(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """Every member's ``level``, the length of its longest chain of producers; null on or behind a cycle."""
-    graph = JobGraph.per_dag(dag_manifests, job_manifests)
-    paths = Graph.of(graph.edges).longest_paths(graph.jobs.select("node", F.lit(1).alias("weight")))
-    return graph.jobs.join(paths, "node").select("dag_file", "job_id", F.col("length").cast("int").alias("level"))
-
 
 def lineage_levels(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """The level of each job that can start. Running a DAG level by level puts every job after its producers."""
-    return member_levels(dag_manifests, job_manifests).where(F.col("level").isNotNull())
+    return Dags.of(dag_manifests, job_manifests).levels().where("level IS NOT NULL")
 
 
 def blocked_jobs(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """The jobs on a cycle or downstream of one, with the number of blocked producers each waits for."""
-    blocked = snapshot(member_levels(dag_manifests, job_manifests).where(F.col("level").isNull()))
-    return (
-        edges_among(blocked, job_manifests)
-        .groupBy("dag_file", F.col("consumer").alias("job_id"))
-        .agg(F.count("*").alias("blocked_producers"))
-    )
+    return Dags.of(dag_manifests, job_manifests).blocked()
 
 
 def job_reach(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """How many other jobs of its DAG each job waits for, and how many wait for it, at any distance.
-
-    Each job is one bit, at its position in the DAG's list, and the sets travel as 64-bit words. So
-    a DAG of up to 64 jobs needs one row per job and direction, and no list of pairs is ever built.
-    """
-    graph = JobGraph.per_dag(dag_manifests, job_manifests)
-    own_bits = graph.jobs.selectExpr(
-        "node", f"position DIV {WORD_BITS} AS word", f"shiftleft(1L, position % {WORD_BITS}) AS value"
-    )
-    words = Graph.of(graph.edges, BOTH_WAYS).propagate(own_bits, F.bit_or, tags=["word"])
-    reach = words.groupBy("node").agg(
-        (F.sum(_going(FORWARD, F.bit_count("value"))) - 1).alias("upstream_jobs"),
-        (F.sum(_going(BACKWARD, F.bit_count("value"))) - 1).alias("downstream_jobs"),
-    )
-    return graph.jobs.join(reach, "node").select("dag_file", "job_id", "upstream_jobs", "downstream_jobs")
+    """How many other jobs of its DAG each job waits for, and how many wait for it, at any distance."""
+    return Dags.of(dag_manifests, job_manifests).reach()
 
 
 def typical_durations(task_runs: DataFrame) -> DataFrame:
     """Each job's median successful attempt in whole seconds, the lower middle one for an even count."""
-    succeeded = task_runs.where((F.col("outcome") == "success") & (F.col("ended_at") >= F.col("started_at")))
-    elapsed = succeeded.withColumn("seconds", (F.col("ended_at") - F.col("started_at")).cast("long"))
+    succeeded = task_runs.where("outcome = 'success' AND ended_at >= started_at")
+    elapsed = succeeded.selectExpr("job_id", "bigint(ended_at - started_at) AS seconds")
     medians = exact_percentiles(elapsed, ["job_id"], {"median": ("seconds", 50)})
-    return medians.select("job_id", F.col("median").cast("long").alias("duration_seconds"))
+    return medians.selectExpr("job_id", "bigint(median) AS duration_seconds")
 
 
 def critical_path(dag_manifests: DataFrame, job_manifests: DataFrame, task_runs: DataFrame) -> DataFrame:
@@ -71,17 +38,12 @@ def critical_path(dag_manifests: DataFrame, job_manifests: DataFrame, task_runs:
     A job takes its typical duration, or none if it has never succeeded. Its slack is the DAG's finish
     time less the longest path through the job, so the jobs that set the finish time have 0.
     """
-    graph = JobGraph.per_dag(dag_manifests, job_manifests)
-    jobs = snapshot(graph.jobs.join(typical_durations(task_runs), "job_id", "left").fillna({"duration_seconds": 0}))
-    paths = Graph.of(graph.edges, BOTH_WAYS).longest_paths(jobs.selectExpr("node", "duration_seconds AS weight"))
-    around = paths.groupBy("node").agg(
-        F.max(_going(FORWARD, "length")).alias("earliest_start"), F.max(_going(BACKWARD, "length")).alias("remaining")
-    )
-    through = F.col("earliest_start") + F.col("duration_seconds") + F.col("remaining")
-    timed = snapshot(jobs.join(around, "node").withColumn("through", through))
+    timings = Dags.of(dag_manifests, job_manifests).timings(typical_durations(task_runs))
+    timed = snapshot(timings.withColumn("through", F.expr("before + duration_seconds + after")))
     finishes = timed.groupBy("dag_file").agg(
         F.max("through").alias("finish"), F.bool_and(F.col("through").isNotNull()).alias("acyclic")
     )
-    slack = (F.col("finish") - F.col("through")).alias("slack_seconds")
     in_sound_dags = Lookup.of(finishes.where("acyclic")).join(timed, ["dag_file"])
-    return in_sound_dags.select("dag_file", "job_id", "duration_seconds", "earliest_start", slack)
+    return in_sound_dags.selectExpr(
+        "dag_file", "job_id", "duration_seconds", "before AS earliest_start", "finish - through AS slack_seconds"
+    )

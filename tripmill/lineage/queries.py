@@ -105,3 +105,9 @@ def premature_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that each failed or stopped run has to repeat in order to complete consistently."""
     return run_history.jobs_to_resume(*_manifests(spark, data_dir), *_history(spark, data_dir))
+
+
+def stale_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs whose inputs have been rewritten since they last succeeded, so that their outputs are out of date."""
+    job_manifests, task_runs = read_table(spark, data_dir, "job_manifests"), read_table(spark, data_dir, "task_runs")
+    return run_history.stale_jobs(job_manifests, task_runs)

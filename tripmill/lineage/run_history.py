@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.lineage.assets import lineage_edges
-from tripmill.lineage.job_graph import JobGraph
-from tripmill.operators.graph import Graph
-
-RERUN_REASONS = ["not_started", "unfinished", "upstream"]
-NOT_STARTED, UNFINISHED, UPSTREAM = range(len(RERUN_REASONS))
+from tripmill.functions.text import first_label
+from tripmill.lineage.assets import job_assets, lineage_edges
+from tripmill.lineage.dags import Dags
+from tripmill.operators.joins import Lookup
+from tripmill.operators.materialize import snapshot
 
 
 def premature_starts(
     dag_manifests: DataFrame, job_manifests: DataFrame, dag_runs: DataFrame, task_runs: DataFrame
 ) -> DataFrame:
     """The attempts that started before each of their producers had succeeded in the same run."""
-    first_successes = (
-        task_runs.where(F.col("outcome") == "success")
+    first_successes = Lookup.of(
+        task_runs.where("outcome = 'success'")
         .groupBy("run_id", F.col("job_id").alias("producer"))
         .agg(F.min("ended_at").alias("ready_at"))
     )
-    producers = lineage_edges(dag_manifests, job_manifests).withColumnRenamed("consumer", "job_id")
+    edges = lineage_edges(dag_manifests, job_manifests)
+    producers = Lookup.of(edges.selectExpr("dag_file", "consumer AS job_id", "producer"))
+    attempts = task_runs.where("started_at IS NOT NULL").join(dag_runs.select("run_id", "dag_file"), "run_id")
+    awaited = producers.join(attempts, ["dag_file", "job_id"])
     return (
-        task_runs.where(F.col("started_at").isNotNull())
-        .join(dag_runs.select("run_id", "dag_file"), "run_id")
-        .join(producers, ["dag_file", "job_id"])
-        .join(first_successes, ["run_id", "producer"], "left")
-        .where(F.col("ready_at").isNull() | (F.col("ready_at") > F.col("started_at")))
+        first_successes.join(awaited, ["run_id", "producer"], "left")
+        .where("ready_at IS NULL OR ready_at > started_at")
         .groupBy("attempt_id", "run_id", "job_id")
         .agg(F.count("*").alias("unready_count"), F.min("producer").alias("first_unready"))
     )
@@ -40,16 +39,37 @@ def jobs_to_resume(
     A job is ``not_started`` without an attempt and ``unfinished`` if its last try did not succeed.
     One that succeeded is still due, as ``upstream``, if it depends on such a job at any distance.
     """
-    graph = JobGraph.per_dag(dag_manifests, job_manifests)
+    dags = Dags.of(dag_manifests, job_manifests)
     last_try = F.max(F.struct("try_number", "attempt_id", F.col("outcome").eqNullSafe("success").alias("succeeded")))
     outcomes = task_runs.groupBy("run_id", "job_id").agg(last_try["succeeded"].alias("succeeded"))
-    own_reason = F.when(F.col("succeeded").isNull(), NOT_STARTED).when(~F.col("succeeded"), UNFINISHED)
-    open_jobs = (
-        dag_runs.join(graph.jobs, "dag_file")
+    reason = first_label({"not_started": F.col("succeeded").isNull(), "unfinished": ~F.col("succeeded")})
+    open_jobs = snapshot(
+        dag_runs.join(dags.usage.select("dag_file", "job_id").distinct(), "dag_file")
         .join(outcomes, ["run_id", "job_id"], "left")
-        .select("node", "run_id", own_reason.alias("value"))
-        .dropna()
+        .select("run_id", "dag_file", "job_id", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+    upstream = dags.dependents(open_jobs).withColumn("reason", F.lit("upstream"))
+    return open_jobs.drop("dag_file").unionByName(upstream)
+
+
+def stale_jobs(job_manifests: DataFrame, task_runs: DataFrame) -> DataFrame:
+    """The jobs with an input that was written after their last successful attempt began, in any DAG.
+
+    Their outputs lag behind their inputs until they run again. Assets that a job also writes are not
+    counted, or every job that updates a table in place would make itself stale.
+    """
+    successes = (
+        task_runs.where("outcome = 'success'")
+        .groupBy("job_id")
+        .agg(F.max("started_at").alias("last_read_at"), F.max("ended_at").alias("last_ended_at"))
+    )
+    usage = Lookup.of(successes).join(job_assets(job_manifests), ["job_id"])
+    writes = usage.where("writes").groupBy("asset").agg(F.max("last_ended_at").alias("written_at"))
+    return (
+        Lookup.of(writes)
+        .join(usage.where("NOT writes"), ["asset"])
+        .where("written_at > last_read_at")
+        .groupBy("job_id", "last_read_at")
+        .agg(F.count("*").alias("newer_inputs"), F.max("written_at").alias("last_written_at"))
     )
-    due = Graph.of(graph.edges).propagate(open_jobs, F.min, F.lit(UPSTREAM), ["run_id"])
-    reason = F.lit(RERUN_REASONS)[F.col("value")]
-    return due.join(graph.jobs, "node").select("run_id", "job_id", reason.alias("reason"))

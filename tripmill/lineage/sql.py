@@ -233,3 +233,15 @@ held_up AS (
 SELECT run_id, job_id, coalesce(own, inherited) AS reason
 FROM states LEFT JOIN held_up USING (run_id, job_id) WHERE reason IS NOT NULL
 """
+
+STALE_JOBS = f"""
+WITH {_CATALOG},
+successes AS (
+    SELECT job_id, max(started_at) AS began, max(ended_at) AS ended
+    FROM task_runs WHERE outcome = 'success' GROUP BY ALL)
+SELECT r.job_id, reader.began AS last_read_at, count(DISTINCT asset) AS newer_inputs,
+       max(writer.ended) AS last_written_at
+FROM (FROM reads EXCEPT FROM writes) r JOIN writes w USING (asset)
+JOIN successes reader ON reader.job_id = r.job_id JOIN successes writer ON writer.job_id = w.job_id
+WHERE writer.ended > reader.began GROUP BY ALL
+"""

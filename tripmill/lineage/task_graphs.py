@@ -4,73 +4,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, has_blank, is_blank, or_empty
-from tripmill.lineage.assets import lineage_edges, listed_jobs
+from tripmill.lineage.assets import edges_of, listed_jobs
 from tripmill.lineage.catalog import content_faults
-from tripmill.lineage.faults import producer_conflicts
-from tripmill.lineage.ordering import member_levels
+from tripmill.lineage.dags import Dags
+from tripmill.lineage.faults import conflicts_in
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
 from tripmill.sources.tables import write_table
 
+# The faults of a DAG manifest, in the order of reporting.
+FAULTS = [
+    "bad_field",
+    "no_jobs",
+    "unknown_job",
+    "repeated_job",
+    "bad_asset",
+    "producer_conflict",
+    "cycle",
+    "bad_settings",
+]
+
 # What a task is launched with where its DAG's manifest says nothing.
 LAUNCH_DEFAULTS = {"conn_id": "spark_default", "driver_memory": "1g", "executor_memory": "1g"}
 
 
-def _has_blank_setting() -> Column:
-    required = F.array("spark.jars_env", "start_date", "schedule")
+def _own_fault() -> Column:
+    """The first fault that shows in a DAG's manifest alone."""
+    jobs, required = or_empty(F.col("jobs")), F.array("spark.jars_env", "start_date", "schedule")
     lists = [or_empty(F.col(name)) for name in ("tags", "spark.env_vars.var_name", "spark.env_vars.var_text")]
-    return has_blank(F.concat(required, *lists))
+    faults = {
+        "bad_field": is_blank(F.col("dag_id")) | has_blank(jobs),
+        "no_jobs": F.size(jobs) == 0,
+        "repeated_job": F.size(F.array_distinct(jobs)) < F.size(jobs),
+        "bad_settings": has_blank(F.concat(required, *lists)),
+    }
+    return first_label(faults)
 
 
-def _with_structural_fault(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """Add ``fault``, the first of those that leave a DAG without a graph, and the flag ``bad_settings``."""
+def _faults_of_listed_jobs(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
+    """For each listed job, the first fault, if any, that it brings into its DAG."""
     flags = content_faults()
-    per_job = job_manifests.groupBy("job_id").agg(
-        F.count("*").alias("definitions"), *[F.bool_or(flag).alias(name) for name, flag in flags.items()]
-    )
-    per_dag = (
-        listed_jobs(dag_manifests)
-        .join(per_job, "job_id", "left")
-        .groupBy("dag_file")
-        .agg(
-            F.count("*").alias("distinct_jobs"),
-            F.count("definitions").alias("defined_jobs"),
-            F.max("definitions").alias("definitions"),
-            *[F.bool_or(name).alias(name) for name in flags],
-        )
-    )
-    conflicts = producer_conflicts(dag_manifests, job_manifests).groupBy("dag_file").agg(F.count("*").alias("clashes"))
     faults = {
-        "bad_field": is_blank(F.col("dag_id")) | has_blank(F.col("jobs")),
-        "no_jobs": F.col("distinct_jobs").isNull(),
-        "unknown_job": F.col("defined_jobs") < F.col("distinct_jobs"),
-        "repeated_job": (F.col("distinct_jobs") < F.size("jobs")) | (F.col("definitions") > 1),
-        "bad_asset": F.col("bad_asset"),
-        "producer_conflict": F.col("clashes") > 0,
+        "repeated_job": F.count("*") > 1,
+        "bad_asset": F.bool_or(flags["bad_asset"]),
+        "bad_settings": F.bool_or(flags["missing_application"] | flags["bad_argument"]),
     }
-    bad_settings = _has_blank_setting() | F.col("missing_application") | F.col("bad_argument")
-    return (
-        dag_manifests.join(per_dag, "dag_file", "left")
-        .join(conflicts, "dag_file", "left")
-        .select(*dag_manifests.columns, first_label(faults).alias("fault"), bad_settings.alias("bad_settings"))
-    )
+    per_job = job_manifests.groupBy("job_id").agg(first_label(faults).alias("fault"), F.lit(True).alias("is_defined"))
+    listed = Lookup.of(per_job).join(listed_jobs(dag_manifests), ["job_id"], "left")
+    return listed.selectExpr("dag_file", "if(is_defined, fault, 'unknown_job') AS fault")
 
 
-def check_dag_manifests(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
+def _with_status(dag_manifests: DataFrame, job_manifests: DataFrame, dags: Dags) -> DataFrame:
     """Add each manifest's ``status``: its first fault, or ``ok``.
 
     Of several faultless manifests with one ``dag_id``, the last file wins and the others are ``replaced``.
     """
-    screened = snapshot(_with_structural_fault(dag_manifests, job_manifests))
-    levels = member_levels(screened.where(F.col("fault").isNull()), job_manifests)
-    cyclic = levels.where(F.col("level").isNull()).select("dag_file", F.lit(True).alias("cycle")).distinct()
-    fault = F.coalesce("fault", first_label({name: F.col(name) for name in ("cycle", "bad_settings")}))
-    checked = snapshot(screened.join(cyclic, "dag_file", "left").withColumn("fault", fault))
+    findings = (
+        dag_manifests.select("dag_file", _own_fault().alias("fault"))
+        .unionByName(_faults_of_listed_jobs(dag_manifests, job_manifests))
+        .unionByName(conflicts_in(dags.usage).selectExpr("dag_file", "'producer_conflict' AS fault"))
+        .unionByName(dags.levels().where("level IS NULL").selectExpr("dag_file", "'cycle' AS fault"))
+    )
+    first_fault = F.min_by("fault", F.array_position(F.lit(FAULTS), F.col("fault")))
+    checked = snapshot(dag_manifests.join(findings.groupBy("dag_file").agg(first_fault.alias("fault")), "dag_file"))
 
-    winners = checked.where(F.col("fault").isNull()).groupBy("dag_id").agg(F.max("dag_file").alias("dag_file"))
-    status = F.coalesce("fault", "verdict", F.lit("replaced")).alias("status")
-    verdicts = winners.select("dag_file", F.lit("ok").alias("verdict"))
-    return checked.join(verdicts, "dag_file", "left").select(*dag_manifests.columns, status)
+    winners = checked.where("fault IS NULL").groupBy("dag_id").agg(F.max("dag_file").alias("dag_file"))
+    judged = checked.join(winners.selectExpr("dag_file", "'ok' AS verdict"), "dag_file", "left")
+    return judged.selectExpr(*dag_manifests.columns, "coalesce(fault, verdict, 'replaced') AS status")
 
 
 def _tasks(dags: DataFrame, job_manifests: DataFrame) -> DataFrame:
@@ -97,17 +97,18 @@ def _dag_settings(dags: DataFrame) -> DataFrame:
 
 
 def compile_dags(dag_manifests: DataFrame, job_manifests: DataFrame, folder: str) -> DataFrame:
-    """Write four tables below ``folder`` and return the last. One bad manifest does not hold up the others.
+    """Write four tables below the new ``folder`` and return the last. A bad manifest holds up no other.
 
     ``dags``, ``tasks`` and ``edges`` describe the sound DAGs, with defaults filled in. ``report`` has
     the status of every file and, for the sound ones, the numbers of tasks and edges as stored.
     """
-    checked = snapshot(check_dag_manifests(dag_manifests, job_manifests))
+    dags = Dags.of(dag_manifests, job_manifests)
+    checked = snapshot(_with_status(dag_manifests, job_manifests, dags))
     is_sound = F.col("status") == "ok"
     sound = checked.where(is_sound)
     write_table(_dag_settings(sound), f"{folder}/dags")
     write_table(_tasks(sound, job_manifests), f"{folder}/tasks")
-    edges = write_table(lineage_edges(sound, job_manifests), f"{folder}/edges")
+    edges = write_table(edges_of(dags.usage.join(sound, "dag_file", "left_semi")), f"{folder}/edges")
     report = checked.join(edges.groupBy("dag_file").agg(F.count("*").alias("edges")), "dag_file", "left").select(
         "dag_file",
         "dag_id",

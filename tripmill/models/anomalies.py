@@ -7,60 +7,54 @@ trip still stand out.
 """
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tripmill.functions.text import first_label
 from tripmill.models.features import MAX_FARE, MAX_MINUTES, clamp, log_miles, log_step, time_slot
 from tripmill.operators.daily_stats import valid_trips
 from tripmill.operators.joins import Lookup
 
+# For each comparison, the measure and the traits that make two trips peers.
+MEASURES = {"distance": "trip_distance", "duration": "duration_minutes", "fare": "fare_amount", "total": "total_amount"}
+PEER_TRAITS = {
+    "distance": ["pickup_ntaname", "dropoff_ntaname"],
+    "duration": ["miles_step", "time_slot"],
+    "fare": ["miles_step", "minutes_step"],
+    "total": ["fare_step"],
+}
+
 # Values are compared on a logarithmic scale. These bounds keep zero, negative and infinite ones on it.
-SMALLEST_VALUE, LARGEST_VALUE = 0.01, 1e6
+SMALLEST_VALUE, LARGEST_VALUE = 0.01, 1_000_000
 
 # Even where all peers agree, a difference of a few percent is no anomaly.
 MIN_VARIANCE = 0.03**2
 
 
-@dataclass(frozen=True)
-class _Comparison:
-    """A measure on the logarithmic scale, and a hash of what makes two trips peers for it."""
-
-    value: Column
-    peers: Column
-
-
-def _comparisons() -> dict[str, _Comparison]:
-    miles = log_miles(steps_per_unit=4)
-    minutes = log_step(clamp(F.col("duration_minutes"), 0.5, MAX_MINUTES), 4)
-    fare = log_step(clamp(F.col("fare_amount"), 1, MAX_FARE), 8)
-    peer_traits = {
-        "distance": ("trip_distance", [F.col("pickup_ntaname"), F.col("dropoff_ntaname")]),
-        "duration": ("duration_minutes", [miles, time_slot()]),
-        "fare": ("fare_amount", [miles, minutes]),
-        "total": ("total_amount", [fare]),
-    }
-    return {
-        name: _Comparison(
-            F.log(clamp(F.col(measure), SMALLEST_VALUE, LARGEST_VALUE)),
-            F.xxhash64(F.lit(name), *traits, *[trait.isNull() for trait in traits]),
-        )
-        for name, (measure, traits) in peer_traits.items()
+def _with_comparisons(valid: DataFrame) -> DataFrame:
+    """Add for each comparison ``<name>_value``, on the logarithmic scale, and ``<name>_peers``, a hash."""
+    traits = {
+        "miles_step": log_miles(steps_per_unit=4),
+        "minutes_step": log_step(clamp("duration_minutes", 0.5, MAX_MINUTES), steps_per_unit=4),
+        "fare_step": log_step(clamp("fare_amount", 1, MAX_FARE), steps_per_unit=8),
+        "time_slot": time_slot(),
     }
+    columns = {}
+    for name, measure in MEASURES.items():
+        columns[f"{name}_value"] = F.log(clamp(measure, SMALLEST_VALUE, LARGEST_VALUE))
+        columns[f"{name}_peers"] = F.xxhash64(F.lit(name), *PEER_TRAITS[name], *map(F.isnull, PEER_TRAITS[name]))
+    return valid.withColumns(traits).withColumns(columns)
 
 
-def _peer_groups(valid: DataFrame) -> DataFrame:
+def _peer_groups(trips: DataFrame) -> DataFrame:
     """The size, mean and variance of every peer group, for all comparisons in one pass."""
-    entries = [
-        F.struct(F.lit(name).alias("comparison"), comparison.peers.alias("peers"), comparison.value.alias("value"))
-        for name, comparison in _comparisons().items()
-    ]
+    entries = ", ".join(f"'{name}', {name}_peers, {name}_value" for name in MEASURES)
     return (
-        valid.select(F.inline(F.array(*entries)))
-        .dropna()
+        trips.selectExpr(f"stack({len(MEASURES)}, {entries}) AS (comparison, peers, value)")
         .groupBy("comparison", "peers")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .agg(F.count("value").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .where("size > 0")
     )
 
 
@@ -76,12 +70,14 @@ def _populations(groups: DataFrame) -> dict[str, Row]:
     return {row.comparison: row for row in pooled.collect()}
 
 
-def _deviation(value: Column, population: Row) -> Column:
+def _deviation(value: Column, population: Row | None) -> Column:
     """How many standard deviations ``value`` lies from what the trip's peers lead one to expect.
 
     The trip is left out of its own group, so it cannot vouch for itself. The fewer peers remain, the
     more the expectation leans on the whole population and the wider it gets.
     """
+    if population is None:
+        return F.lit(None).cast("double")
     within = max(population.overall if population.within is None else population.within, MIN_VARIANCE)
     prior_size = within / max(population.overall - within, MIN_VARIANCE)
     evidence = F.col("size") - 1 + prior_size
@@ -95,20 +91,20 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     The score is the deviations' Euclidean length: about 2 for an ordinary trip, and seldom above 6.
     A missing fare has no deviation and adds nothing.
     """
-    scored = valid_trips(trips)
+    scored = _with_comparisons(valid_trips(trips))
     groups = Lookup.of(_peer_groups(scored))
     populations = _populations(groups.rows)
-    for name, comparison in _comparisons().items():
-        deviation = _deviation(comparison.value, populations[name]) if name in populations else F.lit(None)
-        with_peers = groups.join(scored.withColumn("peers", comparison.peers), ["peers"], "left")
-        scored = with_peers.select(*scored.columns, deviation.cast("double").alias(f"{name}_deviation"))
+    for name in MEASURES:
+        with_peers = groups.join(scored.withColumn("peers", F.col(f"{name}_peers")), ["peers"], "left")
+        deviation = _deviation(F.col(f"{name}_value"), populations.get(name))
+        scored = with_peers.withColumn(f"{name}_deviation", deviation).drop(*groups.rows.columns)
 
-    sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in _comparisons()}
-    largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()])
+    sizes = {name: F.zeroifnull(F.abs(f"{name}_deviation")) for name in MEASURES}
+    largest = F.greatest(*sizes.values())
     return scored.select(
         *("trip_id", "pickup_datetime", "pickup_ntaname", "dropoff_ntaname"),
-        *("trip_distance", "duration_minutes", "fare_amount", "total_amount"),
-        *[f"{name}_deviation" for name in sizes],
+        *MEASURES.values(),
+        *[f"{name}_deviation" for name in MEASURES],
         F.sqrt(sum(size * size for size in sizes.values())).alias("anomaly_score"),
-        largest["name"].alias("oddest"),
+        first_label({name: size == largest for name, size in sizes.items()}).alias("oddest"),
     )

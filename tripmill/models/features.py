@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import hour_of, iso_weekday
+from tripmill.functions.trips import pickup_hour, pickup_weekday
 
 ZONE_BUCKETS = 4_096
 
@@ -13,9 +13,9 @@ MAX_MINUTES = 180
 MAX_FARE = 500
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value`` held between two bounds. Null and NaN give null."""
-    return F.when(value.isNotNull() & ~F.isnan(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+def clamp(column: str, low: float, high: float) -> Column:
+    """A column held between two bounds. Null and NaN give null."""
+    return F.expr(f"if({column} IS NULL OR isnan({column}), NULL, least(greatest({column}, {low}), {high}))")
 
 
 def log_step(value: Column, steps_per_unit: int) -> Column:
@@ -25,12 +25,12 @@ def log_step(value: Column, steps_per_unit: int) -> Column:
 
 def log_miles(steps_per_unit: int) -> Column:
     """The stepped logarithm of the distance, which is first held within plausible bounds."""
-    return log_step(clamp(F.col("trip_distance"), 0.1, MAX_MILES), steps_per_unit)
+    return log_step(clamp("trip_distance", 0.1, MAX_MILES), steps_per_unit)
 
 
 def time_slot() -> Column:
     """The pickup hour: 0 to 23 on working days and 24 to 47 at weekends."""
-    return hour_of(F.col("pickup_datetime")) + F.when(iso_weekday(F.col("pickup_date")) > 5, 24).otherwise(0)
+    return pickup_hour() + F.when(pickup_weekday() > 5, 24).otherwise(0)
 
 
 def zone_bucket() -> Column:

@@ -30,9 +30,11 @@ def weekday_forecasts(daily: DataFrame) -> DataFrame:
     weighted = daily.withColumns(
         {"weekday": F.weekday("pickup_date"), "weighted": F.col("trip_count") * 0.5 ** (F.col("age") / HALF_LIFE_DAYS)}
     )
-    city_days = weighted.groupBy("weekday", "age").agg(F.sum("trip_count").alias("trips"), F.sum("weighted").alias("sum"))
+    city_days = weighted.groupBy("weekday", "age").agg(
+        F.sum("trip_count").alias("trips"), F.sum("weighted").alias("weighted")
+    )
     recent = F.when(F.col("age") <= 7 * CITY_LEVEL_WEEKS, F.col("trips"))
-    by_weekday = city_days.groupBy("weekday").agg(F.sum("sum"), F.median(recent))
+    by_weekday = city_days.groupBy("weekday").agg(F.sum("weighted"), F.median(recent))
     city = {weekday: (volume, level or 0.0) for weekday, volume, level in by_weekday.collect()}
 
     share = F.coalesce(F.try_divide(F.sum("weighted"), F.lit(sum(volume for volume, _ in city.values()))), F.lit(0.0))

@@ -1,7 +1,7 @@
 """Linear scores that MLlib fits and plain column expressions apply.
 
 The training rows are scanned once and collapsed into weighted cells, one per combination of feature
-values. MLlib iterates over the cells, whose number does not grow with the rows. Scoring is then a few
+values. MLlib learns from the cells, whose number does not grow with the rows. Scoring is then a few
 array lookups per row, with no join and no vectors.
 """
 
@@ -23,6 +23,12 @@ PRIOR_ROWS = 2.0
 MAX_ITERATIONS = 30
 
 
+def _translated(category: Column, table: Mapping[int, float]) -> Column:
+    """The table's entry for a category value, or 0. A constant array finds it in one step."""
+    entries = [table.get(value, 0) for value in range(max(table) + 1)]
+    return F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(entries)), "array<double>"), category))
+
+
 @dataclass(frozen=True)
 class Features:
     """Expressions for ``categories``, which are small integers from 0, and for ``numbers``. None is null."""
@@ -40,14 +46,14 @@ class LinearScore:
     """An intercept, an effect for each value of each category, and a slope for each number."""
 
     intercept: float
-    effects: Mapping[str, list[float]] = field(default_factory=dict)
+    effects: Mapping[str, Mapping[int, float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def least_squares(cls, rows: DataFrame, features: Features, target: Column) -> Self | None:
         """Fit the mean of ``target``. Gives ``None`` without rows."""
         cells = rows.groupBy(*features.named()).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-        return cls._fit(LinearRegression(solver="l-bfgs"), cells, features)
+        return cls._fit(LinearRegression(), cells, features)
 
     @classmethod
     def logistic(cls, rows: DataFrame, features: Features, outcome: Column) -> Self | None:
@@ -59,27 +65,30 @@ class LinearScore:
         """The score of each row. A category value that training did not see has no effect."""
         score = F.lit(self.intercept)
         for name, effects in self.effects.items():
-            table = F.from_json(F.lit(json.dumps(effects)), "array<double>")
-            score += F.coalesce(F.get(table, features.categories[name]), F.lit(0.0))
+            score += _translated(features.categories[name], effects)
         for name, slope in self.slopes.items():
             score += slope * features.numbers[name]
         return score
 
     @classmethod
     def _fit(cls, learner: LinearRegression | LogisticRegression, cells: DataFrame, features: Features) -> Self | None:
-        cells, found = measured_snapshot(cells, rows=F.sum("weight"))
+        values_seen = {name: F.sort_array(F.collect_set(name)) for name in features.categories}
+        cells, found = measured_snapshot(cells, rows=F.sum("weight"), **values_seen)
         if not found["rows"]:
             return None
+        # With an indicator only for the values that occur, least squares is small enough to solve in one pass.
+        for name in features.categories:
+            ranks = {value: rank for rank, value in enumerate(found[name])}
+            cells = cells.withColumn(name, _translated(F.col(name), ranks))
+
         indicators = [f"{name}_indicators" for name in features.categories]
-        encoder = OneHotEncoder(inputCols=list(features.categories), outputCols=indicators, handleInvalid="keep")
-        encoding = encoder.fit(cells)
+        encoder = OneHotEncoder(inputCols=list(features.categories), outputCols=indicators, dropLast=False)
         assembler = VectorAssembler(inputCols=[*indicators, *features.numbers], outputCol="features")
         learner.setParams(
             weightCol="weight", regParam=PRIOR_ROWS / found["rows"], standardization=False, maxIter=MAX_ITERATIONS
         )
-        model = learner.fit(assembler.transform(encoding.transform(cells)))
+        model = learner.fit(assembler.transform(encoder.fit(cells).transform(cells)))
 
         coefficients = iter(model.coefficients.toArray().tolist())
-        sizes = zip(features.categories, encoding.categorySizes, strict=True)
-        effects = {name: [next(coefficients) for _ in range(size)] for name, size in sizes}
+        effects = {name: {value: next(coefficients) for value in found[name]} for name in features.categories}
         return cls(model.intercept, effects, dict(zip(features.numbers, coefficients, strict=True)))

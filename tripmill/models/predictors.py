@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import hour_of
+from tripmill.functions.trips import pickup_hour
 from tripmill.models.features import MAX_MILES, MAX_MINUTES, clamp, log_miles, time_slot, zone_bucket
 from tripmill.models.linear import Features, LinearScore
 
@@ -56,9 +56,9 @@ class TipModel:
         return Features(
             categories={
                 "zone": zone_bucket(),
-                "hour": hour_of(F.col("pickup_datetime")),
-                "party": F.coalesce(clamp(F.col("passenger_count"), 0, 7), F.lit(0)),
-                "distance": F.sqrt(clamp(F.col("trip_distance"), 0, 25) * 2).cast("int"),
+                "hour": pickup_hour(),
+                "party": F.coalesce(clamp("passenger_count", 0, 7), F.lit(0)),
+                "distance": F.sqrt(clamp("trip_distance", 0, 25) * 2).cast("int"),
             }
         )
 

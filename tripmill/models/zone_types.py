@@ -8,7 +8,7 @@ the few centres travel between iterations.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import hour_of
+from tripmill.functions.trips import pickup_hour
 from tripmill.operators.daily_stats import valid_trips
 from tripmill.operators.materialize import snapshot
 
@@ -23,7 +23,7 @@ def hour_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     return (
         valid_trips(trips)
         .where(F.col("pickup_ntaname") != "")
-        .withColumn("hour", hour_of(F.col("pickup_datetime")))
+        .withColumn("hour", pickup_hour())
         .groupBy("pickup_ntaname")
         .agg(F.count("*").alias("trip_count"), F.array(*shares).alias("profile"))
         .where(F.col("trip_count") >= min_trips)

@@ -3,28 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import Lookup
 from tripmill.sources.tables import TABLES, TRIP_RECORD
 
-CHANGE_TYPES = ("insert", "update", "delete")
-
 
 def is_usable() -> Column:
     """The change names a trip, a time and a known type. Never null."""
-    known_type = F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
-    return F.col("trip_id").isNotNull() & F.col("changed_at").isNotNull() & known_type
+    known_type = "(change_type IN ('insert', 'update', 'delete')) IS TRUE"
+    return F.expr(f"trip_id IS NOT NULL AND changed_at IS NOT NULL AND {known_type}")
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, *aggregates: Column) -> DataFrame:
     """The winning change of each trip: the latest usable one, with ties going to the greater id.
 
     An aggregate rather than a window, so that a much-changed trip is reduced before the shuffle.
+    Further ``aggregates`` over all of a trip's usable changes become further columns.
     """
     precedence = ["changed_at", "change_id"]
     rest = [name for name in TABLES["trip_changes"] if name not in (*precedence, "trip_id")]
-    winners = changes.where(is_usable()).groupBy("trip_id").agg(F.max(F.struct(*precedence, *rest)).alias("change"))
-    return winners.select("trip_id", "change.*").select(*TABLES["trip_changes"])
+    winner = F.max(F.struct(*precedence, *rest)).alias("winner")
+    return changes.where(is_usable()).groupBy("trip_id").agg(winner, *aggregates).select("*", "winner.*").drop("winner")
 
 
 def new_records(changes: DataFrame) -> DataFrame:
     """The trip records that changes bring. Inserts and updates both carry a trip's whole new state."""
-    return changes.where(F.col("change_type") != "delete").select(*TRIP_RECORD)
+    return changes.where("change_type != 'delete'").selectExpr(*TRIP_RECORD)
+
+
+def with_changes(trips: DataFrame, winners: Lookup) -> DataFrame:
+    """The trip records once each of the ``latest_changes`` has replaced all rows with its id."""
+    kept = winners.join(trips.selectExpr(*TRIP_RECORD), ["trip_id"], "left_anti")
+    return kept.unionByName(new_records(winners.rows))

@@ -7,14 +7,22 @@ Both return ``node`` and ``component``, the id of one of the component's nodes.
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.graph import BACKWARD, BOTH_WAYS, FORWARD, Graph, Merge
-from tripmill.operators.materialize import measured_snapshot
+from tripmill.operators.groups import map_small_groups
+from tripmill.operators.joins import Lookup
+from tripmill.operators.materialize import snapshot
+from tripmill.operators.wiring import Wiring
 
 CONTRACTION_RADIUS = 5
 
+# A part of the graph that has been split off with at most this many edges is finished inside one task.
+SMALL_PART_EDGES = 25_000
+
 
 def _best_ranked(phase: int) -> Merge:
     return lambda node: F.min_by(node, F.when(node.isNotNull(), F.xxhash64(node, F.lit(phase))))
@@ -62,29 +70,47 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return reduce(trace_back, reversed(phases)).toDF("node", "component")
 
 
+def _strong_components_of_small_parts(edges: DataFrame) -> DataFrame:
+    """Name each node's component after the last node of its ``part`` that is both above and below it."""
+
+    def traverse(batch: pa.Table) -> pa.Table:
+        wiring = Wiring.of(batch, "part")
+        nodes = wiring.jobs["job_id"]
+        part_start = np.arange(len(nodes)) - wiring.position
+        last_position = [bits.bit_length() - 1 for bits in wiring.ancestors() & wiring.reversed().ancestors()]
+        return pa.table({"node": nodes, "component": nodes.take(part_start + last_position)})
+
+    # Every node writes an asset of its own, which its successors read.
+    writing = "struct(src AS job_id, false AS reads, true AS writes)"
+    reading = "struct(dst AS job_id, true AS reads, false AS writes)"
+    usage = edges.selectExpr("part", "src AS asset", f"inline(array({writing}, {reading}))")
+    return map_small_groups(usage, "part", traverse, "node bigint, component bigint")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that can all reach one another. A node on no cycle is alone or left out.
 
     Every node learns its best-ranked ancestor and descendant. Where the two are the same node, it
     names the component. All members of a component agree on both, so edges between nodes that
-    disagree are dropped, and the rest go on to the next phase.
+    disagree are dropped. The graph thus falls into parts, of which only large ones need another phase.
     """
-    edges = edges.select("src", "dst", F.lit(1).alias("hops"))
-    graph, found = Graph.of(edges, BOTH_WAYS), []
-    while graph.link_count or not found:
+    ends = [
+        F.max(F.when(F.col("direction") == direction, F.col("value"))).alias(name)
+        for name, direction in (("ancestor", FORWARD), ("descendant", BACKWARD))
+    ]
+    settled = F.expr("label.ancestor = label.descendant")
+    found = []
+    while True:
+        graph = Graph.of(edges.selectExpr("src", "dst", "1 AS hops"), BOTH_WAYS)
         edges = _forward_edges(graph)
         best = graph.propagate(_self_labelled(edges), _best_ranked(len(found)))
-        ends = [
-            F.max(F.when(F.col("direction") == direction, F.col("value"))).alias(name)
-            for name, direction in (("ancestor", FORWARD), ("descendant", BACKWARD))
-        ]
-        settled = F.col("label.ancestor") == F.col("label.descendant")
-        labels, _ = measured_snapshot(best.groupBy("node").agg(F.struct(*ends).alias("label")), count=F.count("*"))
-        found.append(labels.where(settled).select("node", F.col("label.ancestor").alias("component")))
-
-        open_edges = _with_labels(edges, labels.where(~settled)).where("src_label = dst_label").select("src", "dst")
-        # An edge on a cycle has an edge before it and one after it.
-        entered, left = open_edges.selectExpr("dst AS src").distinct(), open_edges.selectExpr("src AS dst").distinct()
-        open_edges = open_edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi")
-        graph = Graph.of(open_edges.withColumn("hops", F.lit(1)), BOTH_WAYS)
-    return reduce(DataFrame.unionByName, found)
+        labels = snapshot(best.groupBy("node").agg(F.struct(*ends).alias("label")))
+        found.append(labels.where(settled).selectExpr("node", "label.ancestor AS component"))
+
+        within_parts = _with_labels(edges, labels.where(~settled)).where("src_label = dst_label")
+        open_edges = snapshot(within_parts.selectExpr("xxhash64(src_label) AS part", "src", "dst"))
+        large = Lookup.of(open_edges.groupBy("part").count().where(F.col("count") > SMALL_PART_EDGES))
+        found.append(_strong_components_of_small_parts(large.join(open_edges, ["part"], "left_anti")))
+        if not large.row_count:
+            return reduce(DataFrame.unionByName, found)
+        edges = large.join(open_edges, ["part"], "left_semi")

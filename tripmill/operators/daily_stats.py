@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import time_literal, utc_now
 from tripmill.functions.trips import duration_seconds, is_valid, loaded_by, pickup_date
-from tripmill.period import Period
+from tripmill.period import Days, Period
 from tripmill.sources.tables import DAILY_FIGURES, MART_KEY
 
 
-def valid_trips(trips: DataFrame, period: Period | None = None) -> DataFrame:
+def valid_trips(trips: DataFrame, period: Period | Days | None = None) -> DataFrame:
     """The valid trips of ``period``, or of all time, with their date and duration added.
 
     Nothing else is filtered: repeated records, empty zones and negative fares all stay.
@@ -30,30 +30,27 @@ def seen_at(trips: DataFrame, moment: datetime) -> DataFrame:
     return trips.where(loaded_by(time_literal(moment))) if "loaded_at" in trips.columns else trips
 
 
-def mean_minutes(seconds: Column | str = "duration_seconds") -> Column:
+def mean_minutes() -> Column:
     """The mean duration. Whole seconds add up exactly, so the order of the rows cannot change it."""
-    return F.avg(seconds) / 60
+    return F.avg("duration_seconds") / 60
 
 
-def figure_aggregates(counted: Column | None = None) -> list[Column]:
-    """The mart's count, passenger sum and means, over all of a group's trips or those ``counted``.
+def figure_aggregates(counted: str | None = None) -> list[Column]:
+    """The mart's count, passenger sum and means, over all of a group's trips or those that meet ``counted``.
 
     Sums and means skip nulls, so the mean fare and tip can rest on fewer trips than ``trip_count``.
     """
-
-    def of(value: Column) -> Column:
-        return value if counted is None else F.when(counted, value)
-
+    only = f"FILTER (WHERE {counted})" if counted else ""
     figures = {
-        "trip_count": F.count(of(F.lit(1))),
-        "passenger_count": F.sum(of(F.col("passenger_count"))),
-        "avg_distance": F.avg(of(F.col("trip_distance"))),
-        "avg_fare_amount": F.avg(of(F.col("fare_amount"))),
-        "avg_tip_amount": F.avg(of(F.col("tip_amount"))),
-        "avg_total_amount": F.avg(of(F.col("total_amount"))),
-        "avg_duration_minutes": mean_minutes(of(F.col("duration_seconds"))),
+        "trip_count": f"count(*) {only}",
+        "passenger_count": f"sum(passenger_count) {only}",
+        "avg_distance": f"avg(trip_distance) {only}",
+        "avg_fare_amount": f"avg(fare_amount) {only}",
+        "avg_tip_amount": f"avg(tip_amount) {only}",
+        "avg_total_amount": f"avg(total_amount) {only}",
+        "avg_duration_minutes": f"avg(duration_seconds) {only} / 60",
     }
-    return [figure.cast(DAILY_FIGURES[name]).alias(name) for name, figure in figures.items()]
+    return [F.expr(f"CAST({figure} AS {DAILY_FIGURES[name]}) AS {name}") for name, figure in figures.items()]
 
 
 def daily_figures(valid: DataFrame) -> DataFrame:
@@ -75,7 +72,7 @@ def stamped(figures: DataFrame, processed_at: datetime | None = None) -> DataFra
 
 
 def daily_trip_stats(
-    trips: DataFrame, period: Period | None = None, processed_at: datetime | None = None
+    trips: DataFrame, period: Period | Days | None = None, processed_at: datetime | None = None
 ) -> DataFrame:
     """The mart's rows for ``period``, or for all time."""
     return stamped(daily_figures(valid_trips(trips, period)), processed_at)

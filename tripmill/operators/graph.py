@@ -19,7 +19,7 @@ from tripmill.operators.materialize import measured_snapshot
 FORWARD, BACKWARD = 0, 1
 BOTH_WAYS = (FORWARD, BACKWARD)
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 8
 BROADCAST_LIMIT_LINKS = 500_000
 LINKS_PER_LANE = 100_000
 
@@ -27,7 +27,8 @@ Merge = Callable[[Column], Column]
 
 
 def _row(**fields: Column | str) -> Column:
-    return F.struct(*[(F.col(field) if isinstance(field, str) else field).alias(name) for name, field in fields.items()])
+    columns = {name: F.col(field) if isinstance(field, str) else field for name, field in fields.items()}
+    return F.struct(*[column.alias(name) for name, column in columns.items()])
 
 
 def _split_hubs(links: DataFrame) -> DataFrame:

@@ -1,24 +1,25 @@
 """Joins on keys that may be null, and on keys of which one may hold a large share of the rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tripmill.operators.materialize import measured_snapshot
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 KEY_SLOTS = 65_536
+WORD_BYTES = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
@@ -38,20 +39,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Iterable[str], how: s
         return null_safe_join(facts, lookup, keys, how)
     lanes_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     lanes = F.coalesce(lanes_by_slot[slot.cast("int")], F.lit(1))
-    dealt = facts.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
+    # A task that is run again may get its rows in another order, and must still deal them out alike.
+    in_fixed_order = facts.sortWithinPartitions(F.xxhash64(*facts.columns), *facts.columns)
+    dealt = in_fixed_order.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
     repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About what one row takes in memory: a word per field, plus the contents of the longer fields."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += 4 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+def _column_bytes(field: StructField) -> Column:
+    """About what a column takes in memory: a word per row, plus the contents of longer values."""
+    contents = "0"
+    if isinstance(field.dataType, StringType | BinaryType):
+        contents = f"octet_length({field.name})"
+    elif isinstance(field.dataType, ArrayType | MapType | StructType):
+        contents = f"4L * octet_length(string({field.name}))"
+    return F.expr(f"sum({WORD_BYTES}L + coalesce({contents}, 0))")
 
 
 @dataclass(frozen=True)
@@ -63,16 +65,28 @@ class Lookup:
     """
 
     rows: DataFrame
-    size_bytes: int
+    row_count: int
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
         """Compute and measure ``rows``."""
-        rows, measures = measured_snapshot(rows, size_bytes=F.sum(_row_bytes(rows)))
-        return cls(rows, measures["size_bytes"] or 0)
+        sizes = {field.name: _column_bytes(field) for field in rows.schema}
+        rows, found = measured_snapshot(rows, _rows=F.count("*"), **sizes)
+        return cls(rows, found["_rows"], {name: found[name] or 0 for name in sizes})
+
+    @property
+    def size_bytes(self) -> int:
+        """About what the whole lookup takes in memory."""
+        return self._size_of(self.column_bytes)
 
     def join(self, facts: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, to the lookup. Null keys match each other."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
+        keys = list(keys)
+        needed = self._size_of(keys) if how in ("left_semi", "left_anti") else self.size_bytes
+        if needed <= BROADCAST_LIMIT_BYTES:
             return null_safe_join(facts, F.broadcast(self.rows), keys, how)
         return salted_join(facts, self.rows, keys, how)
+
+    def _size_of(self, columns: Iterable[str]) -> int:
+        return WORD_BYTES * self.row_count + sum(self.column_bytes[name] for name in columns)

@@ -1,7 +1,9 @@
-"""Compute a DataFrame once for several uses, in ways that survive the loss of executors."""
+"""Compute a DataFrame once for several uses, in a way that survives the loss of executors.
+
+A cache would be recomputed after such a loss, from a source that may have changed in the meantime.
+What a job has counted would then no longer be what it writes.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,16 +11,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from tripmill.sources.storage import shared_folder
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside a ``with`` block. Spark recomputes whatever a lost executor held."""
-    cached = rows.persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def snapshot(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a reliable checkpoint, which fixes their values and cuts their lineage."""
     shared_folder(rows.sparkSession)

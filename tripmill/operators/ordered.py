@@ -9,8 +9,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import Lookup, null_safe_join
 from tripmill.operators.materialize import snapshot
 
+# The most rows that a group may have for its values to be sorted in one list.
+SMALL_GROUP_ROWS = 100_000
+
+# Output column names, each with the measure and the percent that it stands for.
+Percentiles = Mapping[str, tuple[str, int]]
+
 
 def running_totals(rows: DataFrame, keys: Iterable[str], order: Iterable[str], amounts: Iterable[str]) -> DataFrame:
     """Add ``running_<amount>`` and ``total_<amount>``, the sums up to each row and over its whole group.
@@ -21,46 +28,70 @@ def running_totals(rows: DataFrame, keys: Iterable[str], order: Iterable[str], a
     # The snapshot pins each row to its slice. The boundaries come from a sample and would differ
     # between the two uses below.
     sliced = snapshot(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.select(F.struct(*keys).alias("_group"), *[name for name in sliced.columns if name not in keys])
 
-    group = Window.partitionBy("_group")
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy("_group", "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = subtotals.select(
-        "_group",
+    group = Window.partitionBy(*keys)
+    subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
+    from_other_slices = subtotals.select(
+        *keys,
         "_slice",
-        *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"running_{name}") for name in amounts],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
+        F.count("*").over(group).alias("_slices"),
+        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"running_{name}") for name in amounts],
+        *[(F.sum(name).over(group) - F.col(name)).alias(f"total_{name}") for name in amounts],
     )
+    # Only its first and its last group can reach beyond a slice, so this has at most two rows per slice.
+    carried = F.broadcast(from_other_slices.where("_slices > 1"))
 
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_slice) for name in amounts}
-    totalled = sliced.join(carried, ["_group", "_slice"]).withColumns(running)
-    return totalled.select("_group.*", "*").drop("_group", "_slice")
+    in_slice = Window.partitionBy(*keys, "_slice")
+    sums = {
+        f"{kind}_{name}": F.zeroifnull(f"{kind}_{name}") + F.sum(name).over(window)
+        for kind, window in {"running": in_slice.orderBy(*order), "total": in_slice}.items()
+        for name in amounts
+    }
+    return null_safe_join(sliced, carried, [*keys, "_slice"], "left").withColumns(sums).drop("_slice", "_slices")
 
 
-def exact_percentiles(rows: DataFrame, keys: Iterable[str], wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Per group, ``row_count`` and one column for each ``name: (measure, percent)`` in ``wanted``.
+def exact_percentiles(rows: DataFrame, keys: Iterable[str], wanted: Percentiles) -> DataFrame:
+    """Per group, ``row_count`` and one column for each of the ``wanted`` percentiles.
 
-    A percentile is the value at position ``percent * n / 100``, rounded up, in ascending order.
-    The measures must not be null. Equal values are counted before the shuffle, so its size follows
-    the number of distinct values rather than of rows.
+    A percentile is the value at position ``percent * n / 100``, rounded up, in ascending order. The
+    measures must not be null. A first pass counts the groups, so that each is treated by its size.
     """
     keys = list(keys)
-    measures = list(dict.fromkeys(measure for measure, _ in wanted.values()))
+    rows = rows.select(*keys, *_measures(wanted))
+    large = Lookup.of(rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS))
+    if not large.row_count:
+        return _from_sorted_lists(rows, keys, wanted)
+    of_small_groups = _from_sorted_lists(large.join(rows, keys, "left_anti"), keys, wanted)
+    return of_small_groups.unionByName(_from_histograms(large.join(rows, keys, "left_semi"), keys, wanted))
+
+
+def _measures(wanted: Percentiles) -> list[str]:
+    return sorted({measure for measure, _ in wanted.values()})
+
+
+def _from_sorted_lists(rows: DataFrame, keys: list[str], wanted: Percentiles) -> DataFrame:
+    def percentile(measure: str, percent: int) -> Column:
+        position = f"int(ceil(count(*) * {percent} / 100))"
+        return F.expr(f"element_at(sort_array(collect_list(double({measure}))), {position})")
+
+    percentiles = [percentile(*spec).alias(name) for name, spec in wanted.items()]
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *percentiles)
+
+
+def _from_histograms(rows: DataFrame, keys: list[str], wanted: Percentiles) -> DataFrame:
+    """Equal values are counted before the shuffle, so its size follows the distinct values, not the rows."""
+    measures = _measures(wanted)
     values = F.array(*[F.col(measure).cast("double") for measure in measures])
-    counted = (
+    histograms = (
         rows.select(*keys, F.posexplode(values).alias("measure", "value"))
         .groupBy(*keys, "measure", "value")
         .agg(F.count("*").alias("rows"))
     )
 
     def percentile(measure: str, percent: int) -> Column:
-        reached = F.col("running_rows") * 100 >= F.col("total_rows") * percent
-        return F.min(F.when((F.col("measure") == measures.index(measure)) & reached, F.col("value")))
+        reached = f"measure = {measures.index(measure)} AND running_rows * 100 >= total_rows * {percent}"
+        return F.expr(f"min(value) FILTER (WHERE {reached})")
 
-    return (
-        running_totals(counted, [*keys, "measure"], ["value"], ["rows"])
-        .groupBy(*keys)
-        .agg(F.max("total_rows").alias("row_count"), *[percentile(*spec).alias(name) for name, spec in wanted.items()])
-    )
+    percentiles = [percentile(*spec).alias(name) for name, spec in wanted.items()]
+    accumulated = running_totals(histograms, [*keys, "measure"], ["value"], ["rows"])
+    return accumulated.groupBy(*keys).agg(F.max("total_rows").alias("row_count"), *percentiles)

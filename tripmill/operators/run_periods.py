@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, matches
-from tripmill.functions.times import date_of
 from tripmill.period import DATE_PATTERN
 
 
@@ -21,7 +20,7 @@ def with_periods(runs: DataFrame) -> DataFrame:
     and only a sound period has a day count.
     """
     start, end = F.col("period_start"), F.col("period_end")
-    default_day = F.coalesce(date_of(F.col("data_interval_start")), date_of(F.col("run_after")) - 1)
+    default_day = F.expr("coalesce(date(data_interval_start), date(run_after) - 1)")
     readable = start.isNotNull() & end.isNotNull()
     return (
         runs.withColumn("period_start", _parameter("first_date", default_day))

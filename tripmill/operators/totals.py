@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import VerificationError
+from tripmill.operators.materialize import measured_snapshot
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,12 @@ class Totals:
         return cls(rows, trips or 0)
 
 
+def computed_once(mart_rows: DataFrame) -> tuple[DataFrame, Totals]:
+    """Fix the values of mart rows and take their totals on the way, so that what is written is what was counted."""
+    mart_rows, found = measured_snapshot(mart_rows, rows=F.count("*"), trips=F.sum("trip_count"))
+    return mart_rows, Totals(found["rows"], found["trips"] or 0)
+
+
 def verify[T](subject: str, computed: T, stored: T) -> T:
     """Return the stored figure if it equals the computed one, and raise otherwise."""
     if stored != computed:

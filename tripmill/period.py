@@ -1,20 +1,25 @@
-"""The inclusive range of pickup dates that a job reads, replaces and verifies."""
+"""The pickup dates that a job reads, replaces and verifies: an inclusive range, or any set of days."""
 
 import calendar
+import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import PeriodError
-from tripmill.functions.times import as_utc, date_literal, month_key, time_literal
+from tripmill.functions.times import as_utc, date_literal
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# A scan for scattered days is given at most this many ranges by which to skip files.
+MAX_SCAN_RANGES = 8
+
 
 def parse_date(text: str) -> date:
     """Read a real date written exactly as YYYY-MM-DD."""
@@ -26,6 +31,11 @@ def parse_date(text: str) -> date:
         raise PeriodError(f"{text!r} is not a date of the calendar") from error
 
 
+def month_key(day: date) -> int:
+    """The month of a date as YYYYMM, the value of its ``pickup_month`` partition."""
+    return day.year * 100 + day.month
+
+
 @dataclass(frozen=True)
 class Period:
     """The dates from ``first`` to ``last``, both included."""
@@ -72,9 +82,9 @@ class Period:
                 return
             first = month_end + timedelta(days=1)
 
-    def month_keys(self) -> list[int]:
-        """The months that the period touches, as YYYYMM."""
-        return [part.first.year * 100 + part.first.month for part in self.by_month()]
+    def month_keys(self) -> set[int]:
+        """The months that the period touches."""
+        return {month_key(part.first) for part in self.by_month()}
 
     def dates(self) -> Column:
         """An array of all the period's dates."""
@@ -84,23 +94,61 @@ class Period:
         """The date lies in the period."""
         return day.between(date_literal(self.first), date_literal(self.last))
 
-    def has_time(self, moment: Column) -> Column:
-        """The time lies in the period, the whole last day included."""
-        start, end = datetime.combine(self.first, time.min), datetime.combine(self.last, time.max)
-        return moment.between(time_literal(start), time_literal(end))
+    def scan_filter(self, columns: Collection[str]) -> str:
+        """The period as a condition on each of the three pickup columns that is among ``columns``.
 
-    def has_month(self, month: Column) -> Column:
-        """The month key names a month that the period touches."""
-        return month.between(month_key(date_literal(self.first)), month_key(date_literal(self.last)))
+        Spark does not derive a month filter from a date filter. With one of each, a scan can skip
+        both partitions and row groups.
+        """
+        bounds = {
+            "pickup_month": f"{month_key(self.first)} AND {month_key(self.last)}",
+            "pickup_date": f"DATE '{self.first}' AND DATE '{self.last}'",
+            "pickup_datetime": f"TIMESTAMP_NTZ '{self.first}' AND TIMESTAMP_NTZ '{self.last} 23:59:59.999999'",
+        }
+        return " AND ".join(f"{name} BETWEEN {ends}" for name, ends in bounds.items() if name in columns)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The trips or mart rows picked up in the period.
+        """The trips or mart rows picked up in the period, the whole last day included."""
+        return rows.where(self.scan_filter(rows.columns))
 
-        Spark does not derive a month filter from a date filter, so each of the three pickup columns
-        that ``rows`` has gets its own. That lets the scan skip partitions and row groups.
-        """
-        tests = {"pickup_month": self.has_month, "pickup_date": self.has_date, "pickup_datetime": self.has_time}
-        for name, test in tests.items():
-            if name in rows.columns:
-                rows = rows.where(test(F.col(name)))
-        return rows
+
+@dataclass(frozen=True)
+class Days:
+    """Pickup dates that need not be consecutive. The calendar, not the data volume, bounds their number."""
+
+    dates: frozenset[date]
+
+    def __len__(self) -> int:
+        return len(self.dates)
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The dates that occur in the ``pickup_date`` column of ``rows``."""
+        return cls(frozenset(rows.agg(F.collect_set("pickup_date")).first()[0]))
+
+    def month_keys(self) -> set[int]:
+        """The months in which the dates lie."""
+        return set(map(month_key, self.dates))
+
+    def covering_periods(self) -> list[Period]:
+        """A few periods that hold all the dates and leave out the widest gaps between them."""
+        days = sorted(self.dates)
+        gaps = [(later - earlier, earlier, later) for earlier, later in pairwise(days) if (later - earlier).days > 1]
+        widest = heapq.nlargest(MAX_SCAN_RANGES - 1, gaps)
+        firsts = days[:1] + sorted(later for _, _, later in widest)
+        lasts = sorted(earlier for _, earlier, _ in widest) + days[-1:]
+        return list(map(Period, firsts, lasts))
+
+    def scan_filter(self, columns: Collection[str]) -> str:
+        """The dates as a condition on the pickup columns among ``columns``. A stray date does not widen the scan."""
+        periods = self.covering_periods()
+        ranges = " OR ".join(period.scan_filter(columns) for period in periods) or "false"
+        if sum((period.last - period.first).days + 1 for period in periods) == len(self.dates):
+            return f"({ranges})"
+        day = "pickup_date" if "pickup_date" in columns else "date(pickup_datetime)"
+        listed = ", ".join(f"DATE '{one}'" for one in sorted(self.dates))
+        return f"({ranges}) AND {day} IN ({listed})"
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The trips or mart rows picked up on the dates."""
+        return rows.where(self.scan_filter(rows.columns))

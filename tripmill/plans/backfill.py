@@ -9,9 +9,9 @@ from tripmill.errors import EmptyPeriodError
 from tripmill.functions.times import as_utc, utc_now
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.daily_stats import daily_trip_stats
-from tripmill.operators.materialize import held
+from tripmill.operators.materialize import snapshot
 from tripmill.operators.totals import Totals
-from tripmill.period import Period
+from tripmill.period import Period, month_key
 from tripmill.plans.rebuild import MartStore, RebuildReport, publish
 from tripmill.sources.ledger import Ledger
 
@@ -42,21 +42,22 @@ def backfill(
     if not pending:
         return []
 
+    stats = snapshot(daily_trip_stats(trips, Period(pending[0].first, pending[-1].last), processed_at))
+    by_month = stats.groupBy(pickup_month()).agg(F.count("*"), F.sum("trip_count"))
+    computed = {key: Totals(rows, trip_total) for key, rows, trip_total in by_month.collect()}
+    if not computed and pending == months:
+        raise EmptyPeriodError(f"no valid trips were picked up in {period}")
+
     mart.create()
     reports = []
-    with held(daily_trip_stats(trips, Period(pending[0].first, pending[-1].last), processed_at)) as stats:
-        by_month = stats.groupBy(pickup_month()).agg(F.count("*"), F.sum("trip_count"))
-        computed = {key: Totals(rows, trip_total) for key, rows, trip_total in by_month.collect()}
-        if not computed and pending == months:
-            raise EmptyPeriodError(f"no valid trips were picked up in {period}")
-        for month in pending:
-            totals = computed.get(month.month_keys()[0], Totals(0, 0))
-            reports.append(publish(mart, month, month.select(stats), totals))
-            ledger.record(
-                first_date=month.first,
-                last_date=month.last,
-                mart_rows=totals.rows,
-                trip_total=totals.trips,
-                processed_at=processed_at,
-            )
+    for month in pending:
+        totals = computed.get(month_key(month.first), Totals(0, 0))
+        reports.append(publish(mart, month, month.select(stats), totals))
+        ledger.record(
+            first_date=month.first,
+            last_date=month.last,
+            mart_rows=totals.rows,
+            trip_total=totals.trips,
+            processed_at=processed_at,
+        )
     return reports

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import LineageError
 from tripmill.operators.daily_stats import daily_trip_stats
-from tripmill.operators.materialize import held
-from tripmill.operators.totals import Totals, verify
+from tripmill.operators.totals import Totals, computed_once, verify
 from tripmill.sources.monthly_table import Mart
 
 log = logging.getLogger(__name__)
@@ -82,9 +81,8 @@ def monthly_stats(daily: DataFrame) -> DataFrame:
 
 def build_daily_mart(trips: DataFrame, daily: Mart, processed_at: datetime | None = None) -> Totals:
     """Replace the whole daily mart with the statistics of all valid trips, and verify it."""
-    with held(daily_trip_stats(trips, processed_at=processed_at)) as stats:
-        computed = Totals.of(stats)
-        daily.overwrite(stats)
+    stats, computed = computed_once(daily_trip_stats(trips, processed_at=processed_at))
+    daily.overwrite(stats)
     return verify("daily mart", computed, daily.totals())
 
 

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label
 from tripmill.functions.trips import pickup_date
-from tripmill.operators.changes import is_usable, latest_changes, new_records
+from tripmill.operators.changes import is_usable, latest_changes, new_records, with_changes
 from tripmill.operators.daily_stats import figure_aggregates, stamped, valid_trips
 from tripmill.operators.joins import Lookup
-from tripmill.operators.materialize import held
+from tripmill.operators.materialize import snapshot
 from tripmill.sources import storage
 from tripmill.sources.monthly_table import Mart, TripTable, months_of
-from tripmill.sources.tables import MART_KEY, TRIP_RECORD, write_table
+from tripmill.sources.partitions import replace_partitions
+from tripmill.sources.tables import MART_KEY, TRIP_RECORD
+
+FEED_ACTIONS = ("insert", "update", "delete")
 
 
 def set_aside_unusable(changes: DataFrame, path: str) -> None:
@@ -40,8 +43,7 @@ def merge_changes(table: TripTable, changes: DataFrame, unusable_path: str) -> s
     removed = winners.join(table.read().select("trip_id", "pickup_date"), ["trip_id"], "left_semi")
     months = months_of(removed.select("pickup_date").union(added.select("pickup_date")))
     if months:
-        kept = winners.join(table.read_months(months), ["trip_id"], "left_anti")
-        table.replace_months(months, kept.unionByName(added))
+        table.replace_months(months, with_changes(table.read_months(months), winners))
     return months
 
 
@@ -61,7 +63,7 @@ def corrected_groups(trips: DataFrame, changes: DataFrame) -> DataFrame:
         old.unionByName(new)
         .groupBy(*MART_KEY)
         .agg(
-            *figure_aggregates(after),
+            *figure_aggregates(counted="after"),
             F.count_if(before).alias("old_trips"),
             F.avg(F.when(before, F.col("total_amount"))).alias("old_avg_total"),
             F.bool_or(before != after).alias("touched"),
@@ -76,17 +78,18 @@ def correct_mart(
     """Bring the mart of the uncorrected ``trips`` in line with ``changes``.
 
     Touched rows are upserted, emptied ones deleted and all others left as they are. What happened
-    to each touched row is published at ``feed_path`` for consumers of the mart, and returned.
+    to each touched row is published at ``feed_path``, one partition per action, and returned.
     """
-    with held(stamped(corrected_groups(trips, changes), processed_at)) as groups:
-        mart.replace_keys(groups.select(*MART_KEY), groups.where(F.col("trip_count") > 0))
-        action = first_label({"insert": F.col("old_trips") == 0, "delete": F.col("trip_count") == 0}, "update")
-        feed = groups.select(
-            *MART_KEY,
-            action.alias("action"),
-            "old_trips",
-            F.col("trip_count").alias("new_trips"),
-            "old_avg_total",
-            F.col("avg_total_amount").alias("new_avg_total"),
-        )
-        return write_table(feed, feed_path)
+    groups = snapshot(stamped(corrected_groups(trips, changes), processed_at))
+    mart.upsert(groups)
+    action = first_label({"insert": F.col("old_trips") == 0, "delete": F.col("trip_count") == 0}, "update")
+    feed = groups.select(
+        *MART_KEY,
+        action.alias("action"),
+        "old_trips",
+        F.col("trip_count").alias("new_trips"),
+        "old_avg_total",
+        F.col("avg_total_amount").alias("new_avg_total"),
+    )
+    replace_partitions(feed, feed_path, "action", FEED_ACTIONS)
+    return mart.spark.read.schema(feed.schema).parquet(feed_path).select(*feed.columns)

@@ -1,7 +1,7 @@
 """Bring landed text lines and raw trips into typed, screened tables.
 
-Both jobs write what they accept and what they set aside as partitions of one folder. That takes one
-pass over the input and one commit, so the two parts cannot get out of step.
+Both jobs write what they accept and what they set aside as partitions of one folder. That takes
+one pass over the input and one write, so no row can end up in both parts or in neither.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, matches
 from tripmill.functions.trips import broken_rules, is_valid
+from tripmill.operators.joins import Lookup
 from tripmill.operators.totals import verify
 from tripmill.period import DATE_PATTERN
 from tripmill.sources import storage
+from tripmill.sources.partitions import replace_partitions
 from tripmill.sources.tables import TABLES, TRIP_RECORD, ddl
 
 # The text form of a landed line: its separator, its null, and the accepted spelling of each type.
@@ -80,9 +82,12 @@ class LoadedLines:
 
     def load(self, lines: DataFrame) -> None:
         """Parse and store the lines that are not stored yet, so that loading a file again adds nothing."""
-        storage.make_folder(self.spark, self.path)
-        new = parse_lines(lines.join(self.read(), LINE_KEY, "left_anti"))
-        new = new.withColumn("line_text", F.when(F.col("status") != "ok", F.col("line_text")))
+        if storage.exists(self.spark, self.path):
+            # Only the files that come again are compared, so the history as a whole is never shuffled.
+            files = Lookup.of(lines.select("file_name").distinct())
+            known = Lookup.of(files.join(self.read().select(*LINE_KEY), ["file_name"], "left_semi"))
+            lines = known.join(lines, LINE_KEY, "left_anti")
+        new = parse_lines(lines).withColumn("line_text", F.when(F.col("status") != "ok", F.col("line_text")))
         new.write.mode("append").partitionBy("status").parquet(self.path)
 
 
@@ -105,8 +110,7 @@ class ScreenedTrips:
         """Replace the contents with ``trips``. Returns the valid and rejected counts, verified to add up."""
         flags = [broken.alias(rule) for rule, broken in broken_rules().items()]
         verdict = F.when(is_valid(), "valid").otherwise("rejected").alias("verdict")
-        writer = trips.select(*TRIP_RECORD, *flags, verdict).write.partitionBy("verdict")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        replace_partitions(trips.select(*TRIP_RECORD, *flags, verdict), self.path, "verdict", ["valid", "rejected"])
 
         stored = dict(self._read().groupBy("verdict").count().collect())
         valid, rejected = stored.get("valid", 0), stored.get("rejected", 0)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import as_utc, time_literal
-from tripmill.operators.daily_stats import daily_figures, seen_at, stamped, valid_trips
-from tripmill.operators.materialize import held, measured_snapshot
-from tripmill.operators.totals import Totals, verify
-from tripmill.period import Period
+from tripmill.operators.daily_stats import daily_trip_stats, seen_at, valid_trips
+from tripmill.operators.totals import Totals, computed_once, verify
+from tripmill.period import Days
 from tripmill.sources.ledger import Ledger
 from tripmill.sources.monthly_table import Mart
 
@@ -19,22 +18,6 @@ log = logging.getLogger(__name__)
 LOAD_PROGRESS = {"loaded_through": "timestamp_ntz", "mart_rows": "bigint", "trip_total": "bigint"}
 
 
-def _on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    # Distinct dates are safe to broadcast: the calendar bounds their number.
-    return rows.join(F.broadcast(dates), "pickup_date", "left_semi")
-
-
-def _trips_of_touched_days(seen: DataFrame, since: datetime) -> DataFrame:
-    """All valid trips of the dates for which one was loaded after ``since``."""
-    new = valid_trips(seen.where(F.col("loaded_at") > time_literal(since)))
-    dates, span = measured_snapshot(
-        new.select("pickup_date").distinct(), first=F.min("pickup_date"), last=F.max("pickup_date")
-    )
-    if span["first"] is None:
-        return new.where(F.lit(False))
-    return _on_dates(valid_trips(seen, Period(**span)), dates)
-
-
 def refresh(trips: DataFrame, mart: Mart, ledger_path: str, run_time: datetime) -> Totals:
     """Rebuild each date with a valid trip loaded since the last refresh, however old the date is.
 
@@ -49,12 +32,16 @@ def refresh(trips: DataFrame, mart: Mart, ledger_path: str, run_time: datetime)
         return Totals(0, 0)
 
     seen = seen_at(trips, run_time)
-    to_build = valid_trips(seen) if reached is None else _trips_of_touched_days(seen, reached)
-    with held(stamped(daily_figures(to_build), run_time)) as stats:
-        computed = Totals.of(stats)
-        dates = stats.select("pickup_date").distinct()
-        mart.replace_keys(dates, stats)
-        stored = verify("refreshed dates", computed, Totals.of(_on_dates(mart.read(), dates)))
+    if reached is None:
+        stats, computed = computed_once(daily_trip_stats(seen, processed_at=run_time))
+        touched = Days.of(stats)
+    else:
+        touched = Days.of(valid_trips(seen.where(F.col("loaded_at") > time_literal(reached))))
+        stats, computed = computed_once(daily_trip_stats(seen, touched, run_time))
+
+    mart.create()
+    mart.replace_period(touched, stats)
+    stored = verify("refreshed dates", computed, mart.totals(touched))
     ledger.record(loaded_through=run_time, mart_rows=stored.rows, trip_total=stored.trips)
-    log.info("refreshed %s from loads up to %s", stored, run_time)
+    log.info("refreshed %d dates with %s, from loads up to %s", len(touched), stored, run_time)
     return stored

@@ -1,12 +1,11 @@
 """What means hide: percentiles of the trips' measures, and how many trips are under way at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import date_of
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.daily_stats import valid_trips
-from tripmill.operators.ordered import exact_percentiles, running_totals
+from tripmill.operators.ordered import exact_percentiles
 from tripmill.sources.tables import MART_KEY
 
 DAILY_PERCENTILES = {
@@ -35,11 +34,10 @@ def approx_duration_quantiles(trips: DataFrame, rank_error: float = 0.001) -> Da
     return groups.agg(F.count("*").alias("trip_count"), *named)
 
 
-def peak_concurrency(trips: DataFrame) -> DataFrame:
-    """Per date and zone with a pickup, the most trips under way at once and when that was first reached.
+def _net_changes(valid: DataFrame) -> DataFrame:
+    """Per zone and instant, the pickups less the dropoffs.
 
-    Pickups and dropoffs are netted per instant and summed along each zone's time line. Midnight is
-    on the line too, because trips from the evening before can make it the day's peak.
+    The midnight before each pickup is an instant too: trips from the evening before can make it the peak.
     """
 
     def event(instant: Column, change: int) -> Column:
@@ -50,17 +48,37 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         event(F.col("pickup_datetime"), +1),
         event(F.col("dropoff_datetime"), -1),
     )
-    netted = (
-        valid_trips(trips)
-        .select("pickup_ntaname", F.inline(events))
+    return (
+        valid.select("pickup_ntaname", F.inline(events))
         .groupBy("pickup_ntaname", "instant")
-        .agg(F.sum("change").alias("trips"), F.bool_or(F.col("change") > 0).alias("has_pickup"))
+        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("has_pickup"))
     )
-    peak = F.min(F.struct((-F.col("running_trips")).alias("shortfall"), "instant"))
-    return (
-        running_totals(netted, ["pickup_ntaname"], ["instant"], ["trips"])
-        .groupBy(date_of(F.col("instant")).alias("pickup_date"), "pickup_ntaname")
-        .agg(peak.alias("peak"), F.bool_or("has_pickup").alias("has_pickup"))
-        .where("has_pickup")
-        .select(*MART_KEY, (-F.col("peak.shortfall")).alias("peak_trips"), F.col("peak.instant").alias("peak_at"))
+
+
+def peak_concurrency(trips: DataFrame) -> DataFrame:
+    """Per date and zone with a pickup, the most trips under way at once and when that was first reached.
+
+    A zone's time line is summed hour by hour, so a busy zone is spread over many tasks. Each hour
+    then shrinks to its net change and its peak, and only those rows are summed along the whole line.
+    """
+    hour_key = [*MART_KEY, "hour"]
+    within_hour = Window.partitionBy(*hour_key).orderBy("instant")
+    across_hours = Window.partitionBy("pickup_ntaname").orderBy("pickup_date", "hour")
+
+    def peaks(moments: DataFrame, *keys: str) -> DataFrame:
+        return moments.groupBy(*keys).agg(
+            F.max("under_way").alias("under_way"),
+            F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("instant"),
+            F.sum("change").alias("change"),
+            F.bool_or("has_pickup").alias("has_pickup"),
+        )
+
+    instants = (
+        _net_changes(valid_trips(trips))
+        .withColumns({"pickup_date": F.to_date("instant"), "hour": F.hour("instant")})
+        .withColumn("under_way", F.sum("change").over(within_hour))
     )
+    carried_in = F.sum("change").over(across_hours) - F.col("change")
+    hours = peaks(instants, *hour_key).withColumn("under_way", F.col("under_way") + carried_in)
+    days = peaks(hours, *MART_KEY).where("has_pickup")
+    return days.selectExpr(*MART_KEY, "under_way AS peak_trips", "instant AS peak_at")

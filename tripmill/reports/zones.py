@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label
-from tripmill.functions.times import hour_of, iso_weekday
-from tripmill.functions.trips import pickup_month
+from tripmill.functions.trips import pickup_hour, pickup_month, pickup_weekday
 from tripmill.operators.daily_stats import daily_counts, mean_minutes, valid_trips
 from tripmill.operators.series import days_before, for_each_date, zone_series
 from tripmill.period import Period
@@ -74,10 +73,9 @@ def top_zones(trips: DataFrame, places: int = 10) -> DataFrame:
 
 def hourly_profile(trips: DataFrame) -> DataFrame:
     """Each zone's trips, mean duration and speed in miles per hour, by weekday and hour of pickup."""
-    weekday, hour = iso_weekday(F.col("pickup_date")), hour_of(F.col("pickup_datetime"))
     slots = (
         valid_trips(trips)
-        .groupBy("pickup_ntaname", weekday.alias("pickup_weekday"), hour.alias("pickup_hour"))
+        .groupBy("pickup_ntaname", pickup_weekday().alias("pickup_weekday"), pickup_hour().alias("pickup_hour"))
         .agg(
             F.count("*").alias("trip_count"),
             mean_minutes().alias("avg_duration_minutes"),

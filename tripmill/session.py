@@ -1,8 +1,15 @@
 """The Spark session of the command line."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be set when Spark starts. The first has it drop each checkpoint that is no longer in
+# use, without which an endless stream would fill the shared folder.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.ui.enabled": "false",
+}
+
 # The jobs are right without these. Settings given to spark-submit take precedence.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,9 +21,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(app_name: str = "tripmill") -> SparkSession:
-    """The running session, or a new one, with the recommended settings where none were given."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    """The running session as it is, or else a new one with the settings above."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
+    given = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(name):
             spark.conf.set(name, value)

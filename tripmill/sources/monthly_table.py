@@ -1,23 +1,19 @@
-"""Parquet folders partitioned by pickup month, in which ranges and keys can be replaced.
+"""Parquet folders partitioned by pickup month, in which dates and keys can be replaced.
 
 Parquet cannot delete rows, so a change rewrites the months it touches and leaves the others alone.
-Spark swaps the new files in only after every task has succeeded: a lost executor or a failed job
-leaves the old rows in place. The swap itself goes month by month, so a table takes one writer at a
-time, and a job that was stopped must be run again.
 """
 
 from collections.abc import Collection, Iterable
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_date, pickup_month
-from tripmill.operators.joins import null_safe_join
-from tripmill.operators.materialize import held
+from tripmill.operators.materialize import measured_snapshot
 from tripmill.operators.totals import Totals
-from tripmill.period import Period
+from tripmill.period import Days, Period
 from tripmill.sources import storage
+from tripmill.sources.partitions import replace_partitions, stored_partitions
 from tripmill.sources.tables import DAILY_STATS, MART_KEY, TRIP_RECORD, Schema, ddl
 
 UNKNOWN_MONTH = 0
@@ -35,32 +31,29 @@ def months_of(rows: DataFrame) -> set[int]:
 class MonthlyTable:
     """A table with a ``pickup_date`` column, kept in one ``pickup_month=YYYYMM`` folder per month."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, file_order: Iterable[str]) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.file_order = list(file_order)
 
     def create(self) -> None:
         """Create the table, empty, unless it is there."""
         storage.make_folder(self.spark, self.path)
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | Days | None = None) -> DataFrame:
         """The stored rows with their ``pickup_month``, from a fresh listing of the folder."""
         rows = self.spark.read.schema(ddl(self.schema | {"pickup_month": "int"})).parquet(self.path)
         return rows if period is None else period.select(rows)
 
     def read_months(self, months: Collection[int]) -> DataFrame:
         """The stored rows of some months."""
-        return self.read().where(F.col("pickup_month").isin(sorted(months))).select(*self.schema)
-
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The stored rows of some dates. The scan skips the partitions and row groups of the others."""
-        rows = self.read_months({day.year * 100 + day.month for day in dates})
-        return rows.where(F.col("pickup_date").isin(sorted(dates)))
+        return self.read().where(F.col("pickup_month").isin(sorted(months))).drop("pickup_month")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        ordered = self._arranged(rows).sortWithinPartitions("pickup_month", *self.file_order)
+        ordered.write.partitionBy("pickup_month").mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``, which may be derived from the table itself."""
@@ -69,58 +62,34 @@ class MonthlyTable:
 
     def replace_months(self, months: Collection[int], rows: DataFrame) -> None:
         """Make ``months``, and any other month that occurs in ``rows``, hold exactly ``rows``."""
-        written = Observation()
-        writer = self._writer(rows, written).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for month in self._stored_months().intersection(months).difference(written.get["months"]):
-            nothing = self.read_months([])
-            nothing.write.mode("overwrite").parquet(f"{self.path}/pickup_month={month}")
-
-    def replace_period(self, period: Period, rows: DataFrame) -> None:
-        """Make ``period`` hold exactly ``rows``. Its dates that are not in ``rows`` end up empty."""
-        months, kept = self._around(period)
-        self.replace_months(months, kept.unionByName(self._stored_form(rows)))
+        replace_partitions(self._arranged(rows), self.path, "pickup_month", months, self.file_order)
 
-    def delete_period(self, period: Period) -> None:
-        """Remove the rows of ``period`` from storage. A period without rows is no error."""
-        months, kept = self._around(period)
+    def replace_period(self, period: Period | Days, rows: DataFrame) -> None:
+        """Make ``period`` hold exactly ``rows``. Its dates that are not in ``rows`` end up empty."""
+        months = self._stored_months() & period.month_keys()
         if months:
-            self.replace_months(months, kept)
+            rows = self._outside(period, months).unionByName(self._stored_form(rows))
+        self.replace_months(months, rows)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``.
-
-        ``keys`` has ``pickup_date`` among its columns, covers all of ``rows`` and is read twice.
-        """
-        self.create()
-        if months := months_of(keys):
-            kept = null_safe_join(self.read_months(months), keys, keys.columns, "left_anti")
-            self.replace_months(months, kept.unionByName(self._stored_form(rows)))
+    def delete_period(self, period: Period | Days) -> None:
+        """Remove the rows of ``period`` from storage. A period without rows is no error."""
+        if months := self._stored_months() & period.month_keys():
+            self.replace_months(months, self._outside(period, months))
 
     def _stored_months(self) -> set[int]:
-        names = (name.partition("=") for name in storage.list_names(self.spark, self.path))
-        return {int(value) for column, _, value in names if column == "pickup_month"}
+        return set(map(int, stored_partitions(self.spark, self.path, "pickup_month")))
 
-    def _around(self, period: Period) -> tuple[set[int], DataFrame]:
-        """The stored months that ``period`` touches, and their rows outside it."""
-        months = self._stored_months().intersection(period.month_keys())
-        return months, self.read_months(months).where(~period.has_date(F.col("pickup_date")))
+    def _outside(self, period: Period | Days, months: Collection[int]) -> DataFrame:
+        return self.read_months(months).where(~F.expr(period.scan_filter(["pickup_date"])))
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema)
+        return rows.selectExpr(*self.schema)
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _file_order(self) -> list[str]:
-        return ["pickup_date"]
-
-    def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
-        rows = self._distribute(self._stored_form(rows)).withColumn("pickup_month", _partition())
-        if written is not None:
-            rows = rows.observe(written, F.collect_set("pickup_month").alias("months"))
-        return rows.sortWithinPartitions("pickup_month", *self._file_order()).write.partitionBy("pickup_month")
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._distribute(self._stored_form(rows)).withColumn("pickup_month", _partition())
 
 
 class Mart(MonthlyTable):
@@ -137,25 +106,31 @@ class Mart(MonthlyTable):
         key: Iterable[str] = MART_KEY,
         writers: int | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
         self.key = list(key)
         self.writers = writers
+        super().__init__(spark, path, schema, file_order=self.key)
 
-    def totals(self, period: Period | None = None) -> Totals:
+    def totals(self, period: Period | Days | None = None) -> Totals:
         """The control totals of what is stored."""
         return Totals.of(self.read(period))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the stored rows with the same key. Repeating it changes nothing."""
-        with held(rows) as rows:
-            self.replace_keys(rows.select(*self.key), rows)
+        """Store ``rows`` in place of the stored rows with the same key. Repeating it changes nothing.
+
+        A row with a ``trip_count`` of 0 removes its key from the mart.
+        """
+        self.create()
+        rows, found = measured_snapshot(self._stored_form(rows), months=F.collect_set(_partition()))
+        if not found["months"]:
+            return
+        old, new = self.read_months(found["months"]), rows.withColumn("is_new", F.lit(True))
+        both = self._distribute(old.withColumn("is_new", F.lit(False)).unionByName(new))
+        marked = both.withColumn("key_is_replaced", F.max("is_new").over(Window.partitionBy(*self.key)))
+        self.replace_months(found["months"], marked.where("if(is_new, trip_count > 0, NOT key_is_replaced)"))
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.writers, "pickup_date") if self.writers else rows.repartition("pickup_date")
 
-    def _file_order(self) -> list[str]:
-        return self.key
-
 
 class TripTable(MonthlyTable):
     """Trip records, written without a shuffle so that a busy month is spread over all tasks.
@@ -165,7 +140,7 @@ class TripTable(MonthlyTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, TRIP_RECORD | {"pickup_date": "date"})
+        super().__init__(spark, path, TRIP_RECORD | {"pickup_date": "date"}, file_order=["pickup_date"])
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*TRIP_RECORD, pickup_date().alias("pickup_date"))
+        return super()._stored_form(rows.withColumn("pickup_date", pickup_date()))

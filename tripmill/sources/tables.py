@@ -105,8 +105,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned Parquet table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as a new Parquet table, and return it as stored. It fails if ``path`` is taken."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

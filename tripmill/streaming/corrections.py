@@ -1,37 +1,41 @@
 """Keep the mart right while corrections to its trips stream in, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.operators.changes import latest_changes, new_records
+from tripmill.operators.changes import is_usable, latest_changes, new_records, with_changes
 from tripmill.operators.daily_stats import daily_figures, valid_trips
 from tripmill.operators.joins import Lookup
+from tripmill.period import Days
 from tripmill.sources import storage
 from tripmill.sources.monthly_table import Mart
-from tripmill.sources.tables import MART_KEY, TABLES, TRIP_RECORD, ddl
+from tripmill.sources.tables import TABLES, ddl
 
+CHANGE_LOG = TABLES["trip_changes"] | {"batch_id": "bigint"}
 
-def apply_changes(changes: DataFrame, trips: DataFrame, mart: Mart, log_path: str) -> None:
-    """Log one batch of changes, and recompute the mart rows that any version of their trips falls in.
+
+def apply_changes(changes: DataFrame, batch_id: int, trips: DataFrame, mart: Mart, log_path: str) -> None:
+    """Log one batch of changes, and recompute the days on which any version of their trips falls.
 
     Winners are always picked from the whole log, deletes included, so an older change that arrives
-    late undoes nothing and a repeated batch is harmless. Rows are recomputed, not adjusted: taking a
-    huge wrong amount back out of a floating-point sum would not restore the other digits.
+    late undoes nothing and a repeated batch is harmless. Days are recomputed, not adjusted: taking a
+    huge wrong amount back out of a floating-point sum would not restore the other digits. Both scans
+    of ``trips`` skip files, the first by the batch's range of ids and the second by the days.
     """
-    batch = Lookup.of(latest_changes(changes))
-    batch.rows.write.mode("append").parquet(log_path)
-    log = mart.spark.read.schema(ddl(TABLES["trip_changes"])).parquet(log_path)
-
-    originals = trips.select(*TRIP_RECORD)
-    versions = batch.join(valid_trips(originals.union(new_records(log))), ["trip_id"], "left_semi")
-    touched = Lookup.of(versions.select(*MART_KEY).distinct())
-
-    def in_touched_groups(records: DataFrame) -> DataFrame:
-        return touched.join(valid_trips(records), MART_KEY, "left_semi")
+    ids = Observation()
+    usable = changes.where(is_usable()).observe(ids, F.min("trip_id").alias("low"), F.max("trip_id").alias("high"))
+    usable.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+    if ids.get["low"] is None:
+        return
 
-    unchanged = Lookup.of(log.select("trip_id").distinct()).join(in_touched_groups(originals), ["trip_id"], "left_anti")
-    corrected = unchanged.union(in_touched_groups(new_records(latest_changes(log))))
-    mart.replace_keys(touched.rows, daily_figures(corrected))
+    log = mart.spark.read.schema(ddl(CHANGE_LOG)).parquet(log_path)
+    winners = Lookup.of(latest_changes(log, F.bool_or(F.col("batch_id") == batch_id).alias("in_batch")))
+    versions = valid_trips(trips.unionByName(new_records(log), allowMissingColumns=True))
+    candidates = versions.where(F.col("trip_id").between(ids.get["low"], ids.get["high"]))
+    if touched := Days.of(winners.join(candidates.select("trip_id", "pickup_date"), ["trip_id"]).where("in_batch")):
+        corrected = with_changes(touched.select(trips), winners)
+        mart.replace_period(touched, daily_figures(valid_trips(corrected, touched)))
 
 
 def follow_corrections(
@@ -42,4 +46,4 @@ def follow_corrections(
         mart.overwrite(daily_figures(valid_trips(trips)))
         storage.make_folder(mart.spark, log_path)
     writer = changes.writeStream.option("checkpointLocation", checkpoint)
-    return [writer.foreachBatch(lambda batch, _: apply_changes(batch, trips, mart, log_path))]
+    return [writer.foreachBatch(lambda batch, batch_id: apply_changes(batch, batch_id, trips, mart, log_path))]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.functions.times import SECONDS_PER_DAY, epoch_seconds
+from tripmill.functions.times import epoch_seconds, from_epoch_micros
 from tripmill.functions.trips import NIGHTLY_RUN_HOUR, pickup_month, wait_days
 from tripmill.operators.daily_stats import daily_figures, figure_aggregates, valid_trips
 from tripmill.sources.monthly_table import Mart
@@ -57,10 +57,10 @@ def final_days(trips: DataFrame, path: str, checkpoint: str) -> list[DataStreamW
     more than a day after they were loaded: one such broken clock would close every day up to its own.
     """
     from_the_future = F.col("pickup_datetime") > F.col("loaded_at") + F.expr("INTERVAL 1 DAY")
-    day = F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int"))
+    day = from_epoch_micros(F.unix_micros("window.start")).cast("date")
     closed = (
         valid_trips(trips.where(~from_the_future.eqNullSafe(True)))
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("pickup_datetime"))))
+        .withColumn("event_time", F.timestamp_seconds(epoch_seconds("pickup_datetime")))
         .withWatermark("event_time", f"{NIGHTLY_RUN_HOUR} hours")
         .groupBy(F.window("event_time", "1 day"), "pickup_ntaname")
         .agg(*figure_aggregates())

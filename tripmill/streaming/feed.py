@@ -1,15 +1,17 @@
 """Read a folder as a stream, run streaming jobs, and play a stored table through them.
 
 The jobs of this package return writers that are configured but not started. The caller picks the
-trigger: ``start()`` runs one for good, and ``catch_up`` runs it until the input is exhausted.
+trigger: ``keep_running`` runs them for good, and ``catch_up`` until the input is exhausted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.functions.times import time_literal
 from tripmill.sources import storage
@@ -26,19 +28,34 @@ def watch_folder(spark: SparkSession, path: str, schema: Schema, max_batch_size:
     return reader.parquet(path)
 
 
-def catch_up(writers: Sequence[DataStreamWriter]) -> None:
-    """Resume the writers from their checkpoints, process all that has arrived, and stop them."""
+@contextmanager
+def _started(writers: Iterable[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+    """Resume the writers from their checkpoints, and stop them all when the block ends."""
     running = []
     try:
         for writer in writers:
-            running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+            running.append(writer.start())
+        yield running
     finally:
         for query in running:
             query.stop()
 
 
+def catch_up(writers: Sequence[DataStreamWriter]) -> None:
+    """Process all that has arrived, and stop."""
+    with _started(writer.trigger(availableNow=True) for writer in writers) as running:
+        for query in running:
+            query.awaitTermination()
+
+
+def keep_running(writers: Sequence[DataStreamWriter], every: str) -> None:
+    """Start a batch at each interval (``"15 minutes"``) until one of the writers stops or fails."""
+    with _started(writer.trigger(processingTime=every) for writer in writers) as running:
+        for query in cycle(running):
+            if query.awaitTermination(timeout=1):
+                return
+
+
 def replay(rows: DataFrame, arrival: str, cuts: Sequence[datetime], folder: str, job: StreamJob) -> None:
     """Feed a stored table to ``job`` in the order in which its rows arrived.
 

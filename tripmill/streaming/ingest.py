@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.trips import broken_rules, is_valid
 from tripmill.operators.daily_stats import valid_trips
-from tripmill.operators.joins import null_safe_join
+from tripmill.period import Days
 from tripmill.sources.monthly_table import TripTable
 from tripmill.sources.tables import TRIP_RECORD
 from tripmill.streaming.sinks import append_to
@@ -16,10 +16,14 @@ def append_new_records(table: TripTable, trips: DataFrame) -> None:
     """Add those distinct valid records of ``trips`` that the table does not hold yet.
 
     A copy has the pickup date of its original, so only the stored trips of those dates are read.
+    One aggregation then drops both the copies within ``trips`` and those of stored records.
     """
-    records = valid_trips(trips).select(*table.schema)
-    if dates := records.agg(F.collect_set("pickup_date")).first()[0]:
-        table.append(null_safe_join(records.distinct(), table.read_dates(dates), table.schema, "left_anti"))
+    valid = valid_trips(trips)
+    if days := Days.of(valid):
+        stored = table.read(days).selectExpr(*TRIP_RECORD, "true AS is_stored")
+        both = stored.unionByName(valid.selectExpr(*TRIP_RECORD, "false AS is_stored"))
+        records = both.groupBy(*TRIP_RECORD).agg(F.bool_or("is_stored").alias("is_stored"))
+        table.append(records.where("NOT is_stored"))
 
 
 def ingest_trips(trips: DataFrame, table: TripTable, quarantine_path: str, checkpoint: str) -> list[DataStreamWriter]:

@@ -24,8 +24,8 @@ def _replay_trips(spark: SparkSession, data_dir: str, folder: str, job: StreamJo
 
 def _zone_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "zone-slots")
-    table = zone_activity.slot_table(spark, f"{folder}/slots")
-    _replay_trips(spark, data_dir, folder, lambda trips: zone_activity.track_zone_slots(trips, table, f"{folder}/state"))
+    table, state = zone_activity.slot_table(spark, f"{folder}/slots"), f"{folder}/state"
+    _replay_trips(spark, data_dir, folder, lambda trips: zone_activity.track_zone_slots(trips, table, state))
     return table.read()
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.functions.times import date_of
 from tripmill.functions.trips import is_valid
 from tripmill.sources.monthly_table import Mart
 from tripmill.sources.tables import MART_KEY
@@ -46,7 +45,7 @@ def track_zone_slots(trips: DataFrame, table: Mart, checkpoint: str) -> list[Dat
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
         )
-        .withColumn("pickup_date", date_of(F.col("slot_start")))
+        .withColumn("pickup_date", F.to_date("slot_start"))
     )
     return [upsert_into(table, slots, checkpoint)]
 

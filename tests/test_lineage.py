@@ -10,7 +10,7 @@ from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_matches_sql, dag,
 from tripmill.lineage import dags, queries, sql
 from tripmill.lineage.assets import member_assets
 from tripmill.lineage.catalog import publish_catalog
-from tripmill.lineage.impact import lineage_cycles
+from tripmill.lineage.impact import lineage_components, lineage_cycles
 from tripmill.lineage.job_graph import JobGraph
 from tripmill.lineage.ordering import blocked_jobs, lineage_levels
 from tripmill.lineage.task_graphs import compile_dags
@@ -34,9 +34,20 @@ def in_one_dag(spark, jobs):
     return frame(spark, "dag_manifests", [dag("d", [j["job_id"] for j in jobs])]), frame(spark, "job_manifests", jobs)
 
 
+def random_island(chance, name):
+    """A few jobs that read and write a few assets of their own at random, so that every small shape occurs."""
+
+    def some_assets(share):
+        return [f"{name}/{letter}" for letter in "abcd" if chance.random() < share]
+
+    reading, writing = chance.uniform(0, 0.4), chance.uniform(0.1, 0.7)
+    changed = [[queries.TRIPS_ASSET] * (chance.random() < 0.2) for _ in range(chance.randint(1, 8))]
+    return [job(f"{name}-{n}", some_assets(reading) + more, some_assets(writing)) for n, more in enumerate(changed)]
+
+
 @pytest.fixture(scope="module")
 def tangled_dir(tmp_path_factory):
-    """The hostile tables with a denser catalogue, in which job 0 is a hub and the later jobs form many cycles."""
+    """The hostile tables with a denser catalogue: a hub, a stretch with many cycles, and random small DAGs."""
     folder, chance = write_hostile_tables(tmp_path_factory.mktemp("tangled")), random.Random(5)
     jobs = [job("j0", [queries.TRIPS_ASSET], ["t0"])]
     for number in range(1, 150):
@@ -44,7 +55,14 @@ def tangled_dir(tmp_path_factory):
         crowded = ["crowded"] * (30 <= number < 45)
         inputs = [f"t{other}" for other in near] + ["t0"] * (number % 3 == 0) + ["crowded"] * (44 <= number < 60)
         jobs.append(job(f"j{number}", inputs, [f"t{number}", *crowded]))
-    pq.write_table(arrow_table(jobs, TABLES["job_manifests"]), f"{folder}/job_manifests.parquet")
+
+    manifests = pq.read_table(f"{folder}/dag_manifests.parquet").to_pylist()
+    for number in range(300):
+        island = random_island(chance, f"island{number}")
+        jobs += island
+        manifests.append(dag(f"island{number}", [member["job_id"] for member in island]))
+    for table, rows in {"job_manifests": jobs, "dag_manifests": manifests}.items():
+        pq.write_table(arrow_table(rows, TABLES[table]), f"{folder}/{table}.parquet")
     return folder
 
 
@@ -93,6 +111,16 @@ def test_a_crowded_asset_needs_no_edge_per_pair(spark):
     assert lineage_cycles(manifests[1]).isEmpty()
 
 
+def test_writing_the_same_crowded_asset_joins_jobs_only_once_it_is_read(spark):
+    writers = [job(f"p{number}", [], ["log"]) for number in range(9)]
+
+    def group_sizes(jobs):
+        return set(rows_of(lineage_components(frame(spark, "job_manifests", jobs)), "group_size"))
+
+    assert group_sizes(writers) == {(1,)}
+    assert group_sizes([*writers, job("reader", ["log"])]) == {(10,)}
+
+
 def test_two_jobs_that_update_the_same_crowded_asset_are_a_cycle(spark):
     jobs = [job(f"p{number}", [], ["table"]) for number in range(9)]
     jobs += [job("a", ["table"], ["table"]), job("b", ["table"], ["table"]), job("reader", ["table"])]

@@ -1,6 +1,6 @@
 """The dependency graph in a form for traversal: numbered nodes, and no more edges than a multiple of the input.
 
-An asset with *p* producers and *c* consumers stands for *p* x *c* dependencies. When *p* is large,
+An asset with *p* producers and *c* consumers stands for *p* x *c* dependencies. When *p* is above two,
 they are routed through a *relay*, a node that is no job, which takes *p* + *c* edges instead.
 """
 
@@ -15,8 +15,6 @@ from tripmill.lineage.assets import defined_jobs, job_assets
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
 
-MAX_DIRECT_PRODUCERS = 4
-
 
 @dataclass(frozen=True)
 class JobGraph:
@@ -51,26 +49,23 @@ class JobGraph:
 
 
 def _edges(usage: DataFrame, asset_key: list[str]) -> DataFrame:
-    producers = usage.where("writes")
-    consumers = usage.where("reads").select(*asset_key, F.col("node").alias("dst"))
-
-    def supplied_by(suppliers: DataFrame) -> DataFrame:
-        edges = suppliers.join(consumers, asset_key).where("src != dst")
-        return edges.select("src", "dst", F.lit(1).alias("hops"))
-
-    relays = Lookup.of(
-        producers.groupBy(*asset_key)
-        .agg(F.count("*").alias("producers"), F.min(F.when(F.col("reads"), F.col("node"))).alias("self_reader"))
-        .where(F.col("producers") > MAX_DIRECT_PRODUCERS)
-        .withColumn("relay", -1 - F.monotonically_increasing_id())
+    linking = (
+        usage.groupBy(*asset_key)
+        .agg(
+            F.count_if("writes").alias("producers"),
+            F.count_if("reads").alias("consumers"),
+            F.expr("min(node) FILTER (WHERE writes) AS one"),
+            F.expr("max(node) FILTER (WHERE writes) AS other"),
+            F.expr("min(node) FILTER (WHERE writes AND reads) AS self_reader"),
+        )
+        .where("producers > 0 AND consumers > 0")
     )
-    if not relays.row_count:
-        return supplied_by(producers.withColumnRenamed("node", "src"))
-
     # A producer that reads the asset itself would close a false cycle through the relay, so one such
     # job keeps its direct edges. If there are more, they are on a true cycle with it anyway.
-    relayed = F.col("relay").isNotNull() & ~F.col("node").eqNullSafe(F.col("self_reader"))
-    routed = relays.join(producers, asset_key, "left")
-    suppliers = routed.select(*asset_key, F.when(relayed, F.col("relay")).otherwise(F.col("node")).alias("src"))
-    into_relays = routed.where(relayed).selectExpr("node AS src", "relay AS dst", "0 AS hops")
-    return supplied_by(suppliers.distinct()).unionByName(into_relays)
+    suppliers = "if(producers <= 2, array_distinct(array(one, other)), array_compact(array(relay, self_reader)))"
+    numbered = linking.withColumn("relay", -1 - F.monotonically_increasing_id())
+    assets = numbered.selectExpr(*asset_key, "relay", f"{suppliers} AS suppliers")
+    uses = Lookup.of(assets).join(usage, asset_key)
+    into_jobs = uses.where("reads").selectExpr("explode(suppliers) AS src", "node AS dst", "1 AS hops")
+    relayed = uses.where("writes AND NOT array_contains(suppliers, node)")
+    return into_jobs.where("src != dst").unionByName(relayed.selectExpr("node AS src", "relay AS dst", "0 AS hops"))

@@ -6,12 +6,21 @@ from pyspark.sql import SparkSession
 
 from tests.hostile_tables import write_empty_tables, write_hostile_tables
 
+# On tiny tables, nearly all the time goes into planning, compiling and creating files. These save some of it.
+QUICK_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone far from UTC that changes its clocks in October, which no result may notice."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -145,7 +145,12 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
 
 
+def planned(result):
+    """The physical plan of a query."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result):
     """Run a query and return its physical plan as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]

@@ -1,17 +1,21 @@
 """The sketches and the sample, held against exact figures."""
 
 import math
+import re
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from tests.support import at, duck, frame, rows_of, trip
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import at, duck, frame, planned, rows_of, trip
 from tripmill.audits import queries as audits
 from tripmill.audits.sample import audit_sample
 from tripmill.period import Period
 from tripmill.reports import queries as reports
 from tripmill.reports.distinct_trips import daily_sketches, distinct_trips_in
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import TRIPS, conform, read_table
 from tripmill.sql import MONTH, TRIP_COLUMNS, VALID
 
 
@@ -95,3 +99,18 @@ def test_exact_copies_are_sampled_in_proportion(spark):
 
     assert len(ids) == 60 * 20
     assert abs(ids.count(0) / len(ids) - 1 / 3) < 0.05
+
+
+def test_the_copies_drawn_vary_as_in_a_simple_random_sample(spark):
+    zones, rows, copies, drawn = 1_000, 100, 30, 20
+    ids = spark.range(zones * rows).selectExpr(f"greatest(id % {rows} - {copies - 1}, 0) AS n", f"id DIV {rows} AS z")
+    trips = ids.select(*[F.lit(value).alias(name) for name, value in trip().items()], "n", "z")
+    trips = conform(trips, TRIPS).withColumns({"trip_id": F.col("n"), "pickup_ntaname": F.col("z").cast("string")})
+    sample = audit_sample(trips, drawn)
+    hits = [count for _, count in rows_of(sample.groupBy("pickup_ntaname").agg(F.count_if(F.col("trip_id") == 0)))]
+
+    share = copies / rows
+    assert statistics.mean(hits) == pytest.approx(drawn * share, abs=0.25)
+    hypergeometric_variance = drawn * share * (1 - share) * (rows - drawn) / (rows - 1)
+    assert statistics.variance(hits) == pytest.approx(hypergeometric_variance, rel=0.2)
+    assert "Partial" in re.findall(r"WindowGroupLimit .*, (\w+)", planned(sample))

@@ -1,4 +1,4 @@
-"""The models, judged on trips that they have not learned from."""
+"""The models, tested on trips that they have not learned from."""
 
 import math
 import random

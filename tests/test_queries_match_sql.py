@@ -1,14 +1,16 @@
 """Every query with an exact result equals its SQL statement on sample, hostile and empty tables."""
 
 import importlib
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned
 from tripmill.errors import EmptyPeriodError
 from tripmill.plans.queries import rebuild_period
 
 PACKAGES = ["plans", "reports", "audits", "lineage", "streaming", "models"]
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
 def specified_queries():
@@ -25,7 +27,10 @@ each_query = pytest.mark.parametrize(("query", "sql"), list(specified_queries())
 
 @each_query
 def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+    result = query(spark, sample_dir)
+
+    assert_matches_sql(result, sql, sample_dir)
+    assert not re.search(UNSCALABLE_STEPS, planned(result))
 
 
 @each_query

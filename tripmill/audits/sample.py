@@ -1,66 +1,69 @@
 """A repeatable stratified sample of trips for spot checks of the mart.
 
-Think of each stratum's rows as sorted by a hash of their contents, an order that does not depend on
-how they are stored. The sample is the rows at some random positions of that order. To find them
-without sorting, one scan counts the rows per hash bucket, and a second keeps only the few buckets
-in which a position falls.
+Every row holds a lot, and the lowest lots of a stratum win. Lots have to follow from the rows'
+contents to be repeatable, yet exact copies need different ones, and counting the copies of every
+record would shuffle the whole table. So the lottery has two stages: the first decides how many rows
+each hash bucket gives, and the second picks them from just the few buckets that give any.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.daily_stats import valid_trips
 from tripmill.operators.joins import Lookup
-from tripmill.operators.ordered import running_totals
 from tripmill.sources.tables import TRIP_RECORD
 
 STRATUM = ["pickup_month", "pickup_ntaname"]
 BUCKET = [*STRATUM, "bucket"]
-BUCKETS_PER_STRATUM = 512
+BUCKETS_PER_STRATUM = 256
+
+
+def _uniform(*keys: Column | str) -> Column:
+    """A number above 0 and up to 1 that the keys determine."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2.0**53
 
 
-def _random_positions(size: Column, wanted: int, seed: int) -> Column:
-    """An array of ``wanted`` distinct positions below ``size``, or all of them, by Floyd's algorithm."""
+def _nth_lowest_lot(number: int) -> Column:
+    """The ``number``-th lowest of as many uniform lots as a unit has ``rows``, without drawing them all.
 
-    def with_one_more(chosen: Column, highest: Column) -> Column:
-        pick = F.pmod(F.xxhash64(F.lit(seed), *STRATUM, highest), highest + 1)
-        return F.array_append(chosen, F.when(F.array_contains(chosen, pick), highest).otherwise(pick))
+    On a logarithmic scale, the gap from one lot to the next is exponential at the rate of those left.
+    """
 
-    last_positions = F.sequence(F.greatest(size - wanted, F.lit(0)), size - 1)
-    return F.aggregate(last_positions, F.array().cast("array<bigint>"), with_one_more)
+    def plus_gap(total: Column, lower_lots: Column) -> Column:
+        return total + F.log(_uniform("ticket", -lower_lots)) / (F.col("rows") - lower_lots)
 
+    return -F.expm1(F.aggregate(F.sequence(F.lit(0), F.lit(number - 1)), F.lit(0.0), plus_gap))
 
-def _within(positions: str, end: str, length: str) -> Column:
-    """Those positions that fall in the stretch of ``length`` before ``end``, counted from its start."""
-    start = f"({end} - {length})"
-    return F.expr(f"transform(filter({positions}, at -> at >= {start} AND at < {end}), at -> at - {start})")
 
+def _lottery(units: DataFrame, group: Sequence[str], wanted: int, seed: int) -> DataFrame:
+    """Draw ``wanted`` rows per group from ``units`` that each stand for a number of ``rows``.
 
-def _drawn_buckets(trips: DataFrame, wanted: int, seed: int) -> DataFrame:
-    """The buckets that hold drawn rows, with these rows' ``positions`` in the bucket and their ``weight``."""
-    rows_so_far = F.sum("count").over(Window.partitionBy(*STRATUM).orderBy("bucket"))
-    size = F.col("size")
+    A unit comes back once for each of its drawn rows, with the ``place`` of that draw. Every task
+    keeps only its lowest lots of a group before the shuffle, however large the group is.
+    """
+    # Only a unit's lowest lots can win, and they lie evenly below the next one.
+    ceiling = F.when(F.col("rows") > wanted, _nth_lowest_lot(wanted + 1)).otherwise(1.0)
+    lot_numbers = F.sequence(F.lit(1), F.least("rows", F.lit(wanted)).cast("int"))
     return (
-        trips.groupBy(*BUCKET)
-        .count()
-        .withColumn("rows_so_far", rows_so_far)
-        .groupBy(*STRATUM)
-        .agg(F.sum("count").alias("size"), F.collect_list(F.struct("bucket", "count", "rows_so_far")).alias("buckets"))
-        .withColumns({"drawn": _random_positions(size, wanted, seed), "weight": size / F.least(size, F.lit(wanted))})
-        .select(*STRATUM, "drawn", "weight", F.inline("buckets"))
-        .select(*BUCKET, "weight", _within("drawn", "rows_so_far", "count").alias("positions"))
-        .where(F.size("positions") > 0)
+        units.withColumn("ticket", F.xxhash64(F.lit(seed), *units.columns))
+        .withColumn("ceiling", ceiling)
+        .withColumn("lot_number", F.explode(lot_numbers))
+        .withColumn("lot", F.col("ceiling") * _uniform("ticket", "lot_number"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("lot", *units.columns)))
+        .where(F.col("place") <= wanted)
     )
 
 
 def _distinct_records(trips: DataFrame) -> DataFrame:
-    """Each row once, with the number of its ``copies``."""
+    """Each record once, with the number of its ``rows``."""
     # Grouping would turn -0.0 into 0.0, so zeros also pass through as text.
     zeros = {name: F.when(F.col(name) == 0, F.col(name).cast("string")) for name in ("fare_amount", "tip_amount")}
     return (
         trips.groupBy(*trips.columns, *[text.alias(f"zero_{name}") for name, text in zeros.items()])
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("rows"))
         .withColumns({name: F.coalesce(F.col(f"zero_{name}").cast("double"), name) for name in zeros})
     )
 
@@ -69,14 +72,15 @@ def audit_sample(trips: DataFrame, per_stratum: int = 20, seed: int = 0) -> Data
     """Draw ``per_stratum`` valid trips from every month and zone, uniformly and without replacement.
 
     ``weight`` is the number of trips that a drawn one stands for. The same trips and ``seed`` give
-    the same sample in any row order, and every exact copy of a record has a chance of its own.
+    the same sample in any row order.
     """
     bucket = F.pmod(F.xxhash64(*TRIP_RECORD), F.lit(BUCKETS_PER_STRATUM)).alias("bucket")
     valid = valid_trips(trips).select(pickup_month().alias("pickup_month"), *TRIP_RECORD, bucket)
-    candidates = Lookup.of(_drawn_buckets(valid, per_stratum, seed)).join(valid, BUCKET)
 
-    records = _distinct_records(candidates)
-    order = [name for name in records.columns if name not in (*BUCKET, "weight", "positions", "copies")]
-    once_per_draw = F.explode(_within("positions", "running_copies", "copies"))
-    drawn = running_totals(records, BUCKET, order, ["copies"]).withColumn("copy", once_per_draw)
+    weight = F.greatest(F.sum("rows").over(Window.partitionBy(*STRATUM)) / per_stratum, F.lit(1.0))
+    buckets = valid.groupBy(*BUCKET).agg(F.count("*").alias("rows")).withColumn("weight", weight)
+    quotas = _lottery(buckets, STRATUM, per_stratum, seed).groupBy(*BUCKET, "weight").agg(F.count("*").alias("quota"))
+
+    records = _distinct_records(Lookup.of(quotas).join(valid, BUCKET))
+    drawn = _lottery(records, BUCKET, per_stratum, seed).where("place <= quota")
     return drawn.select("pickup_month", *TRIP_RECORD, "weight")

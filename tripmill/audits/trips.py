@@ -87,11 +87,11 @@ def unknown_zones(trips: DataFrame, city_zones: DataFrame) -> DataFrame:
 def outlier_trips(trips: DataFrame, factor: float = 8, min_zone_trips: int = 20) -> DataFrame:
     """Valid trips whose distance, total or duration is above ``factor`` times their zone's exact median.
 
-    Zones with fewer than ``min_zone_trips`` valid trips have no reliable median and are not judged.
+    Zones with fewer than ``min_zone_trips`` valid trips have no reliable median and are left out.
     """
     valid = valid_trips(trips)
     medians = exact_percentiles(valid, ["pickup_ntaname"], {f"median_{name}": (name, 50) for name in OUTLIER_FLAGS})
-    judged = Lookup.of(medians.where(F.col("row_count") >= min_zone_trips)).join(valid, ["pickup_ntaname"])
+    with_medians = Lookup.of(medians.where(F.col("row_count") >= min_zone_trips)).join(valid, ["pickup_ntaname"])
     flags = [(F.col(name) > factor * F.col(f"median_{name}")).alias(flag) for name, flag in OUTLIER_FLAGS.items()]
-    flagged = judged.select("trip_id", "pickup_datetime", "pickup_ntaname", *OUTLIER_FLAGS, *flags)
+    flagged = with_medians.select("trip_id", "pickup_datetime", "pickup_ntaname", *OUTLIER_FLAGS, *flags)
     return flagged.where(reduce(or_, map(F.col, OUTLIER_FLAGS.values())))

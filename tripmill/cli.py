@@ -10,6 +10,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from tripmill import commands
 from tripmill.errors import TripmillError
 from tripmill.session import get_session
@@ -64,4 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TripmillError as error:
         log.error("%s failed: %s", name, error)
         return 1
+    except AnalysisException as error:
+        log.error("%s cannot use the given tables: %s", name, str(error).partition("\n")[0])
+        return 1
     return 0

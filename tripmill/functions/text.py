@@ -32,10 +32,14 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
     return F.coalesce(*labels, F.lit(otherwise))
 
 
+def _icu(class_name: str, method: str, *arguments: Column) -> Column:
+    return F.java_method(F.lit(f"com.ibm.icu.{class_name}"), F.lit(method), *arguments)
+
+
 def plain_form(name: Column) -> Column:
     """A name without outer spaces, in Unicode NFC and in lower case.
 
     Spark has no function for the normalisation, so this calls the ICU library that ships with it.
     """
-    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.trim(name), F.lit(False))
-    return F.when(name.isNotNull(), F.lower(composed))
+    composed = _icu("text.Normalizer", "compose", F.trim(name), F.lit(False))
+    return F.when(name.isNotNull(), _icu("lang.UCharacter", "toLowerCase", composed))

@@ -69,8 +69,8 @@ def _with_status(dag_manifests: DataFrame, job_manifests: DataFrame, dags: Dags)
     checked = snapshot(dag_manifests.join(findings.groupBy("dag_file").agg(first_fault.alias("fault")), "dag_file"))
 
     winners = checked.where("fault IS NULL").groupBy("dag_id").agg(F.max("dag_file").alias("dag_file"))
-    judged = checked.join(winners.selectExpr("dag_file", "'ok' AS verdict"), "dag_file", "left")
-    return judged.selectExpr(*dag_manifests.columns, "coalesce(fault, verdict, 'replaced') AS status")
+    decided = checked.join(winners.selectExpr("dag_file", "'ok' AS verdict"), "dag_file", "left")
+    return decided.selectExpr(*dag_manifests.columns, "coalesce(fault, verdict, 'replaced') AS status")
 
 
 def _tasks(dags: DataFrame, job_manifests: DataFrame) -> DataFrame:

@@ -6,24 +6,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.trips import broken_rules, is_valid
 from tripmill.operators.daily_stats import valid_trips
+from tripmill.operators.joins import Lookup
 from tripmill.period import Days
 from tripmill.sources.monthly_table import TripTable
 from tripmill.sources.tables import TRIP_RECORD
 from tripmill.streaming.sinks import append_to
 
 
-def append_new_records(table: TripTable, trips: DataFrame) -> None:
-    """Add those distinct valid records of ``trips`` that the table does not hold yet.
+def _possible_copies(table: TripTable, valid: DataFrame) -> DataFrame:
+    """The stored records that share their date and hash with one of ``valid``.
 
-    A copy has the pickup date of its original, so only the stored trips of those dates are read.
-    One aggregation then drops both the copies within ``trips`` and those of stored records.
+    Only those dates are read, and while the hashes fit in a broadcast no other stored row is shuffled.
     """
+    record_hash = F.xxhash64(*TRIP_RECORD).alias("record_hash")
+    arriving = Lookup.of(valid.select("pickup_date", record_hash).distinct())
+    stored = table.read(Days.of(arriving.rows)).select("*", record_hash)
+    return arriving.join(stored, ["record_hash"], "left_semi")
+
+
+def append_new_records(table: TripTable, trips: DataFrame) -> None:
+    """Add those distinct valid records of ``trips`` that the table does not hold yet."""
     valid = valid_trips(trips)
-    if days := Days.of(valid):
-        stored = table.read(days).selectExpr(*TRIP_RECORD, "true AS is_stored")
-        both = stored.unionByName(valid.selectExpr(*TRIP_RECORD, "false AS is_stored"))
-        records = both.groupBy(*TRIP_RECORD).agg(F.bool_or("is_stored").alias("is_stored"))
-        table.append(records.where("NOT is_stored"))
+    stored = _possible_copies(table, valid).selectExpr(*TRIP_RECORD, "true AS is_stored")
+    both = stored.unionByName(valid.selectExpr(*TRIP_RECORD, "false AS is_stored"))
+    records = both.groupBy(*TRIP_RECORD).agg(F.bool_or("is_stored").alias("is_stored"))
+    table.append(records.where("NOT is_stored"))
 
 
 def ingest_trips(trips: DataFrame, table: TripTable, quarantine_path: str, checkpoint: str) -> list[DataStreamWriter]:

@@ -100,6 +100,16 @@ def test_a_write_that_fails_in_a_task_leaves_the_mart_as_it_was(trips, mart):
     assert data_files(mart.path) == before
 
 
+def test_a_month_that_a_killed_writer_was_swapping_comes_back(trips, mart):
+    staging = Path(mart.path, ".spark-staging-of-the-killed-job")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(mart.path, "pickup_month=201509").rename(staging / "pickup_month=201509")
+    rebuild_period(trips, mart, PERIOD, RUN_TIME)
+
+    assert trips_by_day(mart) == {"2015-08-31": 99, "2015-09-01": 4, "2015-09-03": 1, "2015-09-04": 99}
+
+
 def test_a_failed_night_does_not_stop_the_next(spark, tmp_path):
     trips = [
         trip("2015-09-01 10:00", loaded_at=at("2015-09-02 03:00:00.000001")),

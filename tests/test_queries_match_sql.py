@@ -5,13 +5,22 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql, planned
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, planned
 from tripmill.errors import EmptyPeriodError
+from tripmill.lineage import dags
+from tripmill.operators import joins, ordered
 from tripmill.plans.queries import rebuild_period
 
 PACKAGES = ["plans", "reports", "audits", "lineage", "streaming", "models"]
 UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
+# These measure a lookup or a group and go another way if it is large. test_lineage.py covers the traversals.
+SIZE_DEPENDENT = {
+    *("replay_runs", "merge_trip_changes", "mart_corrections", "stream_trip_ingest", "stream_mart_corrections"),
+    *("daily_percentiles", "outlier_trips", "run_control_totals"),
+    *("load_job_catalog", "compile_dags", "unknown_jobs", "premature_starts", "stale_jobs"),
+}
+
 
 def specified_queries():
     for package in PACKAGES:
@@ -38,6 +47,16 @@ def test_on_hostile_tables(spark, hostile_dir, query, sql):
     assert_matches_sql(query(spark, hostile_dir), sql, hostile_dir)
 
 
+@pytest.mark.parametrize(("query", "sql"), [case for case in specified_queries() if case.id in SIZE_DEPENDENT])
+def test_as_if_the_tables_were_huge(spark, hostile_dir, configure, monkeypatch, query, sql):
+    configure(AS_ON_A_CLUSTER)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 10)
+    monkeypatch.setattr(dags, "SMALL_DAG_ROWS", 10)
+
+    assert_matches_sql(query(spark, hostile_dir), sql, hostile_dir)
+
+
 @each_query
 def test_on_empty_tables(spark, empty_dir, query, sql):
     if query is rebuild_period:

@@ -16,4 +16,5 @@ def latest_rows(mart_rows: DataFrame) -> DataFrame:
 
 def compact(mart: Mart) -> None:
     """Rewrite the mart in place, without repeats and with each date's rows in one sorted file."""
+    mart.create()
     mart.overwrite(latest_rows(mart.read()))

@@ -37,6 +37,7 @@ def merge_changes(table: TripTable, changes: DataFrame, unusable_path: str) -> s
     A narrow scan finds the months that lose or gain a row. Merging the same changes again leaves
     the same rows.
     """
+    table.create()
     set_aside_unusable(changes, unusable_path)
     winners = Lookup.of(latest_changes(changes))
     added = new_records(winners.rows).withColumn("pickup_date", pickup_date())

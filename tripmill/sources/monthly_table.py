@@ -13,7 +13,7 @@ from tripmill.operators.materialize import measured_snapshot
 from tripmill.operators.totals import Totals
 from tripmill.period import Days, Period
 from tripmill.sources import storage
-from tripmill.sources.partitions import replace_partitions, stored_partitions
+from tripmill.sources.partitions import replace_partitions, restore_lost_partitions, stored_partitions
 from tripmill.sources.tables import DAILY_STATS, MART_KEY, TRIP_RECORD, Schema, ddl
 
 UNKNOWN_MONTH = 0
@@ -38,8 +38,9 @@ class MonthlyTable:
         self.file_order = list(file_order)
 
     def create(self) -> None:
-        """Create the table, empty, unless it is there."""
+        """Create the table unless it is there, and mend what a killed writer has left. Every writer starts here."""
         storage.make_folder(self.spark, self.path)
+        restore_lost_partitions(self.spark, self.path, "pickup_month")
 
     def read(self, period: Period | Days | None = None) -> DataFrame:
         """The stored rows with their ``pickup_month``, from a fresh listing of the folder."""
@@ -52,6 +53,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
+        self.create()
         ordered = self._arranged(rows).sortWithinPartitions("pickup_month", *self.file_order)
         ordered.write.partitionBy("pickup_month").mode("append").parquet(self.path)
 
@@ -66,13 +68,14 @@ class MonthlyTable:
 
     def replace_period(self, period: Period | Days, rows: DataFrame) -> None:
         """Make ``period`` hold exactly ``rows``. Its dates that are not in ``rows`` end up empty."""
-        months = self._stored_months() & period.month_keys()
-        if months:
+        self.create()
+        if months := self._stored_months() & period.month_keys():
             rows = self._outside(period, months).unionByName(self._stored_form(rows))
         self.replace_months(months, rows)
 
     def delete_period(self, period: Period | Days) -> None:
         """Remove the rows of ``period`` from storage. A period without rows is no error."""
+        self.create()
         if months := self._stored_months() & period.month_keys():
             self.replace_months(months, self._outside(period, months))
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tripmill.sources import storage
 
+# Where, inside the table's folder, Spark keeps the new partitions until it has swapped them in.
+STAGING_PREFIX = ".spark-staging-"
+
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
     """The values of ``column`` that have a folder below ``path``."""
@@ -19,6 +22,18 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
     return {value for name, _, value in names if name == column}
 
 
+def restore_lost_partitions(spark: SparkSession, path: str, column: str) -> None:
+    """Finish the swap of any partition that a killed writer had removed but not yet replaced.
+
+    Running the job again would not bring back those of its rows that the job only carried over.
+    """
+    leftovers = [f"{path}/{name}" for name in storage.list_names(spark, path) if name.startswith(STAGING_PREFIX)]
+    for marker in storage.newest_first(spark, [f"{folder}/_SUCCESS" for folder in leftovers]):
+        staged = marker.removesuffix("/_SUCCESS")
+        for value in stored_partitions(spark, staged, column) - stored_partitions(spark, path, column):
+            storage.move(spark, f"{staged}/{column}={value}", f"{path}/{column}={value}")
+
+
 def replace_partitions(
     rows: DataFrame, path: str, column: str, values: Iterable[object], file_order: Sequence[str] = ()
 ) -> None:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)]
 
 
+def newest_first(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths that exist, the one changed last first."""
+
+    def changed_at(path: str) -> int:
+        files, location = _locate(spark, path)
+        return files.getFileStatus(location).getModificationTime()
+
+    return sorted((path for path in paths if exists(spark, path)), key=changed_at, reverse=True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     files, location = _locate(spark, path)

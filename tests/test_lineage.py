@@ -4,18 +4,21 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.hostile_tables import write_hostile_tables
-from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_matches_sql, dag, frame, job, rows_of
+from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_matches_sql, at, dag, final_plan, frame, job, rows_of
 from tripmill.lineage import dags, queries, sql
 from tripmill.lineage.assets import member_assets
 from tripmill.lineage.catalog import publish_catalog
 from tripmill.lineage.impact import lineage_components, lineage_cycles
 from tripmill.lineage.job_graph import JobGraph
 from tripmill.lineage.ordering import blocked_jobs, lineage_levels
+from tripmill.lineage.run_history import premature_starts
 from tripmill.lineage.task_graphs import compile_dags
 from tripmill.operators import components, graph, joins
-from tripmill.sources.tables import TABLES
+from tripmill.operators.materialize import snapshot
+from tripmill.sources.tables import TABLES, conform
 
 TRAVERSALS = [
     "lineage_levels",
@@ -29,6 +32,12 @@ TRAVERSALS = [
     "resume_failed_runs",
 ]
 
+# Under these settings adaptive execution takes a few thousand rows of one key for a skewed partition.
+TINY_SKEW_LIMITS = AS_ON_A_CLUSTER | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def in_one_dag(spark, jobs):
     return frame(spark, "dag_manifests", [dag("d", [j["job_id"] for j in jobs])]), frame(spark, "job_manifests", jobs)
@@ -101,6 +110,29 @@ def test_depth_has_no_limit(spark, monkeypatch, depth, small_dag_rows):
     assert dict(levels) == {f"j{number}": number for number in range(depth)}
 
 
+def test_the_attempts_of_one_much_retried_job_are_split_in_every_join(spark, configure):
+    configure(TINY_SKEW_LIMITS)
+    manifests = in_one_dag(spark, [job("load", [], ["x"]), job("sum", ["x"])])
+    runs = frame(spark, "dag_runs", [{"run_id": 1, "dag_file": "d"}])
+    attempt = {"run_id": 1, "outcome": "success", "started_at": at("2015-09-01"), "ended_at": at("2015-09-02")}
+    attempts = spark.range(20_000).select(
+        F.col("id").alias("attempt_id"),
+        F.when(F.col("id") == 0, "load").otherwise("sum").alias("job_id"),
+        *[F.lit(value).alias(name) for name, value in attempt.items()],
+    )
+    result = premature_starts(*manifests, runs, snapshot(conform(attempts, TABLES["task_runs"])))
+
+    assert final_plan(result).count("skew=true") == 3
+    assert result.count() == 19_999
+
+
+def test_a_job_that_very_many_dags_list_is_split_when_joined(spark, configure):
+    configure(TINY_SKEW_LIMITS)
+    manifests = snapshot(spark.range(20_000).selectExpr("string(id) AS dag_file", "array('shared') AS jobs"))
+
+    assert "skew=true" in final_plan(member_assets(manifests, frame(spark, "job_manifests", [job("shared", ["x"])])))
+
+
 def test_a_crowded_asset_needs_no_edge_per_pair(spark):
     jobs = [job(f"p{number}", [], ["table"]) for number in range(2_000)]
     jobs += [job(f"c{number}", ["table"]) for number in range(2_000)] + [job("both", ["table"], ["table"])]

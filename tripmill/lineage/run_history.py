@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import first_label
 from tripmill.lineage.assets import job_assets, lineage_edges
 from tripmill.lineage.dags import Dags
-from tripmill.operators.joins import Lookup
+from tripmill.operators.joins import Lookup, null_safe_join
 from tripmill.operators.materialize import snapshot
 
 
@@ -14,17 +14,21 @@ def premature_starts(
     dag_manifests: DataFrame, job_manifests: DataFrame, dag_runs: DataFrame, task_runs: DataFrame
 ) -> DataFrame:
     """The attempts that started before each of their producers had succeeded in the same run."""
-    first_successes = Lookup.of(
+    first_successes = (
         task_runs.where("outcome = 'success'")
         .groupBy("run_id", F.col("job_id").alias("producer"))
         .agg(F.min("ended_at").alias("ready_at"))
     )
-    edges = lineage_edges(dag_manifests, job_manifests)
-    producers = Lookup.of(edges.selectExpr("dag_file", "consumer AS job_id", "producer"))
-    attempts = task_runs.where("started_at IS NOT NULL").join(dag_runs.select("run_id", "dag_file"), "run_id")
-    awaited = producers.join(attempts, ["dag_file", "job_id"])
+    producers = lineage_edges(dag_manifests, job_manifests).withColumnRenamed("consumer", "job_id")
+    awaited = (
+        task_runs.where("started_at IS NOT NULL")
+        .join(dag_runs.select("run_id", "dag_file"), "run_id")
+        .join(producers, ["dag_file", "job_id"])
+    )
+    # All sides grow with the history, so hot keys are left to adaptive execution. It only splits a join
+    # whose sides both come straight from a shuffle, and null-safe keys give the aggregate one.
     return (
-        first_successes.join(awaited, ["run_id", "producer"], "left")
+        null_safe_join(awaited, first_successes, ["run_id", "producer"], "left")
         .where("ready_at IS NULL OR ready_at > started_at")
         .groupBy("attempt_id", "run_id", "job_id")
         .agg(F.count("*").alias("unready_count"), F.min("producer").alias("first_unready"))

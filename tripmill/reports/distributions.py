@@ -58,12 +58,14 @@ def _net_changes(valid: DataFrame) -> DataFrame:
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per date and zone with a pickup, the most trips under way at once and when that was first reached.
 
-    A zone's time line is summed hour by hour, so a busy zone is spread over many tasks. Each hour
-    then shrinks to its net change and its peak, and only those rows are summed along the whole line.
+    A zone's time line is summed minute by minute, so a busy zone is spread over many tasks. Each
+    minute then shrinks to its net change and its peak, and only those rows, which the calendar bounds,
+    are summed along the whole line.
     """
-    hour_key = [*MART_KEY, "hour"]
-    within_hour = Window.partitionBy(*hour_key).orderBy("instant")
-    across_hours = Window.partitionBy("pickup_ntaname").orderBy("pickup_date", "hour")
+    minute_key = [*MART_KEY, "minute_of_day"]
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_minute = so_far.partitionBy(*minute_key).orderBy("instant")
+    across_minutes = so_far.partitionBy("pickup_ntaname").orderBy("pickup_date", "minute_of_day")
 
     def peaks(moments: DataFrame, *keys: str) -> DataFrame:
         return moments.groupBy(*keys).agg(
@@ -75,10 +77,11 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
 
     instants = (
         _net_changes(valid_trips(trips))
-        .withColumns({"pickup_date": F.to_date("instant"), "hour": F.hour("instant")})
-        .withColumn("under_way", F.sum("change").over(within_hour))
+        .withColumn("pickup_date", F.to_date("instant"))
+        .withColumn("minute_of_day", F.hour("instant") * 60 + F.minute("instant"))
+        .withColumn("under_way", F.sum("change").over(within_minute))
     )
-    carried_in = F.sum("change").over(across_hours) - F.col("change")
-    hours = peaks(instants, *hour_key).withColumn("under_way", F.col("under_way") + carried_in)
-    days = peaks(hours, *MART_KEY).where("has_pickup")
+    carried_in = F.sum("change").over(across_minutes) - F.col("change")
+    minutes = peaks(instants, *minute_key).withColumn("under_way", F.col("under_way") + carried_in)
+    days = peaks(minutes, *MART_KEY).where("has_pickup")
     return days.selectExpr(*MART_KEY, "under_way AS peak_trips", "instant AS peak_at")

@@ -3,7 +3,7 @@ import pytest
 from tests.support import rows_of
 from tripmill.lineage.catalog import check_job_manifests
 from tripmill.sources.manifest_files import read_dag_manifests, read_job_manifests
-from tripmill.sources.tables import TABLES
+from tripmill.sources.tables import DAG_EXTRAS, TABLES
 from tripmill.sources.text_files import read_lines
 
 
@@ -47,7 +47,7 @@ def test_a_dag_manifest_keeps_its_launch_settings(spark, tmp_path):
     (tmp_path / "night.yaml").write_text(text, encoding="utf-8")
     dags = read_dag_manifests(spark, str(tmp_path))
 
-    assert dags.dtypes == list(TABLES["dag_manifests"].items())
+    assert dags.dtypes == list((TABLES["dag_manifests"] | DAG_EXTRAS).items())
     assert rows_of(dags, "dag_id", "catchup", "jobs", "tags", "spark.jars_env", "spark.env_vars.var_text") == [
         ("ночь", False, ["a", "b"], None, "JARS", ["here", None])
     ]

@@ -10,7 +10,7 @@ from tripmill.lineage.dags import Dags
 from tripmill.lineage.faults import conflicts_in
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
-from tripmill.sources.tables import write_table
+from tripmill.sources.tables import DAG_EXTRAS, write_table
 
 # The faults of a DAG manifest, in the order of reporting.
 FAULTS = [
@@ -93,6 +93,7 @@ def _dag_settings(dags: DataFrame) -> DataFrame:
         *launch,
         "spark.jars_env",
         "spark.env_vars",
+        *[name for name in DAG_EXTRAS if name in dags.columns],
     )
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources.tables import TABLES
+from tripmill.sources.tables import DAG_EXTRAS, TABLES, Schema
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,22 +53,27 @@ def _variables(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.map_entries(texts), F.array(F.lit(None))))
 
 
-def _manifests(spark: SparkSession, folder: str, table: str, special: dict[str, Column]) -> DataFrame:
+def _manifests(spark: SparkSession, folder: str, schema: Schema, special: dict[str, Column]) -> DataFrame:
     readers = {"string": _text, "array<string>": _texts, "boolean": lambda value: value.try_cast("boolean")}
     columns = [
         (special[name] if name in special else readers[kind](_field(name))).cast(kind).alias(name)
-        for name, kind in TABLES[table].items()
+        for name, kind in schema.items()
     ]
     return _documents(spark, folder).select(*columns)
 
 
 def read_job_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One unchecked row per job manifest in ``folder``."""
-    return _manifests(spark, folder, "job_manifests", {"job_file": F.col("path")})
+    return _manifests(spark, folder, TABLES["job_manifests"], {"job_file": F.col("path")})
 
 
 def read_dag_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """One unchecked row per DAG manifest in ``folder``."""
+    """One unchecked row per DAG manifest in ``folder``, with its ``DAG_EXTRAS``."""
     launch = [_text(_field(f"spark.{name}")) for name in ("conn_id", "jars_env", "driver_memory", "executor_memory")]
-    settings = F.struct(*launch, _variables(_field("spark.env_vars")))
-    return _manifests(spark, folder, "dag_manifests", {"dag_file": F.col("path"), "spark": settings})
+    special = {
+        "dag_file": F.col("path"),
+        "spark": F.struct(*launch, _variables(_field("spark.env_vars"))),
+        "params": _field("params").try_cast(DAG_EXTRAS["params"]),
+        "spark_conf": _field("spark.conf").try_cast(DAG_EXTRAS["spark_conf"]),
+    }
+    return _manifests(spark, folder, TABLES["dag_manifests"] | DAG_EXTRAS, special)

@@ -93,6 +93,9 @@ TABLES: dict[str, Schema] = {
     },
 }
 
+# A DAG's default run parameters and Spark settings. They are optional and go into the compiled DAG unchecked.
+DAG_EXTRAS: Schema = {"params": "map<string,string>", "spark_conf": "map<string,string>"}
+
 
 def ddl(schema: Schema) -> str:
     """A schema in the text form that Spark's readers take."""

@@ -12,7 +12,7 @@ from tests.support import AS_ON_A_CLUSTER, assert_rows, final_plan, frame, rows_
 from tripmill.operators import joins, ordered
 from tripmill.operators.groups import map_small_groups
 from tripmill.operators.intervals import overlapping_pairs, split_into_blocks
-from tripmill.operators.joins import Lookup, null_safe_join
+from tripmill.operators.joins import Lookup, hot_slots, null_safe_join, salted_join
 from tripmill.operators.ordered import exact_percentiles, running_totals
 
 
@@ -35,6 +35,25 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch, h
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 2_500
 
 
+@pytest.mark.parametrize("slots", [64, 65_536])
+@pytest.mark.parametrize("partitions", [8, 200, 1_000_000])
+def test_evenly_spread_keys_have_no_hot_slot(spark, monkeypatch, slots, partitions):
+    monkeypatch.setattr(joins, "KEY_SLOTS", slots)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda rows: partitions)
+
+    assert len(hot_slots(spark.range(100_000), ["id"])) == 0
+    assert len(hot_slots(spark.range(100_000).selectExpr("if(id % 3 = 0, 0, id) AS id"), ["id"])) == 1
+
+
+def test_salting_neither_sorts_nor_reads_unused_columns(spark, tmp_path):
+    spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS unused").write.parquet(f"{tmp_path}/facts")
+    joined = salted_join(spark.read.parquet(f"{tmp_path}/facts"), spark.range(10).toDF("key"), ["key"])
+    plan = final_plan(joined.groupBy().count())
+
+    assert "_lane" in plan
+    assert "unused#" not in plan
+
+
 def test_a_small_lookup_is_broadcast(spark):
     keys = frame(spark, {"key": "int"}, [(1,), (None,)])
     assert "BroadcastHashJoin" in final_plan(Lookup.of(keys.distinct()).join(keys, ["key"]))

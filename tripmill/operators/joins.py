@@ -3,19 +3,27 @@
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tripmill.functions.constants import constant_array
 from tripmill.operators.materialize import measured_snapshot
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 KEY_SLOTS = 65_536
+PAGE_SLOTS = 256
+MIN_LANE_ROWS = 100
 WORD_BYTES = 8
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -23,25 +31,55 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def _slot(keys: Iterable[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).cast("int")
+
+
+class HotSlot(NamedTuple):
+    """How many lanes a slot needs, and over how many partitions its rows extend so far."""
+
+    lanes: int
+    partitions: int
+
+
+def hot_slots(facts: DataFrame, keys: Iterable[str]) -> dict[int, HotSlot]:
+    """The hash slots of ``keys`` that hold too many ``facts`` for one task.
+
+    A slot is hot if it exceeds both a task's share of the rows and twice the mean of the slots, so
+    evenly spread keys have none however many partitions there are.
+    """
+    placed = facts.select(_slot(keys).alias("slot"), F.spark_partition_id().alias("origin"))
+    load = placed.groupBy("slot").agg(F.count("*"), F.max("origin") - F.min("origin") + 1).toArrow()
+    slots, rows, extents = (column.to_numpy() for column in load.columns)
+    lane_rows = max(rows.sum() / min(shuffle_partitions(facts), KEY_SLOTS / 2), MIN_LANE_ROWS)
+    (hot,) = (rows > lane_rows).nonzero()
+    return {int(slots[entry]): HotSlot(math.ceil(rows[entry] / lane_rows), int(extents[entry])) for entry in hot}
+
+
+def _lanes_of(slot: Column, hot: Mapping[int, int]) -> Column:
+    """Look a slot up by index in an array of pages, of which those without a hot slot are null."""
+    pages: list[list[int] | None] = [None] * math.ceil(KEY_SLOTS / PAGE_SLOTS)
+    for page in {number // PAGE_SLOTS for number in hot}:
+        pages[page] = [hot.get(page * PAGE_SLOTS + entry, 1) for entry in range(PAGE_SLOTS)]
+    own_page = F.get(constant_array(pages, "array<int>"), (slot / PAGE_SLOTS).cast("int"))
+    return F.coalesce(F.get(own_page, slot % PAGE_SLOTS), F.lit(1))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """A shuffled ``null_safe_join`` that spreads each hot key of ``facts`` over as many tasks as it needs.
 
-    A first pass over the key columns counts the rows in a fixed number of hash slots. A slot with
-    several tasks' worth of rows gets that many lanes. Its facts are dealt out among the lanes at
-    random, which also separates exact copies, and only its lookup rows are repeated in each.
+    A first pass over the key columns finds the ``hot_slots``, and only their lookup rows are repeated
+    in every lane. Their facts take a lane by the number of the partition they come from. That reads no
+    other column, separates exact copies too, and gives the same answer when a task is run again. If they
+    come from too few partitions for that, they alone are dealt out evenly first.
     """
     keys = list(keys)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
-    load = dict(facts.groupBy(slot).count().collect())
-    task_share = sum(load.values()) / int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {number: math.ceil(rows / task_share) for number, rows in load.items() if rows > task_share}
-    if not hot:
+    if not (hot := hot_slots(facts, keys)):
         return null_safe_join(facts, lookup, keys, how)
-    lanes_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    lanes = F.coalesce(lanes_by_slot[slot.cast("int")], F.lit(1))
-    # A task that is run again may get its rows in another order, and must still deal them out alike.
-    in_fixed_order = facts.sortWithinPartitions(F.xxhash64(*facts.columns), *facts.columns)
-    dealt = in_fixed_order.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
+    lanes = _lanes_of(_slot(keys), {number: slot.lanes for number, slot in hot.items()})
+    if any(slot.partitions < slot.lanes for slot in hot.values()):
+        facts = facts.where(lanes == 1).union(facts.where(lanes > 1).repartition(shuffle_partitions(facts)))
+    dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
 

@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import Counter
+import statistics
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, documents, prose, stored_rows, with_clashing_columns
-from tests.support import AS_ON_A_CLUSTER, assert_rows, rows_of
+from tests.support import AS_ON_A_CLUSTER, assert_rows
 from tripmill.llm import queries
 from tripmill.llm.html_dom import parse
 from tripmill.llm.page_pruning import main_text
@@ -46,14 +47,15 @@ def test_the_query_finds_every_sample_article(spark, sample_dir):
     assert_rows(queries.page_texts(spark, sample_dir).select("page_id", "url", "text", "n_chars"), expected)
 
 
-def test_the_tree_alone_finds_the_sample_articles(spark, sample_dir):
-    pages = stored_rows(sample_dir, "pages", "page_id", "url", "html")
+def test_the_tree_alone_removes_menus_and_adverts_that_take_turns_on_a_large_site(spark, sample_dir):
+    pages = stored_rows(Path(sample_dir).with_name("sf0.1"), "pages", "page_id", "url", "html")
+    largest_site = statistics.mode(url.split("/")[2] for _, url, _ in pages)
+    pages = [page for page in pages if page[1].split("/")[2] == largest_site]
     telling = re.compile(r"<(/?)(?:nav|article|footer|div|a)\b[^>]*>")
     disguised = [(page_id, url, telling.sub(r"<\1div>", page)) for page_id, url, page in pages]
-    found = dict(rows_of(extract_main_text(documents(spark, disguised, schema=PAGES)), "page_id", "text"))
+    found = extract_main_text(documents(spark, disguised, schema=PAGES)).select("page_id", "text", "furniture_chars")
 
-    site_pages = Counter(url.split("/")[2] for _, url, _ in pages)
-    assert all(found[page_id] == article_of(page) for page_id, url, page in pages if site_pages[url.split("/")[2]] > 1)
+    assert_rows(found, [(page_id, article_of(page), 0) for page_id, _, page in pages])
 
 
 def test_only_what_a_site_repeats_outside_its_articles_goes(spark, configure):
@@ -113,7 +115,7 @@ def test_odd_pages_each_get_a_row(spark):
         (2, "HTTP://user@A.example:80/", "", ""),
         *[(3, "http://a.example/3", "<p>twice</p>", "twice")] * 2,
         (4, "http://[::1]/", f"<p>{LONG_TEXT}", LONG_TEXT),
-        (5, "http://b.example", "&#" + "9" * 5_000 + "; &#xD800;", "� �"),
+        (5, "http://b.example", "&#" + "9" * 5_000 + "; &#xD800;", "\ufffd \ufffd"),
     ]
     pages = with_clashing_columns(documents(spark, [row[:3] for row in rows], schema=PAGES))
     assert_rows(extract_main_text(pages).select("page_id", "url", "text"), [(*row[:2], row[3]) for row in rows])

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -54,7 +56,7 @@ def test_a_link_that_only_memorises_is_not_trusted():
 
 
 def test_held_out_sample_documents_are_classified(spark, sample_dir):
-    data_dir = sample_dir.removesuffix("sf0.01") + "sf0.1"
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scores = score_toxicity(docs.where("doc_id % 4 = 0"), train_toxicity_model(docs, labels.where("doc_id % 4 != 0")))
     truth = dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))

@@ -28,6 +28,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+
 SHORT_BLOCK_CHARS = 120
 _NUMBER = re.compile(r"\d+")
 
+# A block on this many pages is template, even if it takes turns with others on a far larger site.
+SATURATION_PAGES = 16
+
 
 def _site(url: Column, address: Column) -> Column:
     """A number for the host. A page without one is a site of its own."""
@@ -66,7 +69,8 @@ def site_style_tree(page_nodes: DataFrame) -> DataFrame:
 
     For a node on m pages, the presentation's is the entropy of its styles to the base m. A block found
     on c of the pages has the entropy log c to that base, and the content's importance is one minus the
-    mean of that over the distinct blocks, weighted by their length.
+    mean of that over the distinct blocks, weighted by their length. There, c and m level off at
+    ``SATURATION_PAGES``.
     """
     style = "array(struct(style AS feature, 0L AS length))"
     blocks = "zip_with(blocks, lengths, (block, length) -> struct(block AS feature, length))"
@@ -78,13 +82,13 @@ def site_style_tree(page_nodes: DataFrame) -> DataFrame:
         F.expr("count_if(is_style) AS styles"),
         F.expr("sum(pages) FILTER (WHERE is_style) AS pages"),
         F.expr("sum(pages * ln(pages)) FILTER (WHERE is_style) AS style_mass"),
-        F.expr("try_divide(sum(length * ln(pages)), sum(length)) AS block_entropy"),
+        F.expr(f"try_divide(sum(length * ln(least(pages, {SATURATION_PAGES}))), sum(length)) AS block_entropy"),
     )
     return totals.where("pages > 1").selectExpr(
         "node",
         "styles",
         "round(1 - style_mass / (pages * ln(pages)), 9) AS presentation",
-        "round(1 - coalesce(block_entropy, 0) / ln(pages), 9) AS content",
+        f"round(1 - coalesce(block_entropy, 0) / ln(least(pages, {SATURATION_PAGES})), 9) AS content",
     )
 
 

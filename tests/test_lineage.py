@@ -1,6 +1,7 @@
 """Lineage on graphs built to be awkward: deep chains, hubs, crowded assets and nested cycles."""
 
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from tests.hostile_tables import write_hostile_tables
 from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_matches_sql, at, dag, final_plan, frame, job, rows_of
 from tripmill.lineage import dags, queries, sql
-from tripmill.lineage.assets import member_assets
+from tripmill.lineage.assets import cross_dag_dependencies, lineage_edges, member_assets
 from tripmill.lineage.catalog import publish_catalog
 from tripmill.lineage.impact import lineage_components, lineage_cycles
 from tripmill.lineage.job_graph import JobGraph
-from tripmill.lineage.ordering import blocked_jobs, lineage_levels
-from tripmill.lineage.run_history import premature_starts
+from tripmill.lineage.ordering import blocked_jobs, job_reach, lineage_levels
+from tripmill.lineage.run_history import jobs_to_resume, premature_starts
 from tripmill.lineage.task_graphs import compile_dags
 from tripmill.operators import components, graph, joins
 from tripmill.operators.materialize import snapshot
@@ -110,6 +111,38 @@ def test_depth_has_no_limit(spark, monkeypatch, depth, small_dag_rows):
     assert dict(levels) == {f"j{number}": number for number in range(depth)}
 
 
+@pytest.mark.parametrize("closed", [False, True], ids=["chain", "ring"])
+def test_the_longest_chains_and_rings_that_fit_a_task_take_seconds(spark, closed):
+    def linked(length):
+        return [job(str(n), [f"a{n}"], [f"a{(n + 1) % length if closed else n + 1}"]) for n in range(length)]
+
+    started, length = time.perf_counter(), dags.SMALL_DAG_ROWS // 2
+    reach = rows_of(job_reach(*in_one_dag(spark, linked(length))), "job_id", "upstream_jobs", "downstream_jobs")
+    assert set(reach) == {(str(n), length - 1 if closed else n, length - 1 - n * (not closed)) for n in range(length)}
+
+    length = components.SMALL_PART_EDGES - 1
+    cycles = lineage_cycles(frame(spark, "job_manifests", linked(length))).groupBy("cycle_id", "cycle_size").count()
+    assert rows_of(cycles) == [("0", length, length)] * closed
+    assert time.perf_counter() - started < 60
+
+
+def test_joins_that_fan_out_stay_complete(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    jobs = [job(f"w{n}", [], ["hub"]) for n in range(250)] + [job(f"r{n}", ["hub"]) for n in range(250)]
+    together, job_manifests = in_one_dag(spark, jobs)
+    apart = frame(spark, "dag_manifests", [dag(one["job_id"], [one["job_id"]]) for one in jobs])
+    runs = frame(spark, "dag_runs", [{"run_id": number, "dag_file": "d"} for number in range(200)])
+    done = {"outcome": "success", "started_at": at("2015-09-01"), "ended_at": at("2015-09-02")}
+    attempts = [{"attempt_id": n, "run_id": n // 250, "job_id": f"r{n % 250}"} | done for n in range(200 * 250)]
+
+    for pairs in (lineage_edges(together, job_manifests), cross_dag_dependencies(apart, job_manifests)):
+        assert rows_of(pairs.groupBy("asset_count").count()) == [(1, 250 * 250)]
+    early = premature_starts(together, job_manifests, runs, frame(spark, "task_runs", attempts[::250]))
+    assert rows_of(early.groupBy("unready_count", "first_unready").count()) == [(250, "w0", 200)]
+    due = jobs_to_resume(together, job_manifests, runs, frame(spark, "task_runs", attempts))
+    assert rows_of(due.groupBy("reason").count()) == [("not_started", 200 * 250), ("upstream", 200 * 250)]
+
+
 def test_the_attempts_of_one_much_retried_job_are_split_in_every_join(spark, configure):
     configure(TINY_SKEW_LIMITS)
     manifests = in_one_dag(spark, [job("load", [], ["x"]), job("sum", ["x"])])
@@ -194,3 +227,19 @@ def test_only_sound_dags_are_compiled_and_defaults_are_filled_in(spark, tmp_path
         ("sum", "app.py", ["--full"], ["x"], ["y"]),
     ]
     assert stored("dags", "catchup", "tags", "conn_id", "executor_memory") == [(False, [], "spark_default", "4g")]
+
+
+def test_start_dates_are_compiled_to_utc(spark, tmp_path):
+    starts = {
+        "2015-07-01": at("2015-07-01"),
+        "2015-07-01T00:00:00+03:00": at("2015-06-30 21:00"),
+        "2015-07-01 10:30-0500": at("2015-07-01 15:30"),
+        "2015-10-04T02:30:00.5": at("2015-10-04 02:30:00.5"),
+        "2015-07-01T08:00:00Z": at("2015-07-01 08:00"),
+        "2015-02-30": None,
+        "today": None,
+    }
+    manifests = frame(spark, "dag_manifests", [dag(text, ["a"], start_date=text) for text in starts])
+    compile_dags(manifests, frame(spark, "job_manifests", [job("a")]), f"{tmp_path}/out")
+
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/dags"), "start_date", "starts_at")) == starts

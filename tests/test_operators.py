@@ -12,7 +12,7 @@ from tests.support import AS_ON_A_CLUSTER, assert_rows, final_plan, frame, rows_
 from tripmill.operators import joins, ordered
 from tripmill.operators.groups import map_small_groups
 from tripmill.operators.intervals import overlapping_pairs, split_into_blocks
-from tripmill.operators.joins import Lookup, hot_slots, null_safe_join, salted_join
+from tripmill.operators.joins import Lookup, fan_out_join, hot_slots, null_safe_join, salted_join
 from tripmill.operators.ordered import exact_percentiles, running_totals
 
 
@@ -54,6 +54,18 @@ def test_salting_neither_sorts_nor_reads_unused_columns(spark, tmp_path):
     assert "unused#" not in plan
 
 
+@pytest.mark.parametrize(("lefts", "rights"), [(2_000, 2_000), (200_000, 20), (20, 200_000)])
+def test_the_pairs_of_one_key_are_spread_evenly(spark, lefts, rights):
+    def side(name, hot_rows):
+        return spark.range(hot_rows + 100).selectExpr(f"greatest(id - {hot_rows}, -1) AS key", f"id AS {name}")
+
+    pairs = fan_out_join(side("a", lefts), side("b", rights), ["key"])
+    by_task = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("a") + F.col("b") == 0)))
+
+    assert [sum(column) for column in zip(*by_task)][1:] == [lefts * rights + 100, 1]
+    assert max(count for _, count, _ in by_task) < 1.6 * lefts * rights / 8
+
+
 def test_a_small_lookup_is_broadcast(spark):
     keys = frame(spark, {"key": "int"}, [(1,), (None,)])
     assert "BroadcastHashJoin" in final_plan(Lookup.of(keys.distinct()).join(keys, ["key"]))

@@ -19,6 +19,7 @@ SIZE_DEPENDENT = {
     *("replay_runs", "merge_trip_changes", "mart_corrections", "stream_trip_ingest", "stream_mart_corrections"),
     *("daily_percentiles", "outlier_trips", "run_control_totals"),
     *("load_job_catalog", "compile_dags", "unknown_jobs", "premature_starts", "stale_jobs"),
+    *("lineage_edges", "cross_dag_dependencies", "resume_failed_runs"),
 }
 
 
@@ -51,6 +52,7 @@ def test_on_hostile_tables(spark, hostile_dir, query, sql):
 def test_as_if_the_tables_were_huge(spark, hostile_dir, configure, monkeypatch, query, sql):
     configure(AS_ON_A_CLUSTER)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "CELL_PAIRS", 1)
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 10)
     monkeypatch.setattr(dags, "SMALL_DAG_ROWS", 10)
 

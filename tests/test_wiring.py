@@ -43,9 +43,11 @@ def test_ancestors_and_descendants_are_the_transitive_closure(uses):
     wiring, jobs, producers = wire(uses)
     closure = {job: upstream_of(job, producers) | {job} for job in jobs}
     bit = {job: 1 << int(position) for job, position in zip(jobs, wiring.position, strict=True)}
+    own = np.array(list(bit.values()), object)
 
-    assert list(wiring.ancestors()) == [sum(bit[other] for other in closure[job]) for job in jobs]
-    assert list(wiring.reversed().ancestors()) == [sum(bit[o] for o in jobs if job in closure[o]) for job in jobs]
+    assert list(wiring.inherited(own)) == [sum(bit[other] for other in closure[job]) for job in jobs]
+    assert list(wiring.reversed().inherited(own)) == [sum(bit[o] for o in jobs if job in closure[o]) for job in jobs]
+    assert wiring.count_jobs(wiring.inherited).to_pylist() == [len(closure[job]) for job in jobs]
 
 
 @settings(max_examples=300, deadline=None)

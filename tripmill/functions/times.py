@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_ISO_TIME = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -31,6 +32,18 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day}'")
 
 
+def parse_iso_time(text: Column) -> Column:
+    """An ISO date, with or without a time and an offset, as UTC. No offset means UTC, and other text gives null."""
+    date_part, time_part, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
+    spelled = F.concat(date_part, F.lit(" "), *map(_or_default, (time_part, offset), ("00:00", "Z")))
+    with_seconds = F.regexp_replace(spelled, r"( \d\d:\d\d)(?!:)", "$1:00")
+    return F.when(date_part != "", from_epoch_micros(F.unix_micros(with_seconds.try_cast("timestamp"))))
+
+
+def _or_default(text: Column, default: str) -> Column:
+    return F.when(text != "", text).otherwise(default)
+
+
 def epoch_seconds(column: str) -> Column:
     """Seconds since 1970, with the fraction of the clock reading cut off."""
     # unix_timestamp is fast but cuts towards 1970, which would move earlier times up to the next second.

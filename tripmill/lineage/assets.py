@@ -4,10 +4,14 @@ Names match exactly and null entries are ignored. Faulty manifests take part lik
 job that is defined several times has the inputs and outputs of all its definitions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, or_empty
+from tripmill.operators.joins import fan_out_join
+from tripmill.operators.materialize import snapshot
 
 
 def _list_entries(job_manifests: DataFrame) -> DataFrame:
@@ -59,12 +63,15 @@ def member_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFra
     return listed_jobs(dag_manifests).join(_per_job_and_asset(_list_entries(job_manifests)), "job_id")
 
 
-def edges_of(usage: DataFrame) -> DataFrame:
-    """The producer-to-consumer pairs in rows of ``member_assets``, with the number of assets they share."""
+def edges_of(usage: DataFrame, join: Callable[..., DataFrame] = fan_out_join) -> DataFrame:
+    """The producer-to-consumer pairs in rows of ``member_assets``, with the number of assets they share.
+
+    A plain ``join`` will do where no asset has several producers.
+    """
     producers = usage.where("writes").select("dag_file", "asset", F.col("job_id").alias("producer"))
     consumers = usage.where("reads").select("dag_file", "asset", F.col("job_id").alias("consumer"))
     return (
-        producers.join(consumers, ["dag_file", "asset"])
+        join(producers, consumers, ["dag_file", "asset"])
         .where(F.col("producer") != F.col("consumer"))
         .groupBy("dag_file", "producer", "consumer")
         .agg(F.count("*").alias("asset_count"))
@@ -73,7 +80,7 @@ def edges_of(usage: DataFrame) -> DataFrame:
 
 def lineage_edges(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """Each DAG's dependencies: an edge leads from a job to another that reads one of its outputs."""
-    return edges_of(member_assets(dag_manifests, job_manifests))
+    return edges_of(snapshot(member_assets(dag_manifests, job_manifests)))
 
 
 def dag_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
@@ -103,11 +110,11 @@ def asset_usage(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame
 
 def cross_dag_dependencies(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
     """Pairs of DAGs where one writes an asset that the other reads without writing it itself."""
-    usage = dag_assets(dag_manifests, job_manifests)
+    usage = snapshot(dag_assets(dag_manifests, job_manifests))
     upstream = usage.where("writes").select("asset", F.col("dag_file").alias("upstream_file"))
     downstream = usage.where(~F.col("writes")).select("asset", F.col("dag_file").alias("downstream_file"))
     return (
-        upstream.join(downstream, "asset")
+        fan_out_join(upstream, downstream, ["asset"])
         .groupBy("upstream_file", "downstream_file")
         .agg(F.count("*").alias("asset_count"), F.min("asset").alias("first_asset"))
     )

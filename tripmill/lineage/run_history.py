@@ -1,12 +1,12 @@
 """Recorded runs and task attempts, held against the lineage of their DAGs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label
 from tripmill.lineage.assets import job_assets, lineage_edges
 from tripmill.lineage.dags import Dags
-from tripmill.operators.joins import Lookup, null_safe_join
+from tripmill.operators.joins import Lookup, fan_out_join, null_safe_join
 from tripmill.operators.materialize import snapshot
 
 
@@ -19,14 +19,11 @@ def premature_starts(
         .groupBy("run_id", F.col("job_id").alias("producer"))
         .agg(F.min("ended_at").alias("ready_at"))
     )
-    producers = lineage_edges(dag_manifests, job_manifests).withColumnRenamed("consumer", "job_id")
-    awaited = (
-        task_runs.where("started_at IS NOT NULL")
-        .join(dag_runs.select("run_id", "dag_file"), "run_id")
-        .join(producers, ["dag_file", "job_id"])
-    )
-    # All sides grow with the history, so hot keys are left to adaptive execution. It only splits a join
-    # whose sides both come straight from a shuffle, and null-safe keys give the aggregate one.
+    edges = snapshot(lineage_edges(dag_manifests, job_manifests).selectExpr("dag_file", "consumer AS job_id", "producer"))
+    started = task_runs.where("started_at IS NOT NULL").select("attempt_id", "run_id", "job_id", "started_at")
+    awaited = fan_out_join(started.join(dag_runs.select("run_id", "dag_file"), "run_id"), edges, ["dag_file", "job_id"])
+    # The other two joins do not fan out, so their hot keys are left to adaptive execution. It only splits a
+    # join whose sides both come straight from a shuffle, and null-safe keys give the aggregate one.
     return (
         null_safe_join(awaited, first_successes, ["run_id", "producer"], "left")
         .where("ready_at IS NULL OR ready_at > started_at")
@@ -47,8 +44,9 @@ def jobs_to_resume(
     last_try = F.max(F.struct("try_number", "attempt_id", F.col("outcome").eqNullSafe("success").alias("succeeded")))
     outcomes = task_runs.groupBy("run_id", "job_id").agg(last_try["succeeded"].alias("succeeded"))
     reason = first_label({"not_started": F.col("succeeded").isNull(), "unfinished": ~F.col("succeeded")})
+    members = dags.usage.select("dag_file", "job_id").distinct()
     open_jobs = snapshot(
-        dag_runs.join(dags.usage.select("dag_file", "job_id").distinct(), "dag_file")
+        fan_out_join(dag_runs.select("dag_file", "run_id"), members, ["dag_file"])
         .join(outcomes, ["run_id", "job_id"], "left")
         .select("run_id", "dag_file", "job_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
@@ -60,8 +58,9 @@ def jobs_to_resume(
 def stale_jobs(job_manifests: DataFrame, task_runs: DataFrame) -> DataFrame:
     """The jobs with an input that was written after their last successful attempt began, in any DAG.
 
-    Their outputs lag behind their inputs until they run again. Assets that a job also writes are not
-    counted, or every job that updates a table in place would make itself stale.
+    Their outputs lag behind their inputs until they run again. A job's own writes do not count, or every
+    job that updates a table in place would make itself stale. So the two latest writers of each asset are
+    kept, within each task first, and a reader is compared with the later one that is not itself.
     """
     successes = (
         task_runs.where("outcome = 'success'")
@@ -69,10 +68,22 @@ def stale_jobs(job_manifests: DataFrame, task_runs: DataFrame) -> DataFrame:
         .agg(F.max("started_at").alias("last_read_at"), F.max("ended_at").alias("last_ended_at"))
     )
     usage = Lookup.of(successes).join(job_assets(job_manifests), ["job_id"])
-    writes = usage.where("writes").groupBy("asset").agg(F.max("last_ended_at").alias("written_at"))
+    place = F.row_number().over(Window.partitionBy("asset").orderBy(F.desc("last_ended_at"), "job_id"))
+    writes = (
+        usage.where("writes")
+        .withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("asset")
+        .agg(
+            F.min_by("job_id", "place").alias("last_writer"),
+            F.max("last_ended_at").alias("last_write"),
+            F.expr("max(last_ended_at) FILTER (WHERE place = 2) AS previous_write"),
+        )
+    )
     return (
         Lookup.of(writes)
-        .join(usage.where("NOT writes"), ["asset"])
+        .join(usage.where("reads"), ["asset"])
+        .withColumn("written_at", F.expr("if(job_id = last_writer, previous_write, last_write)"))
         .where("written_at > last_read_at")
         .groupBy("job_id", "last_read_at")
         .agg(F.count("*").alias("newer_inputs"), F.max("written_at").alias("last_written_at"))

@@ -6,8 +6,11 @@ Every function takes rows of ``member_assets`` and has a twin with the same resu
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.operators.groups import map_small_groups
+from tripmill.operators.joins import fan_out_join
+from tripmill.operators.materialize import snapshot
 from tripmill.operators.wiring import Wiring
 
 _USE = ["job_id", "asset", "reads", "writes"]
@@ -32,8 +35,7 @@ def blocked(usage: DataFrame) -> DataFrame:
     def traverse(batch: pa.Table) -> pa.Table:
         wiring = Wiring.of(batch, "dag_file")
         is_blocked = np.array(wiring.longest_paths(np.ones(len(wiring.jobs))).is_null())
-        own = wiring.own_bits() * is_blocked
-        counts = pa.array([bits.bit_count() for bits in wiring.from_producers(own) & ~own], pa.int64())
+        counts = wiring.count_jobs(lambda own: wiring.from_producers(own * is_blocked) & ~own)
         return wiring.jobs.select(_MEMBER).append_column("blocked_producers", counts).filter(is_blocked)
 
     schema = "dag_file string, job_id string, blocked_producers bigint"
@@ -60,7 +62,7 @@ def reach(usage: DataFrame) -> DataFrame:
     """Each member's numbers of ``upstream_jobs`` and ``downstream_jobs``."""
 
     def count_ancestors(wiring: Wiring) -> pa.Array:
-        return pa.array([bits.bit_count() - 1 for bits in wiring.ancestors()], pa.int64())
+        return wiring.count_jobs(lambda own: wiring.inherited(own) ^ own)
 
     def traverse(batch: pa.Table) -> pa.Table:
         wiring = Wiring.of(batch, "dag_file")
@@ -77,15 +79,19 @@ def reach(usage: DataFrame) -> DataFrame:
 def dependents(usage: DataFrame, open_jobs: DataFrame) -> DataFrame:
     """Per run, the other jobs that depend on its ``open_jobs`` (``run_id``, ``dag_file``, ``job_id``).
 
-    Each run gets its own copy of its DAG, so the runs of a busy DAG are spread over all tasks.
+    Runs of a DAG with the same open jobs are one *case*, which is walked once, on its own copy of the DAG.
     """
 
     def traverse(batch: pa.Table) -> pa.Table:
-        wiring = Wiring.of(batch, "run_id")
+        wiring = Wiring.of(batch, "case")
         is_open = np.bincount(wiring.job, weights=batch["is_open"].to_numpy()) > 0
-        return wiring.jobs.select(["run_id", "job_id"]).filter(wiring.inherited(is_open) & ~is_open)
-
-    copies = open_jobs.select("run_id", "dag_file").distinct().join(usage, "dag_file")
-    marks = open_jobs.selectExpr("run_id", "job_id", "false AS reads", "false AS writes", "true AS is_open")
-    rows = copies.selectExpr("run_id", *_USE, "false AS is_open").unionByName(marks, allowMissingColumns=True)
-    return map_small_groups(rows, "run_id", traverse, "run_id bigint, job_id string")
+        return wiring.jobs.select(["case", "job_id"]).filter(wiring.inherited(is_open) & ~is_open)
+
+    runs = open_jobs.groupBy("run_id", "dag_file").agg(F.sort_array(F.collect_list("job_id")).alias("open"))
+    runs = snapshot(runs.withColumn("case", F.unhex(F.sha2(F.to_json(F.struct("dag_file", "open")), 256))))
+    cases = runs.drop("run_id").distinct()
+    copies = fan_out_join(cases.drop("open"), usage.select("dag_file", *_USE), ["dag_file"])
+    marks = cases.selectExpr("case", "explode(open) AS job_id", "false AS reads", "false AS writes", "true AS is_open")
+    rows = copies.selectExpr("case", *_USE, "false AS is_open").unionByName(marks, allowMissingColumns=True)
+    found = snapshot(map_small_groups(rows, "case", traverse, "case binary, job_id string"))
+    return fan_out_join(runs.select("case", "run_id"), found, ["case"]).drop("case")

@@ -241,7 +241,7 @@ successes AS (
     FROM task_runs WHERE outcome = 'success' GROUP BY ALL)
 SELECT r.job_id, reader.began AS last_read_at, count(DISTINCT asset) AS newer_inputs,
        max(writer.ended) AS last_written_at
-FROM (FROM reads EXCEPT FROM writes) r JOIN writes w USING (asset)
+FROM reads r JOIN writes w USING (asset)
 JOIN successes reader ON reader.job_id = r.job_id JOIN successes writer ON writer.job_id = w.job_id
-WHERE writer.ended > reader.began GROUP BY ALL
+WHERE w.job_id <> r.job_id AND writer.ended > reader.began GROUP BY ALL
 """

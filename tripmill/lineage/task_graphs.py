@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, has_blank, is_blank, or_empty
+from tripmill.functions.times import parse_iso_time
 from tripmill.lineage.assets import edges_of, listed_jobs
 from tripmill.lineage.catalog import content_faults
 from tripmill.lineage.dags import Dags
@@ -54,23 +55,20 @@ def _faults_of_listed_jobs(dag_manifests: DataFrame, job_manifests: DataFrame) -
     return listed.selectExpr("dag_file", "if(is_defined, fault, 'unknown_job') AS fault")
 
 
-def _with_status(dag_manifests: DataFrame, job_manifests: DataFrame, dags: Dags) -> DataFrame:
-    """Add each manifest's ``status``: its first fault, or ``ok``.
-
-    Of several faultless manifests with one ``dag_id``, the last file wins and the others are ``replaced``.
-    """
+def _first_faults(dag_manifests: DataFrame, job_manifests: DataFrame, dags: Dags) -> DataFrame:
+    """Each manifest's ``dag_id``, the length of its job list and its first ``fault``, if any."""
     findings = (
-        dag_manifests.select("dag_file", _own_fault().alias("fault"))
-        .unionByName(_faults_of_listed_jobs(dag_manifests, job_manifests))
+        _faults_of_listed_jobs(dag_manifests, job_manifests)
         .unionByName(conflicts_in(dags.usage).selectExpr("dag_file", "'producer_conflict' AS fault"))
         .unionByName(dags.levels().where("level IS NULL").selectExpr("dag_file", "'cycle' AS fault"))
     )
-    first_fault = F.min_by("fault", F.array_position(F.lit(FAULTS), F.col("fault")))
-    checked = snapshot(dag_manifests.join(findings.groupBy("dag_file").agg(first_fault.alias("fault")), "dag_file"))
-
-    winners = checked.where("fault IS NULL").groupBy("dag_id").agg(F.max("dag_file").alias("dag_file"))
-    decided = checked.join(winners.selectExpr("dag_file", "'ok' AS verdict"), "dag_file", "left")
-    return decided.selectExpr(*dag_manifests.columns, "coalesce(fault, verdict, 'replaced') AS status")
+    own = dag_manifests.select("dag_file", "dag_id", F.size("jobs").alias("listed"), _own_fault().alias("fault"))
+    first_fault = F.get(F.lit(FAULTS), F.min(F.array_position(F.lit(FAULTS), F.col("fault"))).cast("int") - 1)
+    return (
+        own.unionByName(findings, allowMissingColumns=True)
+        .groupBy("dag_file")
+        .agg(F.max("dag_id").alias("dag_id"), F.max("listed").alias("listed"), first_fault.alias("fault"))
+    )
 
 
 def _tasks(dags: DataFrame, job_manifests: DataFrame) -> DataFrame:
@@ -88,6 +86,7 @@ def _dag_settings(dags: DataFrame) -> DataFrame:
         "description",
         "schedule",
         "start_date",
+        parse_iso_time(F.col("start_date")).alias("starts_at"),
         F.coalesce("catchup", F.lit(False)).alias("catchup"),
         or_empty(F.col("tags")).alias("tags"),
         *launch,
@@ -101,20 +100,22 @@ def compile_dags(dag_manifests: DataFrame, job_manifests: DataFrame, folder: str
     """Write four tables below the new ``folder`` and return the last. A bad manifest holds up no other.
 
     ``dags``, ``tasks`` and ``edges`` describe the sound DAGs, with defaults filled in. ``report`` has
-    the status of every file and, for the sound ones, the numbers of tasks and edges as stored.
+    the status of every file and, for the sound ones, the numbers of tasks and edges as stored. Of
+    several faultless manifests with one ``dag_id``, the last file wins and the others are ``replaced``.
     """
     dags = Dags.of(dag_manifests, job_manifests)
-    checked = snapshot(_with_status(dag_manifests, job_manifests, dags))
-    is_sound = F.col("status") == "ok"
-    sound = checked.where(is_sound)
-    write_table(_dag_settings(sound), f"{folder}/dags")
-    write_table(_tasks(sound, job_manifests), f"{folder}/tasks")
-    edges = write_table(edges_of(dags.usage.join(sound, "dag_file", "left_semi")), f"{folder}/edges")
-    report = checked.join(edges.groupBy("dag_file").agg(F.count("*").alias("edges")), "dag_file", "left").select(
+    checked = snapshot(_first_faults(dag_manifests, job_manifests, dags))
+    winners = checked.where("fault IS NULL").groupBy("dag_id").agg(F.max("dag_file").alias("dag_file"))
+    sound = write_table(_dag_settings(dag_manifests.join(winners, "dag_file", "left_semi")), f"{folder}/dags")
+    sound = sound.select("dag_file", F.lit(0).alias("edges"))
+    write_table(_tasks(dag_manifests.join(sound, "dag_file", "left_semi"), job_manifests), f"{folder}/tasks")
+    edges = write_table(edges_of(dags.usage.join(sound, "dag_file", "left_semi"), DataFrame.join), f"{folder}/edges")
+    counts = sound.union(edges.select("dag_file", F.lit(1))).groupBy("dag_file").agg(F.sum("edges").alias("edge_count"))
+    report = checked.join(counts, "dag_file", "left").selectExpr(
         "dag_file",
         "dag_id",
-        "status",
-        F.when(is_sound, F.size("jobs")).cast("long").alias("task_count"),
-        F.when(is_sound, F.coalesce("edges", F.lit(0))).alias("edge_count"),
+        "coalesce(fault, if(edge_count IS NULL, 'replaced', 'ok')) AS status",
+        "if(edge_count IS NULL, NULL, bigint(listed)) AS task_count",
+        "edge_count",
     )
     return write_table(report, f"{folder}/report")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.graph import BACKWARD, BOTH_WAYS, FORWARD, Graph, Merge
 from tripmill.operators.groups import map_small_groups
 from tripmill.operators.joins import Lookup
-from tripmill.operators.materialize import snapshot
+from tripmill.operators.materialize import measured_snapshot, snapshot
 from tripmill.operators.wiring import Wiring
 
 CONTRACTION_RADIUS = 5
@@ -71,14 +71,13 @@ def weak_components(edges: DataFrame) -> DataFrame:
 
 
 def _strong_components_of_small_parts(edges: DataFrame) -> DataFrame:
-    """Name each node's component after the last node of its ``part`` that is both above and below it."""
+    """Name each node's component after the first node of its ``part`` that is both above and below it."""
 
     def traverse(batch: pa.Table) -> pa.Table:
         wiring = Wiring.of(batch, "part")
         nodes = wiring.jobs["job_id"]
-        part_start = np.arange(len(nodes)) - wiring.position
-        last_position = [bits.bit_length() - 1 for bits in wiring.ancestors() & wiring.reversed().ancestors()]
-        return pa.table({"node": nodes, "component": nodes.take(part_start + last_position)})
+        _, first_node, component = np.unique(wiring.component, return_index=True, return_inverse=True)
+        return pa.table({"node": nodes, "component": nodes.take(first_node[component])})
 
     # Every node writes an asset of its own, which its successors read.
     writing = "struct(src AS job_id, false AS reads, true AS writes)"
@@ -87,30 +86,44 @@ def _strong_components_of_small_parts(edges: DataFrame) -> DataFrame:
     return map_small_groups(usage, "part", traverse, "node bigint, component bigint")
 
 
+def _initial_parts(edges: DataFrame) -> DataFrame:
+    """The edges that could lie on a cycle, each with a ``part`` that no cycle leaves.
+
+    Dropping the edges out of sources and into sinks takes away the hubs that tie most of a graph together.
+    """
+    edges = snapshot(edges.select("src", "dst"))
+    entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
+    inner = Lookup.of(left).join(Lookup.of(entered).join(edges, ["src"], "left_semi"), ["dst"], "left_semi")
+    inner, found = measured_snapshot(inner, count=F.count("*"))
+    if found["count"] <= SMALL_PART_EDGES:
+        return inner.withColumn("part", F.lit(0))
+    return snapshot(Lookup.of(weak_components(inner).toDF("src", "part")).join(inner, ["src"]))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that can all reach one another. A node on no cycle is alone or left out.
 
-    Every node learns its best-ranked ancestor and descendant. Where the two are the same node, it
-    names the component. All members of a component agree on both, so edges between nodes that
-    disagree are dropped. The graph thus falls into parts, of which only large ones need another phase.
+    The graph first falls into its weakly connected parts, and small parts are finished inside a task. In
+    the others, every node learns its best-ranked ancestor and descendant. Where the two are the same node,
+    it names the component. All members of a component agree on both, so edges between nodes that
+    disagree are dropped, and what is left is again a set of parts.
     """
     ends = [
         F.max(F.when(F.col("direction") == direction, F.col("value"))).alias(name)
         for name, direction in (("ancestor", FORWARD), ("descendant", BACKWARD))
     ]
     settled = F.expr("label.ancestor = label.descendant")
-    found = []
+    open_edges, found = _initial_parts(edges), []
     while True:
-        graph = Graph.of(edges.selectExpr("src", "dst", "1 AS hops"), BOTH_WAYS)
+        large = Lookup.of(open_edges.groupBy("part").count().where(F.col("count") > SMALL_PART_EDGES))
+        found.append(_strong_components_of_small_parts(large.join(open_edges, ["part"], "left_anti")))
+        if not large.row_count:
+            return reduce(DataFrame.unionByName, found)
+
+        graph = Graph.of(large.join(open_edges, ["part"], "left_semi").selectExpr("src", "dst", "1 AS hops"), BOTH_WAYS)
         edges = _forward_edges(graph)
         best = graph.propagate(_self_labelled(edges), _best_ranked(len(found)))
         labels = snapshot(best.groupBy("node").agg(F.struct(*ends).alias("label")))
         found.append(labels.where(settled).selectExpr("node", "label.ancestor AS component"))
-
         within_parts = _with_labels(edges, labels.where(~settled)).where("src_label = dst_label")
         open_edges = snapshot(within_parts.selectExpr("xxhash64(src_label) AS part", "src", "dst"))
-        large = Lookup.of(open_edges.groupBy("part").count().where(F.col("count") > SMALL_PART_EDGES))
-        found.append(_strong_components_of_small_parts(large.join(open_edges, ["part"], "left_anti")))
-        if not large.row_count:
-            return reduce(DataFrame.unionByName, found)
-        edges = large.join(open_edges, ["part"], "left_semi")

@@ -16,6 +16,8 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 KEY_SLOTS = 65_536
 PAGE_SLOTS = 256
 MIN_LANE_ROWS = 100
+CELL_PAIRS = 20_000
+CELLS_PER_TASK = 32
 WORD_BYTES = 8
 
 
@@ -84,6 +86,35 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Iterable[str], how: s
     return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """An inner join of two sets of distinct rows, in which a key may have many rows on both sides.
+
+    Adaptive execution sees the bytes that enter a join, not the pairs that leave it. So both sides are
+    counted per key first, and a key with many pairs gets a grid of cells. A left row takes one row of
+    the grid by its hash and a right row one column, so that each pair meets in exactly one cell.
+    """
+    keys, tasks = list(keys), shuffle_partitions(left)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False))).dropna()
+    sizes = sides.groupBy(*keys).agg(F.count_if("_is_left").alias("lefts"), F.expr("count_if(NOT _is_left) AS rights"))
+    heavy = sizes.where(F.col("lefts").cast("double") * F.col("rights") > 2 * CELL_PAIRS)
+    rows, columns = {}, {}
+    for slot, lefts, rights in heavy.groupBy(_slot(keys)).agg(F.max("lefts"), F.max("rights")).collect():
+        cells = min(math.ceil(lefts * rights / CELL_PAIRS), CELLS_PER_TASK * tasks)
+        rows[slot] = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
+        columns[slot] = math.ceil(cells / rows[slot])
+    if not rows:
+        return left.join(right, keys)
+    lanes = {"_row": _lanes_of(_slot(keys), rows), "_column": _lanes_of(_slot(keys), columns)}
+
+    def in_cells(side: DataFrame, chosen: str, repeated: str) -> DataFrame:
+        placed = side.withColumn(chosen, F.pmod(F.xxhash64(*side.columns), lanes[chosen]).cast("int"))
+        placed = placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), lanes[repeated] - 1)))
+        # With the number of tasks left open, Spark would merge the cells again for being small.
+        return placed.repartition(tasks, *keys, *lanes)
+
+    return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), [*keys, *lanes]).drop(*lanes)
+
+
 def _column_bytes(field: StructField) -> Column:
     """About what a column takes in memory: a word per row, plus the contents of longer values."""
     contents = "0"

@@ -1,12 +1,14 @@
-"""The dependencies within a batch of small job graphs, as NumPy arrays inside one task.
+"""The dependencies within a batch of small job graphs, inside one task.
 
 Values travel from a job to the assets it writes, and on to the jobs that read them. No edge from job
-to job is ever built, so the work follows the number of declarations however crowded an asset is.
+to job is ever built, and cycles are collapsed first. Every traversal is then one pass over the
+declarations in topological order, however crowded an asset and however long a chain or cycle is.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -16,11 +18,37 @@ from pyspark import cloudpickle
 # Tasks receive this code with their closure, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Sets of jobs are counted this many positions at a time, so that none takes more than half a kilobyte.
+BLOCK_BITS = 4_096
+
 
 def _numbered(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
 
 
+def _strong_components(nodes: int, edges: np.ndarray) -> np.ndarray:
+    """A number for each node's component, which no edge lowers, by Kosaraju's two searches."""
+    successors, predecessors = [[] for _ in range(nodes)], [[] for _ in range(nodes)]
+    for source, target in edges.tolist():
+        successors[source].append(target)
+        predecessors[target].append(source)
+    finished, seen, stack = [], [False] * nodes, list(range(nodes))
+    while stack:
+        if (node := stack.pop()) < 0:
+            finished.append(~node)
+        elif not seen[node]:
+            seen[node] = True
+            stack += [~node, *successors[node]]
+    component = [-1] * nodes
+    for number, root in enumerate(reversed(finished)):
+        stack = [root]
+        while stack:
+            if component[node := stack.pop()] < 0:
+                component[node] = number
+                stack += predecessors[node]
+    return np.array(component)
+
+
 @dataclass(frozen=True)
 class Wiring:
     """The numbered ``jobs``, each with its ``position`` in its graph, and four arrays with an entry per use."""
@@ -45,44 +73,30 @@ class Wiring:
         """The same jobs with every dependency turned around."""
         return replace(self, reads=self.writes, writes=self.reads)
 
+    @property
+    def component(self) -> np.ndarray:
+        """For each job, a number that it shares with exactly the jobs on a cycle with it."""
+        return self._collapsed[0]
+
     def longest_paths(self, weight: np.ndarray) -> pa.Array:
-        """The weight of the heaviest chain of producers before each job; null on or behind a cycle."""
-        length, blocked = np.zeros_like(weight), np.ones(len(weight), bool)
-        available = np.zeros(len(self.asset), weight.dtype)
-        for uses in self._levels():
-            (reader, read), (writer, written) = self._ends(uses)
-            np.maximum.at(length, reader, available[read])
-            np.maximum.at(available, written, length[writer] + weight[writer])
-            blocked[self.job[uses]] = False
-        return pa.array(length, mask=blocked)
+        """The non-negative weight of the heaviest chain of producers before each job; null on or behind a cycle."""
+        component, count, edges = self._collapsed
+        own = np.zeros(count, weight.dtype)
+        own[component] = weight
+        own, length, blocked = own.tolist(), [0] * count, (np.bincount(component, minlength=count) > 1).tolist()
+        for source, target in edges:
+            length[target] = max(length[target], length[source] + own[source])
+            blocked[target] |= blocked[source]
+        return pa.array(np.array(length, weight.dtype)[component], mask=np.array(blocked)[component])
 
     def inherited(self, bits: np.ndarray) -> np.ndarray:
         """Each job's ``bits`` together with those of all jobs upstream of it, through cycles too."""
-        of_jobs, of_assets = bits.copy(), np.zeros(len(self.asset), bits.dtype)
-
-        def pass_on(uses: np.ndarray) -> bool:
-            (reader, read), (writer, written) = self._ends(uses)
-            before = of_assets[written]
-            np.bitwise_or.at(of_jobs, reader, of_assets[read])
-            np.bitwise_or.at(of_assets, written, of_jobs[writer])
-            return not np.array_equal(of_assets[written], before)
-
-        blocked = np.ones(len(self.job), bool)
-        for uses in self._levels():
-            pass_on(uses)
-            blocked[uses] = False
-        changing = blocked.any()
-        while changing:
-            changing = pass_on(np.flatnonzero(blocked))
-        return of_jobs
-
-    def own_bits(self) -> np.ndarray:
-        """For each job, an integer of any width with only the bit at its position set."""
-        return 1 << self.position.astype(object)
-
-    def ancestors(self) -> np.ndarray:
-        """For each job, its own bit and that of every job upstream of it."""
-        return self.inherited(self.own_bits())
+        component, count, edges = self._collapsed
+        gathered = np.zeros(count, bits.dtype)
+        np.bitwise_or.at(gathered, component, bits)
+        for source, target in edges:
+            gathered[target] |= gathered[source]
+        return gathered[component]
 
     def from_producers(self, bits: np.ndarray) -> np.ndarray:
         """For each job, the ``bits`` of all jobs that write one of its inputs, possibly itself."""
@@ -91,18 +105,20 @@ class Wiring:
         np.bitwise_or.at(of_jobs, self.job[self.reads], of_assets[self.asset[self.reads]])
         return of_jobs
 
-    def _levels(self) -> Iterator[np.ndarray]:
-        """The uses of the jobs that are not blocked by a cycle, level by level."""
-        uses = np.arange(len(self.job))
-        while True:
-            job, asset, writes = self.job[uses], self.asset[uses], self.writes[uses]
-            other_writers = np.bincount(asset[writes], minlength=len(self.asset))[asset] - writes
-            waiting = np.isin(job, job[self.reads[uses] & (other_writers > 0)])
-            if waiting.all():
-                return
-            yield uses[~waiting]
-            uses = uses[waiting]
-
-    def _ends(self, uses: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The jobs and assets of those ``uses`` that read, and of those that write."""
-        return [(self.job[chosen], self.asset[chosen]) for chosen in (uses[self.reads[uses]], uses[self.writes[uses]])]
+    def count_jobs(self, spread: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+        """Give each job a bit of its own, and count those that every job has after ``spread``."""
+        counts = np.zeros(len(self.position), np.int64)
+        block, place = np.divmod(self.position, BLOCK_BITS)
+        for number in range(block.max() + 1):
+            own_bits = (block == number).astype(object) << place.astype(object)
+            counts += [bits.bit_count() for bits in spread(own_bits)]
+        return pa.array(counts)
+
+    @cached_property
+    def _collapsed(self) -> tuple[np.ndarray, int, list[list[int]]]:
+        """The jobs' components, a bound on the numbers of all components, and the edges between them in order."""
+        jobs = len(self.position)
+        written, nodes = np.column_stack([self.job, jobs + self.asset]), jobs + self.asset.max() + 1
+        edges = np.concatenate([written[self.writes], written[self.reads, ::-1]])
+        component = _strong_components(nodes, edges)
+        return component[:jobs], nodes, sorted(edge for edge in component[edges].tolist() if edge[0] != edge[1])

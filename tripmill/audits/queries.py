@@ -1,6 +1,6 @@
 """The audits, applied to a folder of input tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from tripmill.sources.storage import fresh_folder
 from tripmill.sources.tables import read_table
 
 LAST_BUILD = datetime(2015, 10, 16, 3)
+LAST_RUN_DAY = date(2015, 11, 1)
 
 
 def reconcile_mart(spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD) -> DataFrame:
@@ -48,9 +49,10 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.overlapping_runs(read_table(spark, data_dir, "dag_runs"))
 
 
-def uncovered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date ranges that each DAG has skipped and nobody has made up for."""
-    return runs.uncovered_days(read_table(spark, data_dir, "dag_runs"))
+def uncovered_days(spark: SparkSession, data_dir: str, as_of: date = LAST_RUN_DAY) -> DataFrame:
+    """The date ranges that each DAG's daily schedule has skipped and nobody has made up for."""
+    dag_manifests, dag_runs = read_table(spark, data_dir, "dag_manifests"), read_table(spark, data_dir, "dag_runs")
+    return runs.uncovered_days(dag_manifests, dag_runs, as_of)
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Audit the recorded runs: what each could see, which got in each other's way, and which days none covered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import epoch_micros
+from tripmill.functions.times import date_literal, epoch_micros, parse_iso_time
 from tripmill.operators.daily_stats import valid_trips
 from tripmill.operators.intervals import overlapping_pairs, split_into_blocks, with_enclosing_blocks
 from tripmill.operators.ordered import running_totals
 from tripmill.operators.run_periods import sound_runs
 
+# A schedule that fires every day: cron text that restricts only the minute and hour, or one of two presets.
+EVERY_DAY = r"\A\s*(@daily|@hourly|\S+\s+\S+(\s+\*){3})\s*\z"
+
 
 def _arrivals(trips: DataFrame) -> DataFrame:
     """Per pickup date and load time, the valid ``trips`` and the new ``mart_rows`` that appeared then.
@@ -79,21 +84,34 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def uncovered_days(runs: DataFrame) -> DataFrame:
-    """Per DAG, the date ranges between its first and last period that no finished run has covered.
+def uncovered_days(dag_manifests: DataFrame, runs: DataFrame, as_of: date) -> DataFrame:
+    """The date ranges that a daily schedule without catch-up has skipped and no finished run has covered.
 
-    A schedule that does not catch up leaves such a gap after every outage, until someone runs it by
-    hand. Runs are first reduced to one per start date, so the calendar bounds each DAG's window.
+    Such a schedule leaves a gap after every outage, until someone runs it by hand. A DAG owes every day
+    from its first run's period, or its start date if that is later, to the day before ``as_of``, so one
+    that has stopped for good has a last gap up to there. Runs after ``as_of`` are ignored. They are first
+    reduced to one per start date, so the calendar bounds each DAG's window.
     """
+    scheduled = dag_manifests.where(F.col("schedule").rlike(EVERY_DAY) & ~F.col("catchup").eqNullSafe(True))
+    starts = scheduled.groupBy("dag_file").agg(F.min(parse_iso_time(F.col("start_date"))).cast("date").alias("starts"))
+
+    # A run that never ended covers nothing, and neither does the mark at the end of each DAG's calendar.
+    today = date_literal(as_of)
+    covered_until = F.expr("if(ended_at IS NULL, period_start - 1, period_end) AS period_end")
     periods = (
-        sound_runs(runs.where("ended_at IS NOT NULL"))
+        sound_runs(runs.where(F.to_date("run_after") <= today))
+        .select("dag_file", "period_start", covered_until)
+        .union(starts.select("dag_file", today, today - 1))
+        .where(F.col("period_start") <= today)
         .groupBy("dag_file", "period_start")
         .agg(F.max("period_end").alias("period_end"))
     )
     earlier = Window.partitionBy("dag_file").orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
     return (
         periods.withColumn("covered_until", F.max("period_end").over(earlier))
-        .withColumn("day_count", F.datediff("period_start", "covered_until") - 1)
+        .where("covered_until IS NOT NULL")
+        .join(starts, "dag_file")
+        .selectExpr("dag_file", "greatest(covered_until + 1, starts) AS first_date", "period_start - 1 AS last_date")
+        .withColumn("day_count", F.datediff("last_date", "first_date") + 1)
         .where("day_count > 0")
-        .selectExpr("dag_file", "covered_until + 1 AS first_date", "period_start - 1 AS last_date", "day_count")
     )

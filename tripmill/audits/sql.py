@@ -74,11 +74,20 @@ WHERE a.run_after < b.ended_at AND b.run_after < a.ended_at AND shared_start <=
 """
 
 UNCOVERED_DAYS = f"""
-WITH {PERIODS}, finished AS (SELECT DISTINCT dag_file, period_start, period_end FROM sound WHERE ended_at IS NOT NULL)
-SELECT a.dag_file, a.period_end + 1 AS first_date, min(b.period_start) - 1 AS last_date,
-       (last_date - first_date + 1)::INT AS day_count
-FROM finished a JOIN finished b ON a.dag_file = b.dag_file AND b.period_end > a.period_end
-GROUP BY a.dag_file, a.period_end HAVING day_count > 0
+WITH {PERIODS}, triggered AS (FROM sound WHERE run_after < '2015-11-02'),
+scheduled AS (
+    SELECT dag_file, min(try_cast(start_date AS TIMESTAMPTZ) AT TIME ZONE 'UTC')::DATE AS starts FROM dag_manifests
+    WHERE catchup IS NOT TRUE AND (schedule LIKE '_% _% * * *' OR schedule IN ('@daily', '@hourly')) GROUP BY ALL),
+spans AS (
+    SELECT dag_file, greatest(min(period_start), min(starts)) AS owed_from
+    FROM triggered JOIN scheduled USING (dag_file) GROUP BY ALL),
+owed AS (SELECT dag_file, unnest(range(owed_from, DATE '2015-11-01', INTERVAL 1 DAY))::DATE AS day FROM spans),
+missed AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY dag_file ORDER BY day))::INT AS streak FROM owed
+    WHERE NOT EXISTS (FROM triggered t WHERE t.dag_file = owed.dag_file AND ended_at IS NOT NULL
+                                         AND day BETWEEN period_start AND period_end))
+SELECT dag_file, min(day) AS first_date, max(day) AS last_date, count(*)::INT AS day_count
+FROM missed GROUP BY dag_file, streak
 """
 
 TRIP_PROFILE = """

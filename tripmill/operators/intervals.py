@@ -52,12 +52,6 @@ def with_enclosing_blocks(rows: DataFrame, day: str) -> DataFrame:
     return rows.select("*", F.inline(F.array(*blocks)))
 
 
-def block_dates() -> Column:
-    """An array of the dates in a block."""
-    first = F.date_from_unix_date((F.col("block_no") * F.col("block_days")).cast("int"))
-    return F.sequence(first, F.date_add(first, F.col("block_days") - 1))
-
-
 def overlapping_pairs(
     rows: DataFrame, group: str, identity: str, ranges: Sequence[tuple[str, str]]
 ) -> DataFrame:

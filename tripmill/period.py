@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import PeriodError
 from tripmill.functions.times import as_utc, date_literal
+from tripmill.functions.trips import pickup_month
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -114,21 +115,28 @@ class Period:
 
 @dataclass(frozen=True)
 class Days:
-    """Pickup dates that need not be consecutive. The calendar, not the data volume, bounds their number."""
+    """Pickup dates that need not be consecutive. The calendar, not the data volume, bounds their number.
+
+    Python's dates cover the years 1 to 9999. The ``far_days`` beyond are pairs of a day number and its month.
+    """
 
     dates: frozenset[date]
+    far_days: frozenset[tuple[int, int]] = frozenset()
 
     def __len__(self) -> int:
-        return len(self.dates)
+        return len(self.dates) + len(self.far_days)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
         """The dates that occur in the ``pickup_date`` column of ``rows``."""
-        return cls(frozenset(rows.agg(F.collect_set("pickup_date")).first()[0]))
+        found = rows.select("pickup_date").dropna().distinct().select(F.unix_date("pickup_date"), pickup_month())
+        days, epoch = set(map(tuple, found.collect())), date(1970, 1, 1)
+        far = {day for day in days if not (date.min - epoch).days <= day[0] <= (date.max - epoch).days}
+        return cls(frozenset(epoch + timedelta(days=number) for number, _ in days - far), frozenset(far))
 
     def month_keys(self) -> set[int]:
         """The months in which the dates lie."""
-        return set(map(month_key, self.dates))
+        return set(map(month_key, self.dates)) | {month for _, month in self.far_days}
 
     def covering_periods(self) -> list[Period]:
         """A few periods that hold all the dates and leave out the widest gaps between them."""
@@ -141,13 +149,19 @@ class Days:
 
     def scan_filter(self, columns: Collection[str]) -> str:
         """The dates as a condition on the pickup columns among ``columns``. A stray date does not widen the scan."""
-        periods = self.covering_periods()
-        ranges = " OR ".join(period.scan_filter(columns) for period in periods) or "false"
-        if sum((period.last - period.first).days + 1 for period in periods) == len(self.dates):
-            return f"({ranges})"
         day = "pickup_date" if "pickup_date" in columns else "date(pickup_datetime)"
-        listed = ", ".join(f"DATE '{one}'" for one in sorted(self.dates))
-        return f"({ranges}) AND {day} IN ({listed})"
+        periods = self.covering_periods()
+        near = " OR ".join(period.scan_filter(columns) for period in periods) or "false"
+        if sum((period.last - period.first).days + 1 for period in periods) > len(self.dates):
+            listed = ", ".join(f"DATE '{one}'" for one in sorted(self.dates))
+            near = f"({near}) AND {day} IN ({listed})"
+        if not self.far_days:
+            return f"({near})"
+        numbers, months = zip(*sorted(self.far_days))
+        far = f"{day} IN ({', '.join(f'date_from_unix_date({number})' for number in numbers)})"
+        if "pickup_month" in columns:
+            far += f" AND pickup_month IN ({', '.join(map(str, months))})"
+        return f"({near} OR {far})"
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The trips or mart rows picked up on the dates."""

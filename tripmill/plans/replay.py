@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import loaded_by
+from tripmill.functions.trips import loaded_by, pickup_date
 from tripmill.operators.daily_stats import figure_aggregates, valid_trips
-from tripmill.operators.intervals import block_dates, split_into_blocks
+from tripmill.operators.intervals import split_into_blocks, with_enclosing_blocks
 from tripmill.operators.joins import Lookup
 from tripmill.operators.run_periods import sound_runs, with_periods
 from tripmill.sources.monthly_table import Mart
@@ -14,16 +14,17 @@ from tripmill.sources.tables import DAILY_STATS, MART_KEY
 REPLAYED_STATS = DAILY_STATS | {"run_id": "bigint"}
 
 
-def last_run_by_date(runs: DataFrame) -> DataFrame:
-    """For every date that a sound run covers, the last such run by start time and then id.
+def last_run_by_date(runs: DataFrame, dates: DataFrame) -> DataFrame:
+    """For each ``pickup_date`` of ``dates`` that a sound run covers, the last such run by start time and then id.
 
-    Runs compete per calendar block first, so a long period is not expanded once for every run.
+    Runs compete per calendar block and a date looks up the few blocks that hold it, so no period is expanded.
     """
+    block = ["block_days", "block_no"]
     return (
         split_into_blocks(sound_runs(runs), "period_start", "period_end")
-        .groupBy("block_days", "block_no")
+        .groupBy(*block)
         .agg(F.max(F.struct("run_after", "run_id")).alias("run"))
-        .select(F.explode(block_dates()).alias("pickup_date"), "run")
+        .join(with_enclosing_blocks(dates, "pickup_date"), block)
         .groupBy("pickup_date")
         .agg(F.max("run").alias("run"))
         .select("pickup_date", "run.*")
@@ -37,7 +38,8 @@ def replay_runs(runs: DataFrame, trips: DataFrame, mart: Mart) -> DataFrame:
     therefore stands for the whole history: a trip counts if it was loaded when that run started.
     ``mart`` has the schema ``REPLAYED_STATS``.
     """
-    owned = Lookup.of(last_run_by_date(runs)).join(valid_trips(trips), ["pickup_date"])
+    dates = trips.select(pickup_date().alias("pickup_date")).distinct()
+    owned = Lookup.of(last_run_by_date(runs, dates)).join(valid_trips(trips), ["pickup_date"])
     seen = owned.where(loaded_by(F.col("run_after")))
     processed_at = F.col("run_after").alias("processed_at")
     mart.overwrite(seen.groupBy(*MART_KEY, "run_id", processed_at).agg(*figure_aggregates()))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, at, duck, frame, rows_of, trip
-from tripmill.models import queries
+from tripmill.errors import ModelError
+from tripmill.models import linear, queries
 from tripmill.models.anomalies import anomaly_scores
 from tripmill.models.fares import zone_tariffs
 from tripmill.models.forecast import demand_forecast
@@ -80,6 +81,21 @@ def test_models_cope_with_one_training_trip_and_unseen_zones(spark, tip):
     assert_rows(TipModel.fit(past).predict(later).select("tip_probability"), [(float(tip > 0),)] * 2)
 
 
+def test_every_listed_zone_has_an_effect_of_its_own(spark, sample_dir):
+    zones = sorted({zone for (zone,) in rows_of(read_table(spark, sample_dir, "city_zones"), "ntaname")})
+    minutes = {zone: 5 + number / 2 for number, zone in enumerate(zones)}
+    trips = valid_trips(frame(spark, "trips", [trip(zone=zone, minutes=length) for zone, length in minutes.items()]))
+    model = DurationModel.fit(trips.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2_000)))))
+
+    assert dict(rows_of(model.predict(trips), "pickup_ntaname", "predicted_minutes")) == pytest.approx(minutes, abs=0.2)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 3)
+    with pytest.raises(ModelError, match="not converged"):
+        queries.tip_model(spark, sample_dir)
+
+
 def test_forecast_stands_beside_the_actual_and_last_week(spark, data_dir):
     sql = f"""
         WITH {VALID},

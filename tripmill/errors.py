@@ -23,3 +23,7 @@ class VerificationError(TripmillError):
 
 class LineageError(TripmillError):
     """Declared inputs and outputs do not imply an order of the jobs."""
+
+
+class ModelError(TripmillError):
+    """A model could not be fitted."""

@@ -1,11 +1,17 @@
 """Trip features that several models share. Each takes few values, so trips collapse into cells."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+from typing import Self
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_hour, pickup_weekday
 
-ZONE_BUCKETS = 4_096
+# No number of misspelt names can enlarge a model beyond this.
+MAX_ZONES = 20_000
+MIN_ZONE_TRIPS = 3
 
 # The bounds within which a valid trip is taken for a real one rather than a meter error.
 MAX_MILES = 100
@@ -33,6 +39,25 @@ def time_slot() -> Column:
     return pickup_hour() + F.when(pickup_weekday() > 5, 24).otherwise(0)
 
 
-def zone_bucket() -> Column:
-    """The pickup zone hashed to a fixed range, so that no number of misspelt names can enlarge a model."""
-    return F.pmod(F.hash("pickup_ntaname"), F.lit(ZONE_BUCKETS))
+@dataclass(frozen=True)
+class ZoneIndex:
+    """A number from 1 for each well-supported zone. Rare spellings and unseen zones share the number 0."""
+
+    numbers: DataFrame
+
+    @classmethod
+    def of(cls, trips: DataFrame) -> Self:
+        """Number the zones that have ``MIN_ZONE_TRIPS``, up to the ``MAX_ZONES`` busiest."""
+        counted = trips.groupBy(_zone_digest()).count().where(F.col("count") >= MIN_ZONE_TRIPS)
+        busiest = counted.orderBy(F.desc("count"), "zone_digest").limit(MAX_ZONES).toArrow().select(["zone_digest"])
+        numbers = pa.array(range(1, len(busiest) + 1), pa.int32())
+        return cls(trips.sparkSession.createDataFrame(busiest.append_column("zone_number", numbers)))
+
+    def attach(self, trips: DataFrame) -> DataFrame:
+        """Add ``zone_number``."""
+        numbered = trips.select("*", _zone_digest()).join(F.broadcast(self.numbers), "zone_digest", "left")
+        return numbered.drop("zone_digest").fillna({"zone_number": 0})
+
+
+def _zone_digest() -> Column:
+    return F.xxhash64("pickup_ntaname").alias("zone_digest")

@@ -5,7 +5,6 @@ values. MLlib learns from the cells, whose number does not grow with the rows. S
 array lookups per row, with no join and no vectors.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
@@ -16,17 +15,21 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.errors import ModelError
+from tripmill.functions.constants import constant_array
 from tripmill.operators.materialize import measured_snapshot
 
 # The ridge penalty pulls each effect towards none as strongly as this many rows would.
 PRIOR_ROWS = 2.0
-MAX_ITERATIONS = 30
+
+# A fit runs until it converges. One that has not done so by then is refused.
+MAX_ITERATIONS = 1_000
 
 
 def _translated(category: Column, table: Mapping[int, float]) -> Column:
     """The table's entry for a category value, or 0. A constant array finds it in one step."""
     entries = [table.get(value, 0) for value in range(max(table) + 1)]
-    return F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(entries)), "array<double>"), category))
+    return F.zeroifnull(F.get(constant_array(entries, "double"), category))
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,8 @@ class LinearScore:
             weightCol="weight", regParam=PRIOR_ROWS / found["rows"], standardization=False, maxIter=MAX_ITERATIONS
         )
         model = learner.fit(assembler.transform(encoder.fit(cells).transform(cells)))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ModelError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
 
         coefficients = iter(model.coefficients.toArray().tolist())
         effects = {name: {value: next(coefficients) for value in found[name]} for name in features.categories}

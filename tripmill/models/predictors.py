@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_hour
-from tripmill.models.features import MAX_MILES, MAX_MINUTES, clamp, log_miles, time_slot, zone_bucket
+from tripmill.models.features import MAX_MILES, MAX_MINUTES, ZoneIndex, clamp, log_miles, time_slot
 from tripmill.models.linear import Features, LinearScore
 
 
@@ -16,13 +16,14 @@ from tripmill.models.linear import Features, LinearScore
 class DurationModel:
     """The logarithm of the minutes as a curve in the distance, plus effects of the zone and the time of day."""
 
+    zones: ZoneIndex
     log_minutes: LinearScore
 
     @staticmethod
     def _features() -> Features:
         distance = log_miles(steps_per_unit=8)
         return Features(
-            categories={"zone": zone_bucket(), "slot": time_slot()},
+            categories={"zone": F.col("zone_number"), "slot": time_slot()},
             numbers={"distance": distance, "bend": (distance - 1) ** 2},
         )
 
@@ -31,13 +32,14 @@ class DurationModel:
         """Learn from the trips that are not plain meter errors. Without any, assume five minutes per mile."""
         minutes = F.col("duration_minutes")
         plausible = valid.where(minutes.between(0.5, MAX_MINUTES) & (F.col("trip_distance") <= MAX_MILES))
-        fitted = LinearScore.least_squares(plausible, cls._features(), F.log(minutes))
-        return cls(fitted or LinearScore(math.log(5), slopes={"distance": 1.0}))
+        zones = ZoneIndex.of(plausible)
+        fitted = LinearScore.least_squares(zones.attach(plausible), cls._features(), F.log(minutes))
+        return cls(zones, fitted or LinearScore(math.log(5), slopes={"distance": 1.0}))
 
     def predict(self, valid: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which is finite and positive."""
         minutes = F.exp(self.log_minutes.apply(self._features()))
-        return valid.withColumn("predicted_minutes", F.least(minutes, F.lit(MAX_MINUTES)))
+        return self.zones.attach(valid).withColumn("predicted_minutes", minutes).drop("zone_number")
 
 
 def was_tipped() -> Column:
@@ -49,13 +51,14 @@ def was_tipped() -> Column:
 class TipModel:
     """A logistic model of the tip in the zone, the hour, the size of the party and the distance."""
 
+    zones: ZoneIndex
     log_odds: LinearScore
 
     @staticmethod
     def _features() -> Features:
         return Features(
             categories={
-                "zone": zone_bucket(),
+                "zone": F.col("zone_number"),
                 "hour": pickup_hour(),
                 "party": F.coalesce(clamp("passenger_count", 0, 7), F.lit(0)),
                 "distance": F.sqrt(clamp("trip_distance", 0, 25) * 2).cast("int"),
@@ -66,8 +69,10 @@ class TipModel:
     def fit(cls, valid: DataFrame) -> Self:
         """Learn from the trips whose tip is known. Without any, assume even odds."""
         known = valid.where(was_tipped().isNotNull())
-        return cls(LinearScore.logistic(known, cls._features(), was_tipped()) or LinearScore(0.0))
+        zones = ZoneIndex.of(known)
+        return cls(zones, LinearScore.logistic(zones.attach(known), cls._features(), was_tipped()) or LinearScore(0.0))
 
     def predict(self, valid: DataFrame) -> DataFrame:
         """Add ``tip_probability``. It does not look at the tip or the total."""
-        return valid.withColumn("tip_probability", 1 / (1 + F.exp(-self.log_odds.apply(self._features()))))
+        probability = 1 / (1 + F.exp(-self.log_odds.apply(self._features())))
+        return self.zones.attach(valid).withColumn("tip_probability", probability).drop("zone_number")

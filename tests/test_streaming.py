@@ -1,14 +1,20 @@
 """Streaming jobs across restarts, repeated batches and late or out-of-order input."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, change, data_files, day, frame, rows_of, trip
+from tripmill.reports.queries import daily_trip_stats
 from tripmill.sources.monthly_table import Mart, TripTable
 from tripmill.sources.tables import DAILY_FIGURES, TABLES
 from tripmill.streaming import daily, zone_activity
 from tripmill.streaming.corrections import follow_corrections
 from tripmill.streaming.feed import catch_up, keep_running, watch_folder
 from tripmill.streaming.ingest import ingest_trips
+from tripmill.streaming.queries import stream_final_days
 
 
 @pytest.fixture
@@ -40,6 +46,23 @@ def crash_once_after(monkeypatch, target, method):
     monkeypatch.setattr(target, method, write_and_crash)
 
 
+@contextmanager
+def unreadable(files):
+    """Deliberately corrupt the files while the block runs, and check afterwards that nothing has replaced them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
+def day_partition(date_text):
+    return f"part={(day(date_text) - day('1970-01-01')).days}"
+
+
 def test_a_batch_repeated_after_a_crash_is_counted_once(spark, tmp_path, state, deliver, monkeypatch):
     mart = Mart(spark, str(tmp_path / "mart"), DAILY_FIGURES)
 
@@ -91,15 +114,45 @@ def test_a_day_is_published_once_and_its_stragglers_are_dropped(spark, tmp_path,
     published = Mart(spark, str(tmp_path / "days"), DAILY_FIGURES)
 
     def job(trips):
-        return daily.final_days(trips, published.path, state)
+        return daily.final_days(trips, published.path, f"{tmp_path}/quarantine", state)
 
-    broken_clock = trip("2099-01-01", loaded_at=at("2015-09-02"))
-    deliver(job, [trip("2015-09-01 10:00"), trip("2015-09-02 02:59:59"), broken_clock])
+    broken_clocks = [trip("2099-01-01", loaded_at=at("2015-09-02")), trip("2099-01-02", loaded_at=None)]
+    deliver(job, [trip("2015-09-01 10:00"), trip("2015-09-02 02:59:59"), *broken_clocks])
     assert published.read().isEmpty()
     deliver(job, [trip("2015-09-01 11:00"), trip("2015-09-02 03:00:00")])
     deliver(job, [trip("2015-09-01 12:00"), trip("2015-09-03 03:00:00")])
 
     assert rows_of(published.read(), "pickup_date", "trip_count") == [(day("2015-09-01"), 2), (day("2015-09-02"), 2)]
+    refused = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(refused, "pickup_date") == [(day("2099-01-01"),), (day("2099-01-02"),)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_closed_days_hold_nearly_all_trips_of_the_batch_statistics(spark, sample_dir, scale):
+    def trips_by_month(query):
+        days = query(spark, str(Path(sample_dir).with_name(scale)))
+        closed = days.where("pickup_date BETWEEN '2015-07-01' AND '2015-10-30'")
+        return dict(closed.groupBy(F.month("pickup_date")).sum("trip_count").collect())
+
+    published, valid = trips_by_month(stream_final_days), trips_by_month(daily_trip_stats)
+    assert all(0.95 * valid[month] <= published[month] <= valid[month] for month in range(7, 11))
+
+
+def test_closing_days_resumes_after_a_crash(spark, tmp_path, state, deliver, monkeypatch):
+    mart, backlog = Mart(spark, str(tmp_path / "mart"), DAILY_FIGURES), str(tmp_path / "backlog")
+    on_time, late = trip(loaded_at=at("2015-09-02 03:00")), trip(loaded_at=at("2015-09-02 03:00:01"))
+
+    def job(trips):
+        return daily.close_days(trips, mart, backlog, state)
+
+    deliver(job, [on_time, late])
+    crash_once_after(monkeypatch, mart, "upsert")
+    with pytest.raises(Exception, match="killed"):
+        deliver(job, [on_time | {"total_amount": 20.0}, late])
+    deliver(job, [late])
+
+    report = daily.closing_report(mart.read(), spark.read.parquet(backlog))
+    assert rows_of(report) == [(day("2015-09-01"), "A", 2, 3, 15.0)]
 
 
 def test_a_late_trip_joins_two_spells(spark, tmp_path, state, deliver):
@@ -118,6 +171,26 @@ def test_a_late_trip_joins_two_spells(spark, tmp_path, state, deliver):
     ]
 
 
+def test_one_more_trip_touches_only_the_windows_and_spells_of_its_days(spark, tmp_path, state, deliver):
+    slots = zone_activity.slot_table(spark, f"{tmp_path}/tables/slots")
+    windows = zone_activity.window_table(spark, f"{tmp_path}/tables/windows")
+    day_spells = zone_activity.spell_table(spark, f"{tmp_path}/tables/spells")
+
+    def job(trips):
+        return zone_activity.track_zone_slots(trips, slots, state, windows, day_spells)
+
+    deliver(job, [trip(f"2015-09-{number} 23:50") for number in range(10, 30)])
+    related = {day_partition("2015-09-20"), day_partition("2015-09-21")}
+    with unreadable(file for file in tmp_path.glob("tables/*/*/part-*") if file.parent.name not in related):
+        deliver(job, [trip("2015-09-21 00:20")])
+
+    spells = zone_activity.across_midnight(day_spells.read())
+    assert rows_of(spells.where("trip_count > 1")) == [("A", at("2015-09-20 23:50"), at("2015-09-21 00:20"), 2)]
+    shared_windows = rows_of(windows.read().where("trip_count > 1"), "window_start")
+    assert shared_windows == [(at("2015-09-20 23:30"),), (at("2015-09-20 23:45"),)]
+    assert (spells.count(), windows.read().count()) == (20, 82)
+
+
 def test_windows_and_gaps_must_fit_the_slots(spark):
     slots = frame(spark, zone_activity.ZONE_SLOTS, [])
     with pytest.raises(ValueError):
@@ -144,3 +217,21 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path, state, delive
     before = data_files(mart.path)
     deliver(job, [change(6, "upsert", "2015-10-04", 1)], "trip_changes")
     assert data_files(mart.path) == before
+
+
+def test_one_more_change_touches_only_its_bucket_and_days(spark, tmp_path, state, deliver):
+    pickups = {number: f"2015-0{7 + number % 3}-{10 + number % 7}" for number in range(90)}
+    base = frame(spark, "trips", [trip(pickup, trip_id=number) for number, pickup in pickups.items()])
+    mart = Mart(spark, f"{tmp_path}/tables/mart", DAILY_FIGURES)
+
+    def job(changes):
+        return follow_corrections(changes, base, mart, f"{tmp_path}/tables", state)
+
+    history = [change(number, "update", "2015-10-01", number, pickup=pickups[number], zone="B") for number in range(60)]
+    deliver(job, history, "trip_changes")
+    bucket = spark.range(1).select(F.pmod(F.hash("id"), F.lit(16))).first()[0]
+    related = {f"part={bucket}", "pickup_month=201507", day_partition("2015-07-10"), day_partition("2015-07-20")}
+    with unreadable(file for file in tmp_path.glob("tables/*/*/part-*") if file.parent.name not in related):
+        deliver(job, [change(99, "update", "2015-10-02", 0, pickup="2015-07-20", zone="C")], "trip_changes")
+
+    assert rows_of(mart.read().groupBy("pickup_ntaname").sum("trip_count")) == [("A", 30), ("B", 59), ("C", 1)]

@@ -34,6 +34,7 @@ from tripmill.streaming.corrections import follow_corrections
 from tripmill.streaming.ingest import ingest_trips
 
 DATABASE_PREFIX = "db:"
+BATCH_SIZE = "64g"
 QUERY_PACKAGES = ("reports", "audits", "lineage", "models", "plans", "streaming")
 
 
@@ -162,6 +163,8 @@ def merge_into_trips(spark: SparkSession, trips: str, changes: str, unusable: st
 def compile_manifests(spark: SparkSession, jobs: str, dags: str, output: str) -> str:
     """Check folders of YAML job and DAG manifests, and publish the catalogue and task graphs to a new folder."""
     job_manifests = snapshot(read_job_manifests(spark, jobs))
+    if job_manifests.isEmpty():
+        raise SettingsError(f"there is no job manifest in {jobs}")
     dag_manifests = snapshot(read_dag_manifests(spark, dags))
     reports = {
         "jobs": publish_catalog(job_manifests, f"{output}/catalog"),
@@ -171,18 +174,27 @@ def compile_manifests(spark: SparkSession, jobs: str, dags: str, output: str) ->
     return "\n".join(f"{kind}: {statuses}" for kind, statuses in counts.items())
 
 
-def stream_trips(spark: SparkSession, job: str, inbox: str, output: str, every: str = "") -> str:
-    """Feed new trip files to the job stats, close, final, ingest or zones: once, or --every "15 minutes"."""
-    trips, state = feed.watch_folder(spark, inbox, TRIPS), f"{output}/state/{job}"
+def stream_trips(
+    spark: SparkSession, job: str, inbox: str, output: str, every: str = "", batch_size: str = BATCH_SIZE
+) -> str:
+    """Feed new trip files, --batch_size at a time, to the job stats, close, final, ingest or zones.
+
+    It runs once, or --every "15 minutes".
+    """
+    trips, state = feed.watch_folder(spark, inbox, TRIPS, batch_size), f"{output}/state/{job}"
     jobs = {
         "stats": lambda: daily.live_daily_stats(trips, Mart(spark, f"{output}/stats", DAILY_FIGURES), state),
         "close": lambda: daily.close_days(
             trips, Mart(spark, f"{output}/on_time", DAILY_FIGURES), f"{output}/backlog", state
         ),
-        "final": lambda: daily.final_days(trips, f"{output}/final", state),
+        "final": lambda: daily.final_days(trips, f"{output}/final", f"{output}/broken_clocks", state),
         "ingest": lambda: ingest_trips(trips, TripTable(spark, f"{output}/trips"), f"{output}/quarantine", state),
         "zones": lambda: zone_activity.track_zone_slots(
-            trips, zone_activity.slot_table(spark, f"{output}/zone_slots"), state
+            trips,
+            zone_activity.slot_table(spark, f"{output}/zone_slots"),
+            state,
+            zone_activity.window_table(spark, f"{output}/zone_windows"),
+            zone_activity.spell_table(spark, f"{output}/zone_spells"),
         ),
     }
     if job not in jobs:
@@ -190,11 +202,13 @@ def stream_trips(spark: SparkSession, job: str, inbox: str, output: str, every:
     return _run_streams(jobs[job](), every)
 
 
-def stream_changes(spark: SparkSession, trips: str, inbox: str, output: str, every: str = "") -> str:
+def stream_changes(
+    spark: SparkSession, trips: str, inbox: str, output: str, every: str = "", batch_size: str = BATCH_SIZE
+) -> str:
     """Keep a mart of the trips in line with the change files that reach the inbox: once, or --every interval."""
-    changes = feed.watch_folder(spark, inbox, TABLES["trip_changes"])
+    changes = feed.watch_folder(spark, inbox, TABLES["trip_changes"], batch_size)
     mart, state = Mart(spark, f"{output}/corrected", DAILY_FIGURES), f"{output}/state/changes"
-    return _run_streams(follow_corrections(changes, _parquet(spark, trips), mart, f"{output}/change_log", state), every)
+    return _run_streams(follow_corrections(changes, _parquet(spark, trips), mart, f"{output}/working", state), every)
 
 
 def save_query(spark: SparkSession, name: str, tables: str, output: str) -> str:

@@ -1,49 +1,96 @@
-"""Keep the mart right while corrections to its trips stream in, in any order."""
+"""Keep the mart right while corrections to its trips stream in, in any order.
 
-from pyspark.sql import DataFrame, Observation
+The trips are copied once, by date, and never rewritten. Two small tables say what has become of them.
+``versions``, in buckets by id, has each trip's winning change so far and the dates on which it counts.
+``overlay``, by day, names the trips that no longer count there as copied, with their new records if any.
+A batch reads the buckets of its ids and the days that lose or gain a trip, and nothing else.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.operators.changes import is_usable, latest_changes, new_records, with_changes
+from tripmill.functions.trips import is_valid, pickup_date
+from tripmill.operators.changes import latest_changes
 from tripmill.operators.daily_stats import daily_figures, valid_trips
 from tripmill.operators.joins import Lookup
+from tripmill.operators.materialize import snapshot
 from tripmill.period import Days
-from tripmill.sources import storage
-from tripmill.sources.monthly_table import Mart
-from tripmill.sources.tables import TABLES, ddl
+from tripmill.sources.keyed_table import KeyedTable
+from tripmill.sources.ledger import Ledger
+from tripmill.sources.monthly_table import Mart, TripTable
+from tripmill.sources.tables import TRIP_RECORD
+
+VERSIONS = {"trip_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint", "pickup_date": "date"}
+OVERLAY = TRIP_RECORD | {"pickup_date": "date"}
+
+BUCKET_TRIPS = 5_000_000
+MIN_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class CorrectedTrips:
+    """The valid trips as they were at first, and the two tables that record their changes."""
 
-CHANGE_LOG = TABLES["trip_changes"] | {"batch_id": "bigint"}
+    original: TripTable
+    versions: KeyedTable
+    overlay: KeyedTable
 
+    @classmethod
+    def open(cls, trips: DataFrame, mart: Mart, folder: str) -> Self:
+        """The tables in ``folder``. On first use they are built from ``trips``, and so is the mart."""
+        spark = trips.sparkSession
+        original, layout = TripTable(spark, f"{folder}/trips"), Ledger(spark, f"{folder}/layout", {"buckets": "int"})
+        if built := layout.read().first():
+            buckets = built.buckets
+        else:
+            original.overwrite(trips.where(is_valid()))
+            buckets = max(MIN_BUCKETS, math.ceil(original.read().count() / BUCKET_TRIPS))
+        versions = KeyedTable(spark, f"{folder}/versions", VERSIONS, ["trip_id"], f"pmod(hash(trip_id), {buckets})")
+        overlay = KeyedTable(spark, f"{folder}/overlay", OVERLAY, ["pickup_date", "trip_id"])
+        versions.create()
+        overlay.create()
+        if not built:
+            unchanged = {name: F.lit(None).cast(VERSIONS[name]) for name in ("changed_at", "change_id")}
+            dates = original.read().select("trip_id", "pickup_date").dropna().distinct()
+            versions.replace(range(buckets), dates.withColumns(unchanged))
+            mart.overwrite(daily_figures(valid_trips(original.read())))
+            layout.record(buckets=buckets)
+        return cls(original, versions, overlay)
 
-def apply_changes(changes: DataFrame, batch_id: int, trips: DataFrame, mart: Mart, log_path: str) -> None:
-    """Log one batch of changes, and recompute the days on which any version of their trips falls.
+    def apply(self, changes: DataFrame, mart: Mart) -> None:
+        """Take in those ``changes`` that beat their trips' versions, and recompute the days they touch.
 
-    Winners are always picked from the whole log, deletes included, so an older change that arrives
-    late undoes nothing and a repeated batch is harmless. Days are recomputed, not adjusted: taking a
-    huge wrong amount back out of a floating-point sum would not restore the other digits. Both scans
-    of ``trips`` skip files, the first by the batch's range of ids and the second by the days.
-    """
-    ids = Observation()
-    usable = changes.where(is_usable()).observe(ids, F.min("trip_id").alias("low"), F.max("trip_id").alias("high"))
-    usable.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-    if ids.get["low"] is None:
-        return
+        A deleted trip keeps its version, so an older change that arrives late undoes nothing. Versions
+        are stored last, so a batch that fails is repeated in full. Days are recomputed, not adjusted:
+        taking a huge wrong amount back out of a floating-point sum would not restore the other digits.
+        """
+        arriving = Lookup.of(latest_changes(changes))
+        known = arriving.join(self.versions.read(self.versions.partitions_of(arriving.rows)), ["trip_id"], "left_semi")
+        precedence = F.struct("changed_at", "change_id")
+        before = known.groupBy("trip_id").agg(F.max(precedence).alias("held"), F.collect_set("pickup_date").alias("old"))
+        new_date = F.when(is_valid() & (F.col("change_type") != "delete"), pickup_date())
+        winners = arriving.rows.join(before, "trip_id", "left").where(F.isnull("held") | (precedence > F.col("held")))
+        winners = snapshot(winners.withColumn("pickup_date", new_date))
 
-    log = mart.spark.read.schema(ddl(CHANGE_LOG)).parquet(log_path)
-    winners = Lookup.of(latest_changes(log, F.bool_or(F.col("batch_id") == batch_id).alias("in_batch")))
-    versions = valid_trips(trips.unionByName(new_records(log), allowMissingColumns=True))
-    candidates = versions.where(F.col("trip_id").between(ids.get["low"], ids.get["high"]))
-    if touched := Days.of(winners.join(candidates.select("trip_id", "pickup_date"), ["trip_id"]).where("in_batch")):
-        corrected = with_changes(touched.select(trips), winners)
-        mart.replace_period(touched, daily_figures(valid_trips(corrected, touched)))
+        left = F.explode(F.array_except("old", F.array("pickup_date"))).alias("pickup_date")
+        arrived = winners.where("pickup_date IS NOT NULL").select(*OVERLAY)
+        entries = arrived.unionByName(winners.select("trip_id", left), allowMissingColumns=True)
+        if touched := Days.of(entries):
+            overlay = Lookup.of(self.overlay.read(self.overlay.upsert(entries)))
+            kept = overlay.join(self.original.read(touched).select(*OVERLAY), ["trip_id"], "left_anti")
+            mart.replace_period(touched, daily_figures(valid_trips(kept.unionByName(overlay.rows))))
+        self.versions.upsert(winners)
 
 
 def follow_corrections(
-    changes: DataFrame, trips: DataFrame, mart: Mart, log_path: str, checkpoint: str
+    changes: DataFrame, trips: DataFrame, mart: Mart, folder: str, checkpoint: str
 ) -> list[DataStreamWriter]:
-    """Apply a stream of ``changes`` to the mart of the fixed table ``trips``, which is built on first use."""
-    if not storage.exists(mart.spark, log_path):
-        mart.overwrite(daily_figures(valid_trips(trips)))
-        storage.make_folder(mart.spark, log_path)
+    """Apply a stream of ``changes`` to the mart of the fixed table ``trips``, with working tables in ``folder``."""
+    corrected = CorrectedTrips.open(trips, mart, folder)
     writer = changes.writeStream.option("checkpointLocation", checkpoint)
-    return [writer.foreachBatch(lambda batch, batch_id: apply_changes(batch, batch_id, trips, mart, log_path))]
+    return [writer.foreachBatch(lambda batch, _: corrected.apply(batch, mart))]

@@ -9,6 +9,7 @@ from tripmill.functions.trips import NIGHTLY_RUN_HOUR, pickup_month, wait_days
 from tripmill.operators.daily_stats import daily_figures, figure_aggregates, valid_trips
 from tripmill.sources.monthly_table import Mart
 from tripmill.sources.tables import DAILY_FIGURES, MART_KEY, TRIP_RECORD
+from tripmill.streaming.feed import file_arrival
 from tripmill.streaming.sinks import append_to, upsert_into
 
 BACKLOG = TRIP_RECORD | {"loaded_at": "timestamp_ntz", "pickup_date": "date"}
@@ -50,16 +51,18 @@ def closing_report(mart_rows: DataFrame, backlog: DataFrame) -> DataFrame:
     )
 
 
-def final_days(trips: DataFrame, path: str, checkpoint: str) -> list[DataStreamWriter]:
+def final_days(trips: DataFrame, path: str, quarantine_path: str, checkpoint: str) -> list[DataStreamWriter]:
     """Publish each day once, when a pickup three hours past its end has been seen, and then forget it.
 
-    The state holds only the open days. Trips of a published day are dropped. So are trips picked up
-    more than a day after they were loaded: one such broken clock would close every day up to its own.
+    The state holds only the open days, and trips of a published day are dropped. One broken clock would
+    close every day up to its own, so valid trips picked up more than a day after they were loaded go to
+    a quarantine table, as do those before 1970. Without a load time, that of the trip's file counts.
     """
-    from_the_future = F.col("pickup_datetime") > F.col("loaded_at") + F.expr("INTERVAL 1 DAY")
+    trips = trips.withColumn("loaded_at", F.coalesce("loaded_at", file_arrival()))
+    credible = F.expr("pickup_datetime BETWEEN TIMESTAMP_NTZ '1970-01-01' AND loaded_at + INTERVAL 1 DAY")
     day = from_epoch_micros(F.unix_micros("window.start")).cast("date")
     closed = (
-        valid_trips(trips.where(~from_the_future.eqNullSafe(True)))
+        valid_trips(trips.where(credible))
         .withColumn("event_time", F.timestamp_seconds(epoch_seconds("pickup_datetime")))
         .withWatermark("event_time", f"{NIGHTLY_RUN_HOUR} hours")
         .groupBy(F.window("event_time", "1 day"), "pickup_ntaname")
@@ -67,4 +70,7 @@ def final_days(trips: DataFrame, path: str, checkpoint: str) -> list[DataStreamW
         .withColumn("pickup_date", day)
         .select(*DAILY_FIGURES, pickup_month().alias("pickup_month"))
     )
-    return [append_to(path, closed, checkpoint).partitionBy("pickup_month")]
+    return [
+        append_to(path, closed, f"{checkpoint}/days").partitionBy("pickup_month"),
+        append_to(quarantine_path, valid_trips(trips.where(~credible)).select(*BACKLOG), f"{checkpoint}/refused"),
+    ]

@@ -4,30 +4,43 @@ The jobs of this package return writers that are configured but not started. The
 trigger: ``keep_running`` runs them for good, and ``catch_up`` until the input is exhausted.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmill.functions.times import time_literal
+from tripmill.errors import SettingsError
+from tripmill.functions.times import from_epoch_micros, time_literal
 from tripmill.sources import storage
 from tripmill.sources.tables import Schema, ddl
 
 StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
 
+def _in_bytes(size: str) -> int:
+    if not (match := re.fullmatch(r"([1-9][0-9]*)([kmgt]?)", size.lower())):
+        raise SettingsError(f"{size!r} is not a size such as 500m or 50g")
+    return int(match[1]) * 1024 ** ("", "k", "m", "g", "t").index(match[2])
+
+
 def watch_folder(spark: SparkSession, path: str, schema: Schema, max_batch_size: str | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``path``, in batches of up to ``max_batch_size`` (``"50g"``)."""
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
     if max_batch_size:
-        reader = reader.option("maxBytesPerTrigger", max_batch_size)
+        reader = reader.option("maxBytesPerTrigger", _in_bytes(max_batch_size))
     return reader.parquet(path)
 
 
+def file_arrival() -> Column:
+    """When the file that a row of ``watch_folder`` comes from was written."""
+    return from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+
+
 @contextmanager
 def _started(writers: Iterable[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
     """Resume the writers from their checkpoints, and stop them all when the block ends."""
@@ -56,16 +69,16 @@ def keep_running(writers: Sequence[DataStreamWriter], every: str) -> None:
                 return
 
 
-def replay(rows: DataFrame, arrival: str, cuts: Sequence[datetime], folder: str, job: StreamJob) -> None:
+def replay(rows: DataFrame, arrival: Column, cuts: Sequence[datetime], folder: str, job: StreamJob) -> None:
     """Feed a stored table to ``job`` in the order in which its rows arrived.
 
-    The ``cuts`` divide the ``arrival`` column into deliveries; a null belongs to the first. Each
+    The ``cuts`` divide the ``arrival`` times into deliveries; a null belongs to the first. Each
     delivery is one batch, and the job is stopped and restarted from its checkpoint between them.
     ``folder`` is a new folder for the delivered files.
     """
     spark = rows.sparkSession
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    delivery = sum((F.when(F.col(arrival) > time_literal(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    delivery = sum((F.when(arrival > time_literal(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     storage.make_folder(spark, inbox)
     for number in range(len(cuts) + 1):

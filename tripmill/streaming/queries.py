@@ -7,7 +7,9 @@ the job has stored in a fresh folder on the shared storage.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmill.sources.keyed_table import KeyedTable
 from tripmill.sources.monthly_table import Mart, TripTable
 from tripmill.sources.storage import fresh_folder
 from tripmill.sources.tables import DAILY_FIGURES, MART_KEY, TRIP_RECORD, ddl, read_table
@@ -18,15 +20,14 @@ DELIVERY_CUTS = (datetime(2015, 8, 10, 12), datetime(2015, 9, 20, 12))
 
 
 def _replay_trips(spark: SparkSession, data_dir: str, folder: str, job: StreamJob) -> None:
+    """A trip without a load time arrives with the trips picked up around it, not ahead of all others."""
     trips = read_table(spark, data_dir, "trips").select(*TRIP_RECORD, "loaded_at")
-    replay(trips, "loaded_at", DELIVERY_CUTS, f"{folder}/feed", job)
+    replay(trips, F.coalesce("loaded_at", "pickup_datetime"), DELIVERY_CUTS, f"{folder}/feed", job)
 
 
-def _zone_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = fresh_folder(spark, "zone-slots")
-    table, state = zone_activity.slot_table(spark, f"{folder}/slots"), f"{folder}/state"
-    _replay_trips(spark, data_dir, folder, lambda trips: zone_activity.track_zone_slots(trips, table, state))
-    return table.read()
+def _track_zones(spark: SparkSession, data_dir: str, folder: str, **derived: KeyedTable) -> None:
+    slots, state = zone_activity.slot_table(spark, f"{folder}/slots"), f"{folder}/state"
+    _replay_trips(spark, data_dir, folder, lambda trips: zone_activity.track_zone_slots(trips, slots, state, **derived))
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_final_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a watermark has closed and published, without the trips that came after that."""
     folder = fresh_folder(spark, "final-days")
-    published = f"{folder}/days"
-    _replay_trips(spark, data_dir, folder, lambda trips: daily.final_days(trips, published, f"{folder}/state"))
+    published, refused, state = f"{folder}/days", f"{folder}/quarantine", f"{folder}/state"
+    _replay_trips(spark, data_dir, folder, lambda trips: daily.final_days(trips, published, refused, state))
     return Mart(spark, published, DAILY_FIGURES).read().select(*DAILY_FIGURES)
 
 
@@ -63,12 +64,18 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's trips and revenue over one hour, for every quarter of an hour."""
-    return zone_activity.sliding_windows(_zone_slots(spark, data_dir))
+    folder = fresh_folder(spark, "zone-windows")
+    windows = zone_activity.window_table(spark, f"{folder}/windows")
+    _track_zones(spark, data_dir, folder, windows=windows)
+    return windows.read()
 
 
 def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's unbroken spells of pickups. Lulls and feed outages are the gaps between them."""
-    return zone_activity.spells(_zone_slots(spark, data_dir))
+    folder = fresh_folder(spark, "zone-spells")
+    day_spells = zone_activity.spell_table(spark, f"{folder}/spells")
+    _track_zones(spark, data_dir, folder, day_spells=day_spells)
+    return zone_activity.across_midnight(day_spells.read())
 
 
 def stream_mart_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +84,9 @@ def stream_mart_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, mart = read_table(spark, data_dir, "trips"), Mart(spark, f"{folder}/mart", DAILY_FIGURES)
     replay(
         read_table(spark, data_dir, "trip_changes"),
-        "changed_at",
+        F.col("changed_at"),
         DELIVERY_CUTS,
         f"{folder}/feed",
-        lambda changes: corrections.follow_corrections(changes, trips, mart, f"{folder}/log", f"{folder}/state"),
+        lambda changes: corrections.follow_corrections(changes, trips, mart, f"{folder}/tables", f"{folder}/state"),
     )
     return mart.read().select(*MART_KEY, "trip_count", "avg_distance", "avg_total_amount")

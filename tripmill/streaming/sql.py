@@ -18,10 +18,11 @@ STREAM_FINAL_DAYS = f"""
 WITH {VALID},
 delivered AS (
     SELECT *, pickup_date + INTERVAL 27 HOURS AS closes_at,
-           CASE WHEN loaded_at > '2015-09-20 12:00:00' THEN 2 WHEN loaded_at > '2015-08-10 12:00:00' THEN 1 ELSE 0 END
+           coalesce(loaded_at, pickup_datetime) AS arrival,
+           CASE WHEN arrival > '2015-09-20 12:00:00' THEN 2 WHEN arrival > '2015-08-10 12:00:00' THEN 1 ELSE 0 END
                AS delivery
     FROM valid
-    WHERE pickup_date >= '1970-01-01' AND (loaded_at IS NULL OR pickup_datetime <= loaded_at + INTERVAL 1 DAY)),
+    WHERE pickup_date >= '1970-01-01' AND pickup_datetime <= coalesce(loaded_at, now()::TIMESTAMP) + INTERVAL 1 DAY),
 clocks AS (
     SELECT delivery, max(max(pickup_datetime)) OVER () AS latest,
            max(max(pickup_datetime)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen

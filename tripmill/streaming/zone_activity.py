@@ -1,8 +1,9 @@
-"""Pickups per zone and quarter of an hour, from which sliding windows and spells of activity are read.
+"""Sliding windows and spells of activity per zone, kept current from its pickups per quarter of an hour.
 
-Keeping quarters rather than windows or sessions has two merits. A trip updates one entry, not four
+Aggregating quarters rather than windows or sessions has two merits. A trip updates one entry, not four
 overlapping ones. And a busy zone is spread over many keys, where a session would tie it to one task.
-A late trip just updates its quarter, so none has to be dropped.
+A late trip just updates its quarter, so none has to be dropped. All tables are partitioned by day, and a
+batch rewrites only the days whose quarters, windows or spells it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.trips import is_valid
-from tripmill.sources.monthly_table import Mart
+from tripmill.operators.joins import null_safe_join
+from tripmill.operators.materialize import snapshot
+from tripmill.sources.keyed_table import KeyedTable
 from tripmill.sources.tables import MART_KEY
-from tripmill.streaming.sinks import upsert_into
 
 SLOT_MINUTES = 15
+WINDOW_MINUTES = 60
+GAP_MINUTES = 30
+
 SLOT_KEY = MART_KEY | {"slot_start": "timestamp_ntz"}
 ZONE_SLOTS = SLOT_KEY | {
     "trip_count": "bigint",
@@ -22,19 +27,37 @@ ZONE_SLOTS = SLOT_KEY | {
     "first_pickup": "timestamp_ntz",
     "last_pickup": "timestamp_ntz",
 }
+ZONE_WINDOWS = {"window_start": "timestamp_ntz", "pickup_ntaname": "string", "trip_count": "bigint", "revenue": "double"}
+ZONE_SPELLS = {name: ZONE_SLOTS[name] for name in ("pickup_ntaname", "first_pickup", "last_pickup", "trip_count")}
 
 
 def _minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count} MINUTES")
 
 
-def slot_table(spark: SparkSession, path: str) -> Mart:
-    """The table that ``track_zone_slots`` keeps."""
-    return Mart(spark, path, ZONE_SLOTS, SLOT_KEY)
+def slot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The valid trips, the revenue and the first and last pickup of every zone and quarter of an hour."""
+    return KeyedTable(spark, path, ZONE_SLOTS, list(SLOT_KEY))
+
+
+def window_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The ``sliding_windows``, by the day on which they start."""
+    return KeyedTable(spark, path, ZONE_WINDOWS, ["window_start", "pickup_ntaname"], "unix_date(date(window_start))")
+
 
+def spell_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The ``spells`` cut at midnight, so that a new trip never rewrites the whole of a spell that lasts for years."""
+    return KeyedTable(spark, path, ZONE_SPELLS, ["pickup_ntaname", "first_pickup"], "unix_date(date(first_pickup))")
 
-def track_zone_slots(trips: DataFrame, table: Mart, checkpoint: str) -> list[DataStreamWriter]:
-    """Keep the valid trips, the revenue and the first and last pickup of every zone and quarter of an hour."""
+
+def track_zone_slots(
+    trips: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    windows: KeyedTable | None = None,
+    day_spells: KeyedTable | None = None,
+) -> list[DataStreamWriter]:
+    """Keep a ``slot_table`` and, if given, a ``window_table`` and a ``spell_table``. Repeating a batch is harmless."""
     slot_start = F.window("pickup_datetime", f"{SLOT_MINUTES} minutes")["start"]
     slots = (
         trips.where(is_valid())
@@ -47,10 +70,29 @@ def track_zone_slots(trips: DataFrame, table: Mart, checkpoint: str) -> list[Dat
         )
         .withColumn("pickup_date", F.to_date("slot_start"))
     )
-    return [upsert_into(table, slots, checkpoint)]
+
+    def store(changed: DataFrame, _: int) -> None:
+        changed = snapshot(changed)
+        days = table.upsert(changed)
+        if days and windows:
+            _refresh_windows(windows, table, changed)
+        if days and day_spells:
+            day_spells.replace(days, _joined_up(table.read(days), GAP_MINUTES, "pickup_date"))
+
+    for stored in filter(None, (table, windows, day_spells)):
+        stored.create()
+    return [slots.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)]
 
 
-def sliding_windows(slots: DataFrame, length_minutes: int = 60) -> DataFrame:
+def _refresh_windows(windows: KeyedTable, slots: KeyedTable, changed: DataFrame) -> None:
+    """Upsert the windows that hold a changed slot. They reach less than a window's length beyond it."""
+    reach = _minutes(WINDOW_MINUTES - SLOT_MINUTES)
+    nearby = F.explode(F.array(F.to_date(F.col("slot_start") - reach), F.to_date(F.col("slot_start") + reach)))
+    current = sliding_windows(slots.read(slots.partitions_of(changed.select(nearby.alias("pickup_date")))))
+    windows.upsert(null_safe_join(current, sliding_windows(changed), windows.key, "left_semi"))
+
+
+def sliding_windows(slots: DataFrame, length_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Each zone's trips and revenue in the windows of ``length_minutes`` that start every quarter of an hour."""
     if length_minutes <= 0 or length_minutes % SLOT_MINUTES:
         raise ValueError(f"a window must last a positive multiple of {SLOT_MINUTES} minutes")
@@ -62,24 +104,35 @@ def sliding_windows(slots: DataFrame, length_minutes: int = 60) -> DataFrame:
     )
 
 
-def spells(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Each zone's runs of pickups that follow one another within ``gap_minutes``.
+def spells(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Each zone's runs of pickups that follow one another within ``gap_minutes``, for a gap of one's own choice.
 
-    No gap that long fits inside a slot, so spells break only between slots. The window over a zone
-    sees one row per slot, however many trips the zone has.
+    No gap that long fits inside a slot, so spells break only between slots.
     """
     if gap_minutes < SLOT_MINUTES:
         raise ValueError(f"a gap must be at least {SLOT_MINUTES} minutes")
-    in_order = Window.partitionBy("pickup_ntaname").orderBy("slot_start")
+    return across_midnight(_joined_up(slots, gap_minutes, "pickup_date"), gap_minutes)
+
+
+def across_midnight(day_spells: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The whole spells in a ``spell_table``. Only those near midnight are shuffled: two per zone and day at most."""
+    gap = _minutes(gap_minutes)
+    within_the_day = F.to_date(F.col("first_pickup") - gap) == F.to_date(F.col("last_pickup") + gap)
+    return day_spells.where(within_the_day).unionByName(_joined_up(day_spells.where(~within_the_day), gap_minutes))
+
+
+def _joined_up(stretches: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
+    """Join each zone's disjoint stretches of pickups where no lull parts them."""
+    in_order = Window.partitionBy("pickup_ntaname", *within).orderBy("first_pickup")
     after_a_lull = F.col("first_pickup") > F.lag("last_pickup").over(in_order) + _minutes(gap_minutes)
     return (
-        slots.withColumn("after_a_lull", after_a_lull)
+        stretches.withColumn("after_a_lull", after_a_lull)
         .withColumn("spell", F.count_if("after_a_lull").over(in_order))
-        .groupBy("pickup_ntaname", "spell")
+        .groupBy("pickup_ntaname", *within, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("trip_count").alias("trip_count"),
         )
-        .drop("spell")
+        .select(*ZONE_SPELLS)
     )

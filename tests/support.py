@@ -130,6 +130,9 @@ def duck(data_dir):
     connection = duckdb.connect()
     for name in TABLES:
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem not in TABLES:
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

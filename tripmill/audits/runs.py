@@ -95,13 +95,14 @@ def uncovered_days(dag_manifests: DataFrame, runs: DataFrame, as_of: date) -> Da
     scheduled = dag_manifests.where(F.col("schedule").rlike(EVERY_DAY) & ~F.col("catchup").eqNullSafe(True))
     starts = scheduled.groupBy("dag_file").agg(F.min(parse_iso_time(F.col("start_date"))).cast("date").alias("starts"))
 
-    # A run that never ended covers nothing, and neither does the mark at the end of each DAG's calendar.
+    # Two empty periods mark where each DAG's calendar begins and ends.
     today = date_literal(as_of)
-    covered_until = F.expr("if(ended_at IS NULL, period_start - 1, period_end) AS period_end")
+    triggered = sound_runs(runs.where(F.to_date("run_after") <= today))
+    marks = triggered.groupBy("dag_file").agg(F.explode(F.array(F.min("period_start"), today)).alias("mark"))
     periods = (
-        sound_runs(runs.where(F.to_date("run_after") <= today))
-        .select("dag_file", "period_start", covered_until)
-        .union(starts.select("dag_file", today, today - 1))
+        triggered.where("ended_at IS NOT NULL")
+        .select("dag_file", "period_start", "period_end")
+        .union(marks.selectExpr("dag_file", "mark", "mark - 1"))
         .where(F.col("period_start") <= today)
         .groupBy("dag_file", "period_start")
         .agg(F.max("period_end").alias("period_end"))

@@ -11,6 +11,7 @@ FOLDS = 5
 LASSO = 0.05
 RIDGE = 0.002
 
+NEW_COLUMNS = 100
 MAX_STEPS = 5_000
 TOLERANCE = 1e-4
 
@@ -31,6 +32,11 @@ class Sparse(NamedTuple):
         """The product of the transpose with a column vector."""
         return np.bincount(self.columns, self.values * residuals[self.rows], self.shape[1])
 
+    def only(self, chosen: np.ndarray) -> "Sparse":
+        """The matrix of the columns marked as ``chosen``."""
+        kept, renumbered = chosen[self.columns], np.cumsum(chosen) - 1
+        return Sparse((self.shape[0], chosen.sum()), self.rows[kept], renumbered[self.columns[kept]], self.values[kept])
+
     def with_column(self, values: np.ndarray) -> "Sparse":
         """The matrix with one more column on the right."""
         height, width = self.shape
@@ -42,19 +48,13 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit(features: Sparse, labels: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias for the ``used`` rows, by accelerated projected gradient descent.
-
-    As no weight is negative, adding harmless words to a text can dilute its evidence but never offset it.
-    """
-    if not labels[used].any():
-        return np.zeros(features.shape[1]), -np.inf
+def _descend(features: Sparse, labels: np.ndarray, used: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Improve the weights and, as their last entry, the bias by accelerated projected gradient descent."""
     features = features.with_column(np.ones(len(labels)))
-    is_weight = np.arange(features.shape[1]) < features.shape[1] - 1
+    is_weight = np.arange(len(start)) < len(start) - 1
     lowest = np.where(is_weight, 0, -np.inf)
-    step_sizes = 1 / (features.transposed_times(used * features.times(np.ones(len(lowest)))) / 4 + RIDGE)
-    weights = ahead = np.zeros(len(lowest))
-    momentum = 0
+    step_sizes = 1 / (features.transposed_times(used * features.times(np.ones(len(start)))) / 4 + RIDGE)
+    weights, ahead, momentum = start, start, 0
     for _ in range(MAX_STEPS):
         residuals = used * (_sigmoid(features.times(ahead)) - labels)
         gradient = features.transposed_times(residuals) + RIDGE * ahead + LASSO * is_weight
@@ -63,7 +63,30 @@ def _fit(features: Sparse, labels: np.ndarray, used: np.ndarray) -> tuple[np.nda
             break
         momentum = 0 if ((ahead - weights) / step_sizes) @ (weights - before) > 0 else momentum + 1
         ahead = weights + momentum / (momentum + 3) * (weights - before)
-    return weights[:-1], weights[-1]
+    return weights
+
+
+def _fit(features: Sparse, labels: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias for the ``used`` rows.
+
+    As no weight is negative, adding harmless words to a text can dilute its evidence but never offset it.
+    Most weights end at zero, so the descent runs on a working set of columns. Those outside it with the
+    steepest gradients join, once each, until no untried column would leave zero.
+    """
+    weights, bias, tried = np.zeros(features.shape[1]), 0.0, np.zeros(features.shape[1], bool)
+    if not labels[used].any():
+        return weights, -np.inf
+    lengths = np.sqrt(np.bincount(features.columns, features.values**2, len(weights)))
+    working = tried.copy()
+    while True:
+        *weights[working], bias = _descend(features.only(working), labels, used, np.append(weights[working], bias))
+        pull = features.transposed_times(used * (labels - _sigmoid(features.times(weights) + bias))) - LASSO
+        waiting = np.flatnonzero((pull > 0) & ~tried)
+        if not len(waiting):
+            return weights, bias
+        joining = waiting[np.argsort(-pull[waiting] / lengths[waiting], kind="stable")[:NEW_COLUMNS]]
+        working = weights > 0
+        working[joining] = tried[joining] = True
 
 
 @dataclass(frozen=True)

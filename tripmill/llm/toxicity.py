@@ -39,7 +39,10 @@ REFERENCE_WORDS = 100
 # A feature must double the odds of a category, with a G statistic that chance reaches once in 100,000.
 MIN_LIFT = 2
 MIN_SIGNIFICANCE = 20
+
+# The bounds of the training matrix. Features with the most evidence for their number of entries come first.
 MAX_FEATURES = 4_000
+MAX_ENTRIES = 2_000_000
 
 
 def _feature_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> Sparse:
@@ -108,8 +111,9 @@ def _telling_features(examples: DataFrame, labels: Sequence[str]) -> np.ndarray:
 
     scores = [significance(name, share) for name, share in zip(labels, shares) if share and share < 1]
     best = F.round(F.array_max(F.array(F.lit(0.0), *scores)), 6)
-    chosen = totals.where(best > MIN_SIGNIFICANCE).orderBy(best.desc(), "feature").take(MAX_FEATURES)
-    return np.array(sorted(row.feature for row in chosen), np.int64)
+    ranked = totals.where(best > MIN_SIGNIFICANCE).orderBy(F.desc(best / F.sqrt("texts")), "feature")
+    chosen = ranked.limit(MAX_FEATURES).toArrow()
+    return np.sort(chosen["feature"].to_numpy()[np.cumsum(chosen["texts"].to_numpy()) <= MAX_ENTRIES])
 
 
 def _training_rows(texts: pa.Array, features: np.ndarray) -> pa.Array:

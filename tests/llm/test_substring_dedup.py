@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, run_sql
@@ -29,6 +31,8 @@ def test_the_query_matches_sql(spark, corpus_dir):
 def test_results_equal_brute_force(spark, configure, monkeypatch, window, levels, vocabulary):
     configure(AS_ON_A_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(substring_dedup, "SENDER_PROBES", 200)
+    monkeypatch.setattr(substring_dedup, "OWNER_PROBES", 100)
+    monkeypatch.setattr(substring_dedup, "TASK_PROBES", 50)
     chance, source = random.Random(window), prose(400, vocabulary=vocabulary).split()
 
     def quotation():
@@ -50,6 +54,15 @@ def test_a_passage_is_cut_from_the_original_text(spark):
     assert [texts[1][span.first_char : span.end_char] for span in second.spans] == [passage]
 
 
+def test_probes_are_few_and_spread_evenly_over_their_owners():
+    batch = pa.record_batch({"address": [0], "doc_id": [1], "text": [prose(100_000)]})
+    (messages,) = substring_dedup._send([batch], lengths=[13], window=50, owners=10)
+    sizes = np.array([len(message["payload"]) for message in messages.to_pylist() if message["owner"] >= 0])
+
+    assert sizes.sum() < 2 * 100_000
+    assert len(sizes) == 10 and sizes.max() < 1.2 * sizes.mean()
+
+
 def test_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
     levels, run_level = [], substring_dedup._surviving
     monkeypatch.setattr(substring_dedup, "_surviving", lambda *given: levels.append(given[1]) or run_level(*given))

@@ -12,7 +12,6 @@ fingerprint once to its *owner*, however often it occurs, and the owner answers
 where they are. Fingerprints have 128 bits, so no two different windows are expected to collide in any corpus.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -31,6 +30,7 @@ from tripmill.operators.materialize import measured_snapshot
 
 SENDER_PROBES = 400_000
 OWNER_PROBES = 500_000
+TASK_PROBES = 20_000
 BYTES_PER_WORD = 5
 
 _MESSAGES = "owner bigint, sender bigint, payload binary"
@@ -88,7 +88,8 @@ def _probes(batch: pa.RecordBatch, lengths: Sequence[int], window: int) -> _Prob
     for short, long in pairwise(doubling_lengths(lengths[-1])):
         fingerprints = hash_pairs(fingerprints[:, : short - long], fingerprints[:, long - short :])
         first_probes = fingerprints if long == lengths[0] else first_probes
-    probes = _probe_starts(first_probes[0], starts, lengths, window)
+    # The low half picks the probes. The high half picks their owners, and must stay evenly spread for that.
+    probes = _probe_starts(first_probes[1], starts, lengths, window)
 
     shared = run_offsets(probes, starts - np.arange(len(starts)))
     leading = shared[:-1]
@@ -184,13 +185,19 @@ def _receive(answers: pa.Table) -> pa.Table:
 def _surviving(docs: DataFrame, lengths: Sequence[int], window: int, candidates: float) -> DataFrame:
     """Run the level whose probes have the last of ``lengths``, over about so many candidate windows."""
     expected_probes = candidates * 2 / (window - lengths[-1] + 2)
-    owners = max(2 * shuffle_partitions(docs), math.ceil(expected_probes / OWNER_PROBES))
+    tasks = min(shuffle_partitions(docs), int(expected_probes / TASK_PROBES) + 1)
+    owners = tasks * (int(expected_probes / (tasks * OWNER_PROBES)) + 1)
     final = lengths[-1] == window
+
+    # Owners weigh alike, so they are dealt out in turn. Hashing them would pile up several in some tasks.
+    task = F.pmod(F.when(F.col("owner") >= 0, F.col("owner")).otherwise(F.hash("sender")), tasks).cast("int")
     return (
         docs.where("doc_id IS NOT NULL")
         .mapInArrow(partial(_send, lengths=lengths, window=window, owners=owners), _MESSAGES)
-        .groupBy("owner")
-        .applyInArrow(lambda messages: _answer(messages, final), _MESSAGES)
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "owner")
+        .applyInArrow(lambda messages: _answer(messages.drop_columns("task"), final), _MESSAGES)
         .groupBy("sender")
         .applyInArrow(_receive, "address bigint, candidates binary, windows bigint")
     )

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_filtered, documents, edited, prose, stored_rows, with_clashing_columns
 from tests.support import AS_ON_A_CLUSTER, assert_rows
-from tripmill.llm import near_dedup, queries
+from tripmill.llm import near_buckets, near_dedup, queries
 from tripmill.llm.hyperminhash import Similarity, estimate_jaccard, registers_of, shingle_sets
 from tripmill.llm.near_dedup import drop_near_copies, find_near_copies
 
@@ -43,11 +43,12 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     assert_rows(queries.near_copies(spark, corpus_dir), [(*row, row[0] == row[2]) for row in expected])
 
 
-@pytest.mark.parametrize("cell_nodes, tile_nodes", [(256, 1_024), (2, 16)])
-def test_crowded_buckets_and_chains_lose_no_link(spark, configure, monkeypatch, cell_nodes, tile_nodes):
+@pytest.mark.parametrize("cell_nodes, crowd_nodes", [(256, 256), (2, 1_000), (2, 3)])
+def test_crowded_buckets_and_chains_lose_no_link(spark, configure, monkeypatch, cell_nodes, crowd_nodes):
     configure(AS_ON_A_CLUSTER | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    monkeypatch.setattr(near_dedup, "CELL_NODES", cell_nodes)
-    monkeypatch.setattr(near_dedup, "TILE_NODES", tile_nodes)
+    monkeypatch.setattr(near_buckets, "CELL_NODES", cell_nodes)
+    monkeypatch.setattr(near_buckets, "TILE_NODES", 8 * cell_nodes)
+    monkeypatch.setattr(near_buckets, "CROWD_NODES", crowd_nodes)
     chance = random.Random(0)
     crowd = [edited(prose(100), chance.randrange(2, 9), seed) for seed in range(250)]
     lookalikes = [f"{prose(70, seed=1)} {prose(15, seed + 100)}" for seed in range(100)]
@@ -55,11 +56,28 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, configure, monkeypatch,
     for seed in range(40):
         chain.append(edited(chain[-1], 3, seed))
     texts = [*crowd, *crowd[:20], *lookalikes, *(edited(text, 4) for text in lookalikes[:10]), *chain]
+    texts.append(prose(69, seed=1))
     rows = list(enumerate(chance.sample(texts, len(texts))))
 
     assert_rows(find_near_copies(documents(spark, rows), 2).drop("kept"), grouped_by_brute_force(rows, 2))
 
 
+def test_a_crowd_that_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    askers, tiles_of = [], near_dedup.tiles_of
+
+    def counting_tiles(unsettled, profiles):
+        askers.append(unsettled.agg({"askers": "max"}).first()[0])
+        return tiles_of(unsettled, profiles)
+
+    monkeypatch.setattr(near_dedup, "tiles_of", counting_tiles)
+    rows = [(number, f"{prose(70, seed=10_000)} {prose(15, number)}") for number in range(3_000)]
+    rows.append((3_000, edited(rows[7][1], 1)))
+    found = find_near_copies(documents(spark, rows), 2).where("NOT kept").select("doc_id", "component_id")
+
+    assert_rows(found, [(3_000, 7)])
+    assert askers[0] <= near_buckets.CROWD_NODES
+
+
 def test_the_threshold_is_exact(spark):
     words = prose(1_004).split()
     texts = ["a b c d e f g h i", "A B c d e f g h", " ".join(words), " ".join(words[:803]), " ".join(words[200:])]

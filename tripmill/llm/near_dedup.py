@@ -5,7 +5,8 @@
    there with its near copies. This joins most of each group, however large, at a cost linear in its size.
 3. A bucket is settled if all its nodes are now connected. In the others, each node outside the
    bucket's main group is compared with all the rest, by sketch and in bounded *tiles*. Where the
-   estimate allows a link, one text visits the other's cell.
+   estimate allows a link, one text visits the other's cell. A crowd of such nodes is first thinned
+   out by an exact bound, so that texts which merely share a template are not compared.
 
 Every link is confirmed on the whole shingle sets, and no bucket is capped or skipped. Only the texts of
 nodes that share a bucket are shuffled.
@@ -13,10 +14,11 @@ nodes that share a bucket are shuffled.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.hyperminhash import Similarity
+from tripmill.llm.near_buckets import bucket_members, cells_of, meetings_of, tiles_of, unsettled_members
 from tripmill.llm.near_links import LINKS, SKETCHES, VISITS, link_cells, plan_visits, sketch
 from tripmill.llm.pinned import Pinned
 from tripmill.llm.texts import valid_text
@@ -25,27 +27,6 @@ from tripmill.operators.groups import map_small_groups
 from tripmill.operators.joins import salted_join
 from tripmill.operators.materialize import snapshot
 
-CELL_NODES = 256
-CELL_SHINGLES = 2_000_000
-TILE_NODES = 1_024
-
-
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``node`` and ``bucket`` for buckets of several nodes, with the bucket's ``size`` and its number of ``cells``."""
-    entries = sketches.select("node", F.explode("buckets").alias("bucket"), "n_shingles")
-    cells = F.ceil(F.greatest(F.count("*") / CELL_NODES, F.sum("n_shingles") / CELL_SHINGLES))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), cells.alias("cells")).where("size > 1")
-    return salted_join(entries.drop("n_shingles"), shared, ["bucket"])
-
-
-def _cells(members: DataFrame) -> DataFrame:
-    """Each node's ``home`` cell in its largest bucket, and an ``annex`` in the next, which ties the cells together."""
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "bucket"), "cells"))
-    by_size = F.sort_array(F.collect_list(F.struct("size", "bucket", cell.alias("cell"))), asc=False)
-    largest, second = F.get("buckets", 0), F.get("buckets", 1)
-    ranked = members.groupBy("node").agg(by_size.alias("buckets"))
-    return ranked.select("node", largest.cell.alias("home"), F.when(second.size > 2, second.cell).alias("annex"))
-
 
 def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ordered = texts.repartition("cell").sortWithinPartitions("cell", F.desc("stays"), "label")
@@ -53,42 +34,11 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return ordered.select("cell", "label", "asks", "stays", "text").mapInArrow(linking, LINKS)
 
 
-def _tiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Cut each unsettled bucket into a grid, with a row per lane of outsiders and a column per lane of all nodes."""
-    labelled = snapshot(members.join(profiles.select("node", "label"), "node").drop("cells"))
-    groups = labelled.groupBy("bucket", "label").count()
-    main = F.max(F.struct("count", "label"))
-    totals = groups.groupBy("bucket").agg(main.label.alias("main"), (F.sum("count") - main["count"]).alias("outsiders"))
-    unsettled = salted_join(labelled, totals.where("outsiders > 0"), ["bucket"]).join(profiles.drop("label"), "node")
-
-    rows, columns = F.ceil(F.col("outsiders") / TILE_NODES), F.ceil(F.col("size") / TILE_NODES)
-    own_row, own_column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
-    asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: F.xxhash64("bucket", own_row, column))
-    staying = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: F.xxhash64("bucket", row, own_column))
-    roles = {"asking": F.when(F.col("label") != F.col("main"), asking).otherwise(F.array()), "staying": staying}
-    placed = unsettled.withColumns(roles).withColumn("tile", F.explode(F.array_union("asking", "staying")))
-    asks, stays = (F.array_contains(role, F.col("tile")) for role in roles)
-    return placed.select("tile", *profiles.columns, asks.alias("asks"), stays.alias("stays"))
-
-
-def _meetings(visits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each host's text in its home cell, and each guest's once in every cell that it visits."""
-    cells = F.array_distinct(F.flatten(F.collect_list("visits")))
-    plans = visits.groupBy("node").agg(F.max("hosts").alias("hosts"), cells.alias("visits"))
-
-    def role(cell: Column, guest: bool) -> Column:
-        return F.struct(cell.alias("cell"), F.lit(guest).alias("asks"), F.lit(not guest).alias("stays"))
-
-    hosting = F.when(F.col("hosts"), F.array(role(F.col("home"), guest=False))).otherwise(F.array())
-    roles = F.concat(hosting, F.transform("visits", lambda cell: role(cell, guest=True)))
-    return plans.join(texts, "node").select("label", "text", F.inline(roles))
-
-
 def _components(pinned: Pinned, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` for every node that shares a bucket."""
-    members = snapshot(_bucket_members(sketches))
-    housed = pinned.attach(_cells(members).withColumn("address", F.col("node"))).where("node IS NOT NULL")
-    texts = snapshot(housed.select("node", "home", "annex", "row.text"))
+    members = snapshot(bucket_members(sketches))
+    housed = pinned.attach(cells_of(members).withColumn("address", F.col("node"))).where("node IS NOT NULL")
+    texts = snapshot(housed.select("node", "home", "annex", valid_text("row.text").alias("text")))
 
     residents = texts.selectExpr(
         "explode(array_compact(array(home, annex))) AS cell", "node AS label", "true AS asks", "true AS stays", "text"
@@ -100,9 +50,10 @@ def _components(pinned: Pinned, sketches: DataFrame, similarity: Similarity) ->
         .select("node", F.coalesce("component", "node").alias("label"), "home", "n_shingles", "registers")
     )
 
-    visits = map_small_groups(_tiles(members, profiles), "tile", partial(plan_visits, similarity=similarity), VISITS)
-    labels = profiles.select("node", "label")
-    merged = weak_components(_links(_meetings(visits, texts.join(labels, "node")), similarity))
+    labels, texts = profiles.select("node", "label"), texts.select("node", "text").join(profiles, "node")
+    tiles = tiles_of(unsettled_members(members, labels, texts, similarity), profiles)
+    visits = map_small_groups(tiles, "tile", partial(plan_visits, similarity=similarity), VISITS)
+    merged = weak_components(_links(meetings_of(visits).join(texts, "node"), similarity))
     relabelled = salted_join(labels, merged.withColumnRenamed("node", "label"), ["label"], "left")
     return relabelled.select("node", F.coalesce("component", "label").alias("component"))
 
@@ -115,7 +66,8 @@ def _verdicts(pinned: Pinned, similarity: Similarity) -> DataFrame:
     nodes = rows.groupBy("content").agg(F.min("own").alias("first")).withColumn("node", F.col("first.address"))
 
     distinct = pinned.attach(nodes.selectExpr("node AS address", "node")).where("node IS NOT NULL")
-    sketches = snapshot(distinct.select("node", "row.text").mapInArrow(partial(sketch, similarity=similarity), SKETCHES))
+    distinct = distinct.select("node", valid_text("row.text").alias("text"))
+    sketches = snapshot(distinct.mapInArrow(partial(sketch, similarity=similarity), SKETCHES))
     components = _components(pinned, sketches, similarity)
 
     nodes = nodes.join(sketches.select("node", "n_shingles"), "node").join(components, "node", "left")

@@ -9,13 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tripmill.llm.arrays import as_lists, offsets_of, run_offsets
+from tripmill.llm.arrays import as_lists, offsets_of, row_numbers, run_offsets
 from tripmill.llm.hyperminhash import BUCKETS, Similarity, registers_of, shingle_sets
 from tripmill.llm.texts import sliced_batches, to_bytes
 
 SKETCHES = "node bigint, n_shingles bigint, registers binary, buckets array<bigint>"
 LINKS = "src bigint, dst bigint"
-VISITS = "node bigint, hosts boolean, visits array<bigint>"
+VISITS = "node bigint, hosts bigint, visits array<bigint>"
+HOLDERS = "shingle bigint, first bigint, last bigint"
 
 LINKS_PER_BATCH = 10_000
 
@@ -45,6 +46,15 @@ def sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
         )
 
 
+def shingle_holders(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """``HOLDERS``: for each distinct shingle of a slice of texts, the first and last ``node`` that has it."""
+    for batch in sliced_batches(batches):
+        shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
+        held = pa.table({"shingle": shingles.view(np.int64), "node": batch["node"].take(row_numbers(offsets))})
+        ends = held.group_by("shingle", use_threads=False).aggregate([("node", "min"), ("node", "max")])
+        yield from ends.rename_columns({"node_min": "first", "node_max": "last"}).to_batches()
+
+
 def _texts(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[_Text]:
     for batch in sliced_batches(batches):
         shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -115,5 +125,5 @@ def plan_visits(tiles: pa.Table, similarity: Similarity) -> pa.Table:
             for guest in partners[~commoner]:
                 hosts[row] = True
                 visits[guest].add(int(home[row]))
-    planned = pa.table({"node": node, "hosts": hosts, "visits": pa.array(visits, pa.list_(pa.int64()))})
-    return planned.filter(hosts | np.fromiter(map(bool, visits), bool))
+    planned = {"node": node, "hosts": pa.array(home, mask=~hosts), "visits": pa.array(visits, pa.list_(pa.int64()))}
+    return pa.table(planned).filter(hosts | np.fromiter(map(bool, visits), bool))

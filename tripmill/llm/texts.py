@@ -37,11 +37,17 @@ def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return starmap(slice, pairwise(run_offsets(filled // limit).tolist()))
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and Arrow would keep the task's peak memory for as long."""
+    pa.default_memory_pool().release_unused()
+
+
 def sliced_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that each hold a bounded amount of text."""
     for batch in batches:
         for part in slices(pc.binary_length(batch[column])):
             yield batch[part]
+    _release_memory()
 
 
 def map_texts(
@@ -53,6 +59,7 @@ def map_texts(
         for texts in batches:
             for part in slices(pc.binary_length(texts), slice_bytes):
                 yield function(texts[part])
+        _release_memory()
 
     # Without this mark, Spark would copy the call into every filter on its result and run it again there.
     return F.arrow_udf(apply_to_slices, result_type).asNondeterministic()(valid_text(text))

@@ -11,7 +11,7 @@ def odd_tables():
         {"doc_id": doc_id, "text": text, "lang": ("en", None)[number % 2], "source": None, "n_chars": None} | extras
         for number, (doc_id, text) in enumerate([*ODD_ROWS, (20, prose(75, seed=4).upper()), (21, prose(90, seed=5))])
     ]
-    items = [(1, prose(12, seed=5)), (1, prose(12, seed=5)), (10, "ONE!"), (None, prose(11, seed=6)), (3, None), (4, "?")]
+    items = [*[(1, prose(12, seed=5))] * 2, (10, "ONE!"), (None, prose(11, seed=6)), (3, None), (4, "?")]
     labels = [(4, 1, 0), (4, None, 0), (2, 0, 0), (None, 1, 1), (3, 1, None), (999, 1, 1)]
     return {
         "documents": pa.Table.from_pylist(docs),

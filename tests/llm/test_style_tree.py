@@ -30,7 +30,7 @@ def article_of(page):
 
 
 def extracted(spark, pages_by_host):
-    pages = [(f"https://{host}/{number}", page) for host, own in pages_by_host.items() for number, page in enumerate(own)]
+    pages = [(f"https://{host}/{n}", page) for host, own in pages_by_host.items() for n, page in enumerate(own)]
     table = documents(spark, [(number, *page) for number, page in enumerate(pages)], schema=PAGES)
     return [row.text for row in extract_main_text(table).sort("page_id").collect()]
 
@@ -87,10 +87,10 @@ def test_copies_do_not_turn_an_article_into_template(spark):
         ("<p>one<svg><text>no</text></svg> two<svg/> three<button>no</button>", "one two three"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span>d<p class='cut", "a b c d"),
         ("<header>no</header><article><header><h1>Title</h1></header>Body<footer>no</footer></article>", "Title Body"),
-        ("<main>Story<div class='ad-slot'>no</div><form>no</form><aside>no</aside>end</main><div>no</div>", "Story end"),
+        ("<main>Story<div class='ad-slot'>no</div><form>no</form><aside>no</aside>end</main><p>no</p>", "Story end"),
         ("<div>Story</div><div id='userComments'><article>a far longer reader comment</article></div>", "Story"),
         ("<div class='has-sidebar'><article><h1>Hi</h1></article><div class='sidebar'>not this</div></div>", "Hi"),
-        ("<form><h1>Title</h1><p>A page that is one big form</p></form><nav>no</nav>", "Title A page that is one big form"),
+        ("<form><h1>Title</h1><p>A page that is a form</p></form><nav>no</nav>", "Title A page that is a form"),
         ("<div><a>Home</a> <a>About</a></div><div>Text with <a>a link</a> in it</div>", "Text with a link in it"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),

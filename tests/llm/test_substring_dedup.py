@@ -47,7 +47,7 @@ def test_results_equal_brute_force(spark, configure, monkeypatch, window, levels
 def test_a_passage_is_cut_from_the_original_text(spark):
     passage = prose(50)
     texts = [f"a {passage} b", f" é\t{passage}\n\nend\n", f"x {passage.rpartition(' ')[0]} y", f"{prose(50, 1)} " * 2]
-    first, second, short, doubled = remove_repeated_passages(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    first, second, short, doubled = sorted(remove_repeated_passages(documents(spark, enumerate(texts))).collect())
 
     assert [row.text for row in (first, short, doubled)] == [texts[0], *texts[2:]]
     assert (second.n_words, second.n_removed, second.text) == (52, 50, " é\tend\n")

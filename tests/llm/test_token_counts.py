@@ -13,7 +13,7 @@ from tripmill.llm import queries
 from tripmill.llm.tables import BYTE_BPE_FILE, tokenizer_path
 from tripmill.llm.token_counts import ByteBpe, count_tokens
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "a", "aa", "the", "'s", "'LL", "0", "=", "é", "<|endoftext|>", "<|"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "a", "aa", "he", "'s", "'LL", "0", "=", "é", "<|endoftext|>", "<|"])
 CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
 
 

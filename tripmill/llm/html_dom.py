@@ -40,8 +40,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
-# Eight digits are beyond Unicode already, and Python refuses to read thousands.
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# A character number of eight digits is beyond Unicode already, and Python refuses to read thousands.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -87,7 +87,7 @@ class _TreeBuilder:
     def add_text(self, raw: str) -> None:
         element = self.stack[-1][1]
         if not element.hidden:
-            self.pending.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
+            self.pending.append(html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             if self.in_link:
                 element.link_chars += len(" ".join(self.pending[-1].split()))
 

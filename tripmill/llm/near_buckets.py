@@ -44,14 +44,15 @@ def _thinned(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """
     texts = texts.join(crowds.select("node"), "node", "left_semi")
     holders = texts.select("node", "text").mapInArrow(partial(shingle_holders, similarity=similarity), HOLDERS)
-    sole = holders.groupBy("shingle").agg(F.min("first").alias("node"), F.max("last").alias("last")).where("node = last")
-    counted = texts.select("node", "n_shingles").join(sole.groupBy("node").count(), "node", "left")
+    ends = holders.groupBy("shingle").agg(F.min("first").alias("node"), F.max("last").alias("last"))
+    counted = texts.select("node", "n_shingles").join(ends.where("node = last").groupBy("node").count(), "node", "left")
+    private = F.zeroifnull("count")
 
     def reaches_threshold(further_shingles: Column | int) -> Column:
-        shared = F.col("n_shingles") - F.zeroifnull("count")
+        shared = F.col("n_shingles") - private
         return 100 * shared >= similarity.percent * (F.col("n_shingles") + further_shingles)
 
-    linkable = counted.where(reaches_threshold(0)).select("node", reaches_threshold(F.zeroifnull("count")).alias("tight"))
+    linkable = counted.where(reaches_threshold(0)).select("node", reaches_threshold(private).alias("tight"))
     remaining = snapshot(crowds.drop("size", "askers").join(linkable, "node"))
     totals = remaining.groupBy("bucket").agg(
         F.count("*").alias("size"),

@@ -34,7 +34,7 @@ FEATURE_BITS = 22
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # Counts are divided by the root of a text's length in units of this many words, if it is longer.
-REFERENCE_WORDS = 100
+UNIT_WORDS = 100
 
 # A feature must double the odds of a category, with a G statistic that chance reaches once in 100,000.
 MIN_LIFT = 2
@@ -61,7 +61,7 @@ def _feature_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> Sparse
     keys = np.sort(np.concatenate(keys))
     runs = run_offsets(keys)
     rows, features = np.divmod(keys[runs[:-1]], 1 << FEATURE_BITS)
-    scale = np.sqrt(np.maximum(words.counts / REFERENCE_WORDS, 1))
+    scale = np.sqrt(np.maximum(words.counts / UNIT_WORDS, 1))
     return Sparse((len(texts), 1 << FEATURE_BITS), rows, features, np.diff(runs) / scale[rows])
 
 

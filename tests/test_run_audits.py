@@ -19,7 +19,7 @@ def test_a_job_is_stale_only_through_the_writes_of_others(spark):
         {"job_id": name, "outcome": "success", "started_at": at(f"2015-09-01 0{a}"), "ended_at": at(f"2015-09-01 0{b}")}
         for name, (a, b) in hours.items()
     ]
-    attempts.append({"job_id": "load", "outcome": "failed", "started_at": at("2015-09-02"), "ended_at": at("2015-09-03")})
+    attempts.append({"job_id": "load", "outcome": "failed", "ended_at": at("2015-09-03")})
 
     assert_rows(
         stale_jobs(frame(spark, "job_manifests", jobs), frame(spark, "task_runs", attempts)),

@@ -16,7 +16,7 @@ from tripmill.lineage.assets import member_assets
 from tripmill.operators.joins import Lookup
 from tripmill.operators.materialize import snapshot
 
-# The most pairs of job and asset that a DAG may have for one task to traverse it: a few megabytes.
+# The most pairs of job and asset that a DAG may have for one task to traverse it: about 100 MB.
 SMALL_DAG_ROWS = 50_000
 
 Traversal = Callable[..., DataFrame]

@@ -19,7 +19,7 @@ def premature_starts(
         .groupBy("run_id", F.col("job_id").alias("producer"))
         .agg(F.min("ended_at").alias("ready_at"))
     )
-    edges = snapshot(lineage_edges(dag_manifests, job_manifests).selectExpr("dag_file", "consumer AS job_id", "producer"))
+    edges = snapshot(lineage_edges(dag_manifests, job_manifests).withColumnRenamed("consumer", "job_id"))
     started = task_runs.where("started_at IS NOT NULL").select("attempt_id", "run_id", "job_id", "started_at")
     awaited = fan_out_join(started.join(dag_runs.select("run_id", "dag_file"), "run_id"), edges, ["dag_file", "job_id"])
     # The other two joins do not fan out, so their hot keys are left to adaptive execution. It only splits a

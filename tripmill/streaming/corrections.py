@@ -71,8 +71,8 @@ class CorrectedTrips:
         """
         arriving = Lookup.of(latest_changes(changes))
         known = arriving.join(self.versions.read(self.versions.partitions_of(arriving.rows)), ["trip_id"], "left_semi")
-        precedence = F.struct("changed_at", "change_id")
-        before = known.groupBy("trip_id").agg(F.max(precedence).alias("held"), F.collect_set("pickup_date").alias("old"))
+        precedence, old_dates = F.struct("changed_at", "change_id"), F.collect_set("pickup_date").alias("old")
+        before = known.groupBy("trip_id").agg(F.max(precedence).alias("held"), old_dates)
         new_date = F.when(is_valid() & (F.col("change_type") != "delete"), pickup_date())
         winners = arriving.rows.join(before, "trip_id", "left").where(F.isnull("held") | (precedence > F.col("held")))
         winners = snapshot(winners.withColumn("pickup_date", new_date))

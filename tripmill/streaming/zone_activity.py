@@ -27,7 +27,8 @@ ZONE_SLOTS = SLOT_KEY | {
     "first_pickup": "timestamp_ntz",
     "last_pickup": "timestamp_ntz",
 }
-ZONE_WINDOWS = {"window_start": "timestamp_ntz", "pickup_ntaname": "string", "trip_count": "bigint", "revenue": "double"}
+WINDOW_KEY = {"window_start": "timestamp_ntz", "pickup_ntaname": "string"}
+ZONE_WINDOWS = WINDOW_KEY | {"trip_count": "bigint", "revenue": "double"}
 ZONE_SPELLS = {name: ZONE_SLOTS[name] for name in ("pickup_ntaname", "first_pickup", "last_pickup", "trip_count")}
 
 
@@ -42,7 +43,7 @@ def slot_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     """The ``sliding_windows``, by the day on which they start."""
-    return KeyedTable(spark, path, ZONE_WINDOWS, ["window_start", "pickup_ntaname"], "unix_date(date(window_start))")
+    return KeyedTable(spark, path, ZONE_WINDOWS, list(WINDOW_KEY), "unix_date(date(window_start))")
 
 
 def spell_table(spark: SparkSession, path: str) -> KeyedTable:

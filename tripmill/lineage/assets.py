@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, or_empty
-from tripmill.operators.joins import fan_out_join
+from tripmill.operators.joins import fan_out_join, has_many_pairs
 from tripmill.operators.materialize import snapshot
 
 
@@ -79,8 +79,15 @@ def edges_of(usage: DataFrame, join: Callable[..., DataFrame] = fan_out_join) ->
 
 
 def lineage_edges(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:
-    """Each DAG's dependencies: an edge leads from a job to another that reads one of its outputs."""
-    return edges_of(snapshot(member_assets(dag_manifests, job_manifests)))
+    """Each DAG's dependencies: an edge leads from a job to another that reads one of its outputs.
+
+    The assets are counted per DAG only if one of them is crowded in the catalogue as a whole.
+    """
+    usage = member_assets(dag_manifests, job_manifests)
+    crowded = has_many_pairs(F.expr("count_if(direction = 'in')"), F.expr("count_if(direction = 'out')"))
+    if declarations(job_manifests).groupBy("asset").agg(crowded.alias("crowded")).where("crowded").isEmpty():
+        return edges_of(usage, DataFrame.join)
+    return edges_of(snapshot(usage))
 
 
 def dag_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Iterable[str], how: s
     return null_safe_join(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def has_many_pairs(lefts: Column, rights: Column) -> Column:
+    """Whether ``fan_out_join`` splits a key with so many rows on each side."""
+    return lefts.cast("double") * rights > 2 * CELL_PAIRS
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> DataFrame:
     """An inner join of two sets of distinct rows, in which a key may have many rows on both sides.
 
@@ -96,7 +101,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Data
     keys, tasks = list(keys), shuffle_partitions(left)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False))).dropna()
     sizes = sides.groupBy(*keys).agg(F.count_if("_is_left").alias("lefts"), F.expr("count_if(NOT _is_left) AS rights"))
-    heavy = sizes.where(F.col("lefts").cast("double") * F.col("rights") > 2 * CELL_PAIRS)
+    heavy = sizes.where(has_many_pairs(F.col("lefts"), F.col("rights")))
     rows, columns = {}, {}
     for slot, lefts, rights in heavy.groupBy(_slot(keys)).agg(F.max("lefts"), F.max("rights")).collect():
         cells = min(math.ceil(lefts * rights / CELL_PAIRS), CELLS_PER_TASK * tasks)

@@ -243,3 +243,10 @@ def test_start_dates_are_compiled_to_utc(spark, tmp_path):
     compile_dags(manifests, frame(spark, "job_manifests", [job("a")]), f"{tmp_path}/out")
 
     assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/dags"), "start_date", "starts_at")) == starts
+
+
+def test_programs_outside_the_repository_are_marked(spark, tmp_path):
+    paths = {"a.py": False, "a/../b..py": False, "/a.py": True, "../a/b.py": True, ".//a/../../b/c.py": True}
+    publish_catalog(frame(spark, "job_manifests", [job(path, application=path) for path in paths]), f"{tmp_path}/out")
+
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/jobs"), "application", "outside_repository")) == paths

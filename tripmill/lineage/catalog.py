@@ -18,6 +18,15 @@ def content_faults() -> dict[str, Column]:
     }
 
 
+def leaves_repository(path: Column) -> Column:
+    """Whether a program's path is absolute or climbs above the folder it starts from. Links are not followed."""
+
+    def descend(depth: Column, name: Column) -> Column:
+        return F.when((depth < 0) | name.isin("", "."), depth).when(name == "..", depth - 1).otherwise(depth + 1)
+
+    return path.startswith("/") | (F.aggregate(F.split(path, "/"), F.lit(0), descend) < 0)
+
+
 def check_job_manifests(job_manifests: DataFrame) -> DataFrame:
     """Add each manifest's ``status``: its first fault, or ``ok``. Of several with one id, the first file has it."""
     repeated_ids = (
@@ -34,10 +43,11 @@ def publish_catalog(job_manifests: DataFrame, folder: str) -> DataFrame:
     """Write three tables below the new ``folder`` and return the last.
 
     ``jobs`` has the sound manifests, ``job_assets`` their inputs and outputs as rows, and ``report``
-    the status of every file.
+    the status of every file. In ``jobs``, ``outside_repository`` marks programs that must not be launched.
     """
     checked = check_job_manifests(job_manifests)
-    sound = write_table(checked.where(F.col("status") == "ok").drop("status"), f"{folder}/jobs")
+    flagged = checked.withColumn("outside_repository", leaves_repository(F.col("application")))
+    sound = write_table(flagged.where(F.col("status") == "ok").drop("status"), f"{folder}/jobs")
     write_table(declarations(sound), f"{folder}/job_assets")
     counts = [F.size(or_empty(F.col(f"{side}s"))).alias(f"{side}_count") for side in ("input", "output")]
     return write_table(checked.select("job_file", "job_id", "status", *counts), f"{folder}/report")

@@ -51,6 +51,11 @@ def epoch_seconds(column: str) -> Column:
     return F.expr(f"if({column} >= {_EPOCH}, unix_timestamp({column}), {cut_downwards})")
 
 
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """The whole seconds from ``start`` to an ``end`` that is not before it."""
+    return (end - start).cast("long")
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)

@@ -19,15 +19,68 @@ SMALL_GROUP_ROWS = 100_000
 Percentiles = Mapping[str, tuple[str, int]]
 
 
+def in_slices(rows: DataFrame, order: Iterable[str]) -> DataFrame:
+    """Add ``_slice``, which cuts the rows into stretches of similar size and rises with ``order``.
+
+    A snapshot pins each row to its slice. The boundaries come from a sample and would differ between uses.
+    """
+    return snapshot(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def with_preceding(
+    sliced: DataFrame,
+    keys: Iterable[str],
+    order: Iterable[str],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add named ``sums`` and ``maxima`` over the rows before each row in its group: 0 and null for the first.
+
+    The rows must be ``in_slices`` that follow ``keys`` and ``order``, and must not tie in both.
+    """
+    keys, sums, maxima = list(keys), sums or {}, maxima or {}
+    values, aggregates = {**sums, **maxima}, dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a slice can have begun earlier, so this has at most one row per slice.
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*[aggregate(values[name]).alias(f"_{name}") for name, aggregate in aggregates.items()])
+        .select(
+            *keys,
+            "_slice",
+            F.count("*").over(slices).alias("_earlier_slices"),
+            *[aggregate(f"_{name}").over(slices).alias(f"_{name}") for name, aggregate in aggregates.items()],
+        )
+        .where("_earlier_slices > 0")
+        .drop("_earlier_slices")
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(F.sum(sums[name]).over(in_slice)) + F.zeroifnull(f"_{name}") for name in sums}
+    peaks = {name: F.greatest(F.max(maxima[name]).over(in_slice), f"_{name}") for name in maxima}
+    joined = null_safe_join(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
+    return joined.withColumns(totals | peaks).drop(*[f"_{name}" for name in values])
+
+
+def with_next(rows: DataFrame, keys: Iterable[str], column: str, name: str) -> DataFrame:
+    """Add ``name``, the next greater value of ``column`` in each row's group. The values must be distinct."""
+    keys = list(keys)
+    sliced = in_slices(rows, [*keys, column])
+    # A group goes on in a later slice only at that slice's first row, so one value per slice is broadcast.
+    heads = sliced.groupBy("_slice").agg(F.min(F.struct(*keys, column)).alias("head")).select("head.*")
+    resumed = F.broadcast(heads.groupBy(*keys).agg(F.collect_list(column).alias("_heads")))
+    in_slice = F.lead(column).over(Window.partitionBy(*keys, "_slice").orderBy(column))
+    in_later_slice = F.array_min(F.filter("_heads", lambda head: head > F.col(column)))
+    joined = null_safe_join(sliced.withColumn(name, in_slice), resumed, keys, "left")
+    return joined.withColumn(name, F.coalesce(name, in_later_slice)).drop("_slice", "_heads")
+
+
 def running_totals(rows: DataFrame, keys: Iterable[str], order: Iterable[str], amounts: Iterable[str]) -> DataFrame:
     """Add ``running_<amount>`` and ``total_<amount>``, the sums up to each row and over its whole group.
 
     Rows that tie in ``order`` are summed together and stay in one slice, so aggregate them first.
     """
     keys, order, amounts = list(keys), list(order), list(amounts)
-    # The snapshot pins each row to its slice. The boundaries come from a sample and would differ
-    # between the two uses below.
-    sliced = snapshot(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = in_slices(rows, [*keys, *order])
 
     group = Window.partitionBy(*keys)
     subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in amounts])

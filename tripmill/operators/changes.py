@@ -25,6 +25,14 @@ def latest_changes(changes: DataFrame, *aggregates: Column) -> DataFrame:
     return changes.where(is_usable()).groupBy("trip_id").agg(winner, *aggregates).select("*", "winner.*").drop("winner")
 
 
+def successive_changes(changes: DataFrame) -> DataFrame:
+    """The usable changes that ever take effect: of those to one trip at one time, that with the greatest id."""
+    key = ["trip_id", "changed_at"]
+    state = F.struct(*[name for name in TABLES["trip_changes"] if name not in key])
+    winners = changes.where(is_usable()).groupBy(*key).agg(F.max_by(state, "change_id").alias("winner"))
+    return winners.select(*key, "winner.*")
+
+
 def new_records(changes: DataFrame) -> DataFrame:
     """The trip records that changes bring. Inserts and updates both carry a trip's whole new state."""
     return changes.where("change_type != 'delete'").selectExpr(*TRIP_RECORD)

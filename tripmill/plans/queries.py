@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.daily_stats import daily_trip_stats
 from tripmill.period import Period
-from tripmill.plans import chain, compact, corrections, intake, rebuild, refresh, replay
+from tripmill.plans import chain, compact, corrections, history, intake, payments, rebuild, refresh, replay
 from tripmill.sources.monthly_table import Mart, TripTable
 from tripmill.sources.storage import fresh_folder
 from tripmill.sources.tables import DAILY_STATS, MART_KEY, TRIP_RECORD, read_table
@@ -127,3 +127,18 @@ def mart_corrections(spark: SparkSession, data_dir: str, run_time: datetime = RU
     mart = Mart(spark, f"{folder}/mart")
     mart.append(daily_trip_stats(trips, processed_at=run_time))
     return corrections.correct_mart(trips, changes, mart, f"{folder}/feed", run_time)
+
+
+def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored revenue per day, zone and payment type, split into its parts, with the totals that do not add up."""
+    mart = Mart(spark, fresh_folder(spark, "payments"), payments.PAYMENT_STATS, payments.PAYMENT_KEY)
+    payments.rebuild_payments(read_table(spark, data_dir, "trips"), mart)
+    return mart.read().select(*payments.PAYMENT_STATS)
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions of all trips, each with the time span in which it held."""
+    trips, changes = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_changes")
+    table = TripTable(spark, fresh_folder(spark, "history"), history.TRIP_VERSION)
+    table.overwrite(history.trip_versions(trips, changes))
+    return table.read().select(*history.TRIP_VERSION)

@@ -119,3 +119,33 @@ SELECT pickup_date, pickup_ntaname,
        old_trips, new_trips, old_avg_total, new_avg_total
 FROM touched
 """
+
+PAYMENT_MART = f"""
+WITH {VALID},
+known AS (
+    SELECT pickup_date, pickup_ntaname, payment_type,
+           CASE WHEN isfinite(COLUMNS('_amount$|^extra$')) THEN COLUMNS('_amount$|^extra$') END
+    FROM valid),
+gaps AS (SELECT *, abs(total_amount - (fare_amount + extra + tolls_amount + tip_amount)) AS gap FROM known)
+SELECT pickup_date, pickup_ntaname, payment_type, count(*) AS trip_count,
+       coalesce(sum(fare_amount), 0) AS fare_sum, coalesce(sum(extra), 0) AS extra_sum,
+       coalesce(sum(tolls_amount), 0) AS tolls_sum, coalesce(sum(tip_amount), 0) AS tip_sum,
+       coalesce(sum(total_amount), 0) AS revenue, count(*) FILTER (gap IS NULL) AS incomplete_trips,
+       count(*) FILTER (gap > 0.005) AS unbalanced_trips,
+       coalesce(sum(gap) FILTER (gap > 0.005), 0) AS unbalanced_amount
+FROM gaps GROUP BY pickup_date, pickup_ntaname, payment_type
+"""
+
+TRIP_HISTORY = f"""
+WITH counting AS (
+    SELECT * FROM trip_changes
+    WHERE trip_id IS NOT NULL AND changed_at IS NOT NULL AND change_type IN ('insert', 'update', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY trip_id, changed_at ORDER BY change_id DESC) = 1),
+versions AS (
+    SELECT {TRIP_COLUMNS}, change_id, changed_at AS valid_from FROM counting WHERE change_type <> 'delete'
+    UNION ALL
+    SELECT {TRIP_COLUMNS}, NULL, NULL FROM trips)
+SELECT *, (SELECT min(changed_at) FROM counting c
+           WHERE c.trip_id = v.trip_id AND (valid_from IS NULL OR changed_at > valid_from)) AS valid_to
+FROM versions v
+"""

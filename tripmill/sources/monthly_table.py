@@ -142,8 +142,8 @@ class TripTable(MonthlyTable):
     rest of their month. Trips without a pickup time lie in month 0.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, TRIP_RECORD | {"pickup_date": "date"}, file_order=["pickup_date"])
+    def __init__(self, spark: SparkSession, path: str, schema: Schema = TRIP_RECORD) -> None:
+        super().__init__(spark, path, schema | {"pickup_date": "date"}, file_order=["pickup_date"])
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         return super()._stored_form(rows.withColumn("pickup_date", pickup_date()))

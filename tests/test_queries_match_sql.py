@@ -20,6 +20,7 @@ SIZE_DEPENDENT = {
     *("daily_percentiles", "outlier_trips", "run_control_totals"),
     *("load_job_catalog", "compile_dags", "unknown_jobs", "premature_starts", "stale_jobs"),
     *("lineage_edges", "cross_dag_dependencies", "resume_failed_runs"),
+    *("trip_history", "job_reliability", "run_launches", "read_provenance"),
 }
 
 

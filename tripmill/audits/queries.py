@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.audits import mart, runs, sample, trips
+from tripmill.audits import mart, reliability, runs, sample, trips
 from tripmill.operators.daily_stats import daily_trip_stats, seen_at
 from tripmill.operators.run_periods import with_periods
 from tripmill.sources.monthly_table import Mart
@@ -83,3 +83,9 @@ def outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted random sample of twenty trips from every zone and month."""
     return sample.audit_sample(read_table(spark, data_dir, "trips"))
+
+
+def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each DAG's jobs fail, how often a retry saves them, the time lost and their worst streak."""
+    dag_runs, task_runs = read_table(spark, data_dir, "dag_runs"), read_table(spark, data_dir, "task_runs")
+    return reliability.job_reliability(dag_runs, task_runs)

@@ -148,3 +148,23 @@ SELECT trip_id, pickup_datetime, pickup_ntaname, trip_distance, total_amount, du
 FROM valid JOIN medians ON name IS NOT DISTINCT FROM pickup_ntaname
 WHERE long_distance OR high_total OR long_duration
 """
+
+JOB_RELIABILITY = """
+WITH executions AS (
+    SELECT dag_file, job_id, run_id, run_after, count(*) AS attempts, bool_or(outcome = 'failed') AS any_failed,
+           last(coalesce(outcome, '') ORDER BY try_number, attempt_id) AS ending,
+           sum(date_diff('microsecond', started_at, t.ended_at) // 1000000)
+               FILTER (outcome = 'failed' AND t.ended_at >= started_at) AS lost
+    FROM task_runs t JOIN dag_runs USING (run_id) GROUP BY ALL),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY dag_file, job_id ORDER BY run_after, run_id)
+              - row_number() OVER (PARTITION BY dag_file, job_id, ending ORDER BY run_after, run_id) AS island
+    FROM executions),
+streaks AS (SELECT *, count(*) OVER (PARTITION BY dag_file, job_id, ending, island) AS streak FROM islands)
+SELECT dag_file, job_id, count(*) AS run_count, sum(attempts)::BIGINT AS attempt_count,
+       count(*) FILTER (ending = 'failed') AS failed_runs,
+       count(*) FILTER (ending = 'success' AND any_failed) AS recovered_runs,
+       coalesce(sum(lost), 0)::BIGINT AS lost_seconds,
+       coalesce(max(streak) FILTER (ending = 'failed'), 0) AS longest_failure_streak
+FROM streaks GROUP BY dag_file, job_id
+"""

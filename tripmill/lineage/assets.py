@@ -6,7 +6,7 @@ job that is defined several times has the inputs and outputs of all its definiti
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import first_label, or_empty
@@ -49,10 +49,10 @@ def defined_jobs(job_manifests: DataFrame) -> DataFrame:
     return job_manifests.select("job_id").dropna().distinct()
 
 
-def listed_jobs(dag_manifests: DataFrame) -> DataFrame:
-    """The distinct entries of each DAG's job list, numbered from 0 in ``position``."""
+def listed_jobs(dag_manifests: DataFrame, *carried: Column) -> DataFrame:
+    """The distinct entries of each DAG's job list, numbered from 0 in ``position``, with any ``carried`` columns."""
     entries = F.array_distinct(F.array_compact("jobs"))
-    return dag_manifests.select("dag_file", F.posexplode(entries).alias("position", "job_id"))
+    return dag_manifests.select("dag_file", *carried, F.posexplode(entries).alias("position", "job_id"))
 
 
 def member_assets(dag_manifests: DataFrame, job_manifests: DataFrame) -> DataFrame:

@@ -1,12 +1,26 @@
 """The lineage analyses, applied to a folder of input tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.lineage import assets, catalog, faults, impact, ordering, run_history, task_graphs
+from tripmill.lineage import (
+    assets,
+    catalog,
+    faults,
+    impact,
+    launches,
+    ordering,
+    provenance,
+    run_history,
+    schedules,
+    task_graphs,
+)
 from tripmill.sources.storage import fresh_folder
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import read_table, write_table
 
 TRIPS_ASSET = "warehouse://store.invalid/rides/trips"
+NOW = datetime(2015, 12, 1, 3)
 
 
 def _manifests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -111,3 +125,23 @@ def stale_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs whose inputs have been rewritten since they last succeeded, so that their outputs are out of date."""
     job_manifests, task_runs = read_table(spark, data_dir, "job_manifests"), read_table(spark, data_dir, "task_runs")
     return run_history.stale_jobs(job_manifests, task_runs)
+
+
+def run_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored launches of every run's jobs, both those that are ready and those refused for their application."""
+    runs, folder = read_table(spark, data_dir, "dag_runs"), fresh_folder(spark, "launches")
+    stored = launches.prepare_launches(*_manifests(spark, data_dir), runs, folder)
+    return stored.ready.unionByName(stored.refused).select(
+        "run_id", "job_id", "application", "application_ok", "argument_line", *task_graphs.LAUNCH_DEFAULTS
+    )
+
+
+def read_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of which write each attempt read, and of the writes that had failed or were under way."""
+    job_manifests, task_runs = read_table(spark, data_dir, "job_manifests"), read_table(spark, data_dir, "task_runs")
+    return write_table(provenance.read_provenance(job_manifests, task_runs), fresh_folder(spark, "provenance"))
+
+
+def dag_schedules(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each DAG's first, latest and next scheduled run, and how many runs a scheduler would start now."""
+    return schedules.dag_schedules(read_table(spark, data_dir, "dag_manifests"), now)

@@ -1,5 +1,7 @@
 """The lineage analyses, stated in DuckDB SQL for their default arguments."""
 
+from tripmill.sql import PERIODS
+
 _WHITE_SPACE = r"[\x{9}-\x{D}\x{85}\p{Z}]*"
 
 
@@ -245,3 +247,40 @@ FROM reads r JOIN writes w USING (asset)
 JOIN successes reader ON reader.job_id = r.job_id JOIN successes writer ON writer.job_id = w.job_id
 WHERE w.job_id <> r.job_id AND writer.ended > reader.began GROUP BY ALL
 """
+
+RUN_LAUNCHES = f"""
+WITH {PERIODS},
+definitions AS (
+    SELECT *, [CASE WHEN part = '..' THEN -1 WHEN part IN ('', '.') THEN 0 ELSE 1 END
+               FOR part IN string_split(application, '/')] AS steps
+    FROM job_manifests QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY job_file) = 1),
+entries AS (SELECT dag_file, spark, unnest(list_distinct(jobs)) AS job_id FROM dag_manifests)
+SELECT run_id, job_id, application,
+       NOT ({_blank("application")} OR application LIKE '/%'
+            OR list_min([list_sum(steps[:n]) FOR n IN generate_series(1, len(steps))]) < 0) AS application_ok,
+       replace(replace(coalesce(list_aggregate(arguments, 'string_agg', ' '), ''),
+                       '{{first}}', period_start::VARCHAR), '{{last}}', period_end::VARCHAR) AS argument_line,
+       coalesce(spark.conn_id, 'spark_default') AS conn_id, coalesce(spark.driver_memory, '1g') AS driver_memory,
+       coalesce(spark.executor_memory, '1g') AS executor_memory
+FROM sound JOIN entries USING (dag_file) JOIN definitions USING (job_id)
+"""
+
+READ_PROVENANCE = f"""
+WITH {_CATALOG},
+writers AS (SELECT * FROM task_runs JOIN writes USING (job_id) WHERE ended_at >= started_at),
+pairs AS NOT MATERIALIZED (
+    SELECT r.attempt_id, reads.asset, r.started_at AS read_at, w.attempt_id AS writer, w.outcome, w.ended_at
+    FROM task_runs r JOIN reads USING (job_id)
+    LEFT JOIN writers w ON w.asset = reads.asset AND w.job_id <> r.job_id AND w.started_at <= r.started_at
+    WHERE r.started_at IS NOT NULL),
+sources AS (
+    SELECT attempt_id, asset,
+           max({{'ended': ended_at, 'id': writer}}) FILTER (outcome = 'success' AND ended_at <= read_at) AS source
+    FROM pairs GROUP BY ALL)
+SELECT attempt_id, asset, source.id AS source_attempt_id,
+       date_diff('microsecond', source.ended, read_at) // 1000000 AS age_seconds,
+       count(*) FILTER (outcome = 'failed' AND ended_at <= read_at AND coalesce(ended_at > source.ended, true))
+           AS failed_writes,
+       count(*) FILTER (ended_at > read_at) AS active_writes
+FROM pairs JOIN sources USING (attempt_id, asset) GROUP BY ALL
+"""

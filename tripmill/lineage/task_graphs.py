@@ -78,8 +78,12 @@ def _tasks(dags: DataFrame, job_manifests: DataFrame) -> DataFrame:
     )
 
 
+def launch_settings() -> list[Column]:
+    """The connection and memory settings of a DAG's manifest, with the defaults filled in."""
+    return [F.coalesce(f"spark.{name}", F.lit(default)).alias(name) for name, default in LAUNCH_DEFAULTS.items()]
+
+
 def _dag_settings(dags: DataFrame) -> DataFrame:
-    launch = [F.coalesce(f"spark.{name}", F.lit(default)).alias(name) for name, default in LAUNCH_DEFAULTS.items()]
     return dags.select(
         "dag_file",
         "dag_id",
@@ -89,7 +93,7 @@ def _dag_settings(dags: DataFrame) -> DataFrame:
         parse_iso_time(F.col("start_date")).alias("starts_at"),
         F.coalesce("catchup", F.lit(False)).alias("catchup"),
         or_empty(F.col("tags")).alias("tags"),
-        *launch,
+        *launch_settings(),
         "spark.jars_env",
         "spark.env_vars",
         *[name for name in DAG_EXTRAS if name in dags.columns],

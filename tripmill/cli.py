@@ -26,12 +26,17 @@ COMMANDS: dict[str, Callable[..., str]] = {
     "delete": commands.delete_from_mart,
     "compact": commands.compact_mart,
     "chain": commands.build_marts,
+    "publish": commands.publish_to_database,
+    "payments": commands.build_payments,
+    "history": commands.build_history,
     "correct": commands.apply_corrections,
     "extract": commands.extract_table,
     "load": commands.load_files,
     "screen": commands.screen_trips,
     "merge": commands.merge_into_trips,
     "compile": commands.compile_manifests,
+    "launches": commands.write_launches,
+    "schedules": commands.write_schedules,
     "stream": commands.stream_trips,
     "follow": commands.stream_changes,
     "query": commands.save_query,

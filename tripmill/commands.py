@@ -12,6 +12,8 @@ from tripmill.audits.mart import backfill_plan
 from tripmill.errors import SettingsError
 from tripmill.functions.times import utc_now
 from tripmill.lineage.catalog import publish_catalog
+from tripmill.lineage.launches import prepare_launches
+from tripmill.lineage.schedules import dag_schedules
 from tripmill.lineage.task_graphs import compile_dags
 from tripmill.operators.materialize import snapshot
 from tripmill.period import Period
@@ -20,14 +22,17 @@ from tripmill.plans.chain import MONTHLY_STATS, mart_jobs, run_in_order
 from tripmill.plans.compact import compact
 from tripmill.plans.corrections import correct_mart, merge_changes
 from tripmill.plans.extract import extract_trips
+from tripmill.plans.history import TRIP_VERSION, trip_versions
 from tripmill.plans.intake import LoadedLines, ScreenedTrips
+from tripmill.plans.payments import PAYMENT_KEY, PAYMENT_STATS, rebuild_payments
+from tripmill.plans.publish import REFUSED_STATS, publish_stats
 from tripmill.plans.rebuild import scheduled_run
 from tripmill.plans.refresh import refresh
 from tripmill.sources.database import Database, DatabaseSettings
 from tripmill.sources.database_tables import DEFAULT_READERS, DatabaseMart, scan_valid_trips
 from tripmill.sources.manifest_files import read_dag_manifests, read_job_manifests
 from tripmill.sources.monthly_table import Mart, TripTable
-from tripmill.sources.tables import DAILY_FIGURES, TABLES, TRIPS, conform
+from tripmill.sources.tables import DAILY_FIGURES, TABLES, TRIPS, conform, read_table, write_table
 from tripmill.sources.text_files import read_lines
 from tripmill.streaming import daily, feed, zone_activity
 from tripmill.streaming.corrections import follow_corrections
@@ -58,6 +63,14 @@ def _mart(spark: SparkSession, table: str) -> Mart | DatabaseMart:
     return Mart(spark, table)
 
 
+def _optional_period(first_date: str, last_date: str) -> Period | None:
+    return Period.parse(first_date, last_date or first_date) if first_date or last_date else None
+
+
+def _status_counts(report: DataFrame) -> dict[str, int]:
+    return dict(sorted(report.groupBy("status").count().collect()))
+
+
 def _run_streams(writers: list[DataStreamWriter], every: str) -> str:
     if every:
         feed.keep_running(writers, every)
@@ -129,6 +142,34 @@ def build_marts(spark: SparkSession, trips: str, mart: str, monthly_mart: str) -
     return "ran " + ", then ".join(run_in_order(jobs))
 
 
+def publish_to_database(
+    spark: SparkSession,
+    trips: str,
+    table: str,
+    quarantine: str,
+    first_date: str = "",
+    last_date: str = "",
+    retries: int = 2,
+) -> str:
+    """Publish the statistics of a period, by default of all dates, to a database table that takes no nulls."""
+    mart = DatabaseMart(_database(spark), table.removeprefix(DATABASE_PREFIX), nullable=False, retries=retries)
+    period = _optional_period(first_date, last_date)
+    return str(publish_stats(_parquet(spark, trips), mart, Mart(spark, quarantine, REFUSED_STATS), period))
+
+
+def build_payments(spark: SparkSession, trips: str, mart: str, first_date: str = "", last_date: str = "") -> str:
+    """Rebuild and verify a period of the revenue mart, by default all dates that have trips."""
+    stored, period = Mart(spark, mart, PAYMENT_STATS, PAYMENT_KEY), _optional_period(first_date, last_date)
+    return f"stored {rebuild_payments(_parquet(spark, trips), stored, period)}"
+
+
+def build_history(spark: SparkSession, trips: str, changes: str, history: str) -> str:
+    """Rewrite the table of all trip versions from the trips as first delivered and all changes since."""
+    table = TripTable(spark, history, TRIP_VERSION)
+    table.overwrite(trip_versions(_parquet(spark, trips), _parquet(spark, changes, "trip_changes")))
+    return f"stored {table.read().count()} versions"
+
+
 def apply_corrections(spark: SparkSession, trips: str, changes: str, mart: str, output: str) -> str:
     """Carry trip changes into the mart, and publish which of its rows were inserted, updated or deleted."""
     touched = correct_mart(_parquet(spark, trips), _parquet(spark, changes, "trip_changes"), Mart(spark, mart), output)
@@ -170,8 +211,25 @@ def compile_manifests(spark: SparkSession, jobs: str, dags: str, output: str) ->
         "jobs": publish_catalog(job_manifests, f"{output}/catalog"),
         "dags": compile_dags(dag_manifests, job_manifests, f"{output}/graphs"),
     }
-    counts = {kind: dict(sorted(report.groupBy("status").count().collect())) for kind, report in reports.items()}
-    return "\n".join(f"{kind}: {statuses}" for kind, statuses in counts.items())
+    return "\n".join(f"{kind}: {_status_counts(report)}" for kind, report in reports.items())
+
+
+def write_launches(spark: SparkSession, tables: str, output: str) -> str:
+    """Write each run's job launches to a new folder, from the tables dag_runs, dag_manifests and job_manifests."""
+    dags, jobs, runs = (read_table(spark, tables, name) for name in ("dag_manifests", "job_manifests", "dag_runs"))
+    if jobs.isEmpty():
+        raise SettingsError(f"there is no job manifest in {tables}")
+    stored = prepare_launches(dags, jobs, runs, output)
+    return (
+        f"{stored.ready.count()} launches are ready; refused {stored.refused.count()} for their application"
+        f" and {stored.refused_runs.count()} runs for their period"
+    )
+
+
+def write_schedules(spark: SparkSession, tables: str, output: str, run_time: datetime | None = None) -> str:
+    """Write the first, latest and next run of each DAG in the table dag_manifests, by default as of now."""
+    schedules = dag_schedules(read_table(spark, tables, "dag_manifests"), run_time or utc_now())
+    return f"dags: {_status_counts(write_table(schedules, output))}"
 
 
 def stream_trips(

@@ -1,10 +1,11 @@
-"""Launches, provenance and reliability, against values worked out by hand or by brute force."""
+"""Launches, provenance, reliability and overlaps, against values worked out by hand or by brute force."""
 
 import random
 from datetime import timedelta
 
 from tests.support import AS_ON_A_CLUSTER, assert_rows, at, dag, frame, job, rows_of
 from tripmill.audits.reliability import job_reliability
+from tripmill.audits.runs import overlapping_runs
 from tripmill.lineage.launches import prepare_launches
 from tripmill.lineage.provenance import read_provenance
 
@@ -104,3 +105,10 @@ def test_a_streak_runs_on_across_slices(spark, configure):
     result = job_reliability(frame(spark, "dag_runs", map(run, range(1_000))), frame(spark, "task_runs", attempts))
 
     assert_rows(result, [("d", "a", 1_000, 1_000, 998, 0, 998, 799)])
+
+
+def test_runs_in_an_hour_that_the_session_zone_skips_keep_their_times(spark):
+    spans = {1: ("02:10", "02:20"), 2: ("02:15", "02:25"), 3: ("03:10", "03:20")}
+    runs = [run(n, run_after=at(f"2015-10-04 {a}"), ended_at=at(f"2015-10-04 {b}")) for n, (a, b) in spans.items()]
+
+    assert rows_of(overlapping_runs(frame(spark, "dag_runs", runs)), "run_id", "other_run_id") == [(1, 2)]

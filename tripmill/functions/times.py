@@ -58,7 +58,8 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
+    # timestamp_diff goes through the session's zone, which shifts the times that a clock change skips there.
+    return ((time - F.expr(_EPOCH)).cast("decimal(19, 6)") * 1_000_000).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -14,7 +14,7 @@ from tripmill.llm.tables import BYTE_BPE_FILE, tokenizer_path
 from tripmill.llm.token_counts import ByteBpe, count_tokens
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "a", "aa", "he", "'s", "'LL", "0", "=", "é", "<|endoftext|>", "<|"])
-CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,12 @@ def test_counts_equal_the_library_on_any_text(tokenizer, library_count, texts):
     assert tokenizer.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
 
 
+def test_every_code_point_of_the_planes_with_letters_is_split_as_the_library_does(tokenizer, library_count):
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
+    texts = ["'s".join(characters[first : first + 64]) + "'s" for first in range(0, len(characters), 64)]
+    assert tokenizer.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
+
+
 def test_huge_pre_tokens_are_counted_exactly(tokenizer, library_count):
     letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=400_000))
     texts = ["a" * 300_001, letters, "-" * 100_003, " " * 300_000 + "x\n\n y" * 50_000]

@@ -6,20 +6,23 @@ their surviving symbols are their tokens. The job is a single scan, without a sh
 """
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tripmill.llm.arrays import changes, offsets_of, row_numbers, row_sums
+from tripmill.llm.arrays import changes, offsets_of, row_numbers, row_sums, run_offsets
 from tripmill.llm.texts import as_strings, map_texts, to_bytes, valid_text
 
 # The pattern by which byte-level tokenizers split a text into pre-tokens.
@@ -50,6 +53,28 @@ def _is_plain_byte_level(spec: dict[str, Any]) -> bool:
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(options)
 
 
+def _unknown_characters() -> str:
+    """The letters and digits that are too new for ``tokenizers``, as the ranges of a character class.
+
+    That library and ``regex`` each bring their own Unicode tables, and it splits these like punctuation.
+    """
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    runs = [known[start:end] for _, (start, end) in split(known)]
+    unknown = "".join(run for run in runs if len(split(f"!{run[0]}")) == 1)
+    gaps = np.fromiter(map(ord, unknown), np.int64) - np.arange(len(unknown))
+    return "".join(f"{unknown[first]}-{unknown[end - 1]}" for first, end in pairwise(run_offsets(gaps)))
+
+
+def _pre_token_patterns(texts: pa.Array, unknown: str) -> list["regex.Pattern"]:
+    """The pattern for each text. The few with ``unknown`` characters get a slower one that leaves those out."""
+    if not unknown:
+        return [PRE_TOKEN] * len(texts)
+    narrowed = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{unknown}]]", PRE_TOKEN.pattern), regex.VERSION1)
+    affected = pc.match_substring_regex(texts, f"[{unknown}]").to_numpy(zero_copy_only=False)
+    return [narrowed if has_unknown else PRE_TOKEN for has_unknown in affected]
+
+
 def _passages(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > PASSAGE_CHARS:
@@ -69,6 +94,7 @@ class ByteBpe:
     produces: np.ndarray
     bridged: np.ndarray
     added_token_pattern: str
+    unknown_characters: str
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
@@ -91,15 +117,16 @@ class ByteBpe:
             produces=np.array([ids[left + right] for left, right in merges], np.int32),
             bridged=bridged,
             added_token_pattern="|".join(map(regex.escape, added)),
+            unknown_characters=_unknown_characters(),
         )
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         tallies, added = [], []
-        for text in as_strings(texts):
+        for text, pattern in zip(as_strings(texts), _pre_token_patterns(texts, self.unknown_characters), strict=True):
             parts = regex.split(self.added_token_pattern, text) if self.added_token_pattern else [text]
             passages = chain.from_iterable(map(_passages, parts))
-            tallies.append(Counter(chain.from_iterable(map(PRE_TOKEN.findall, passages))))
+            tallies.append(Counter(chain.from_iterable(map(pattern.findall, passages))))
             added.append(len(parts) - 1)
         coded = pa.array(list(chain.from_iterable(tallies)), pa.large_string()).dictionary_encode()
         uses = np.fromiter(chain.from_iterable(map(Counter.values, tallies)), np.int64)

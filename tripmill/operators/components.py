@@ -28,23 +28,24 @@ def _best_ranked(phase: int) -> Merge:
     return lambda node: F.min_by(node, F.when(node.isNotNull(), F.xxhash64(node, F.lit(phase))))
 
 
-def _self_labelled(edges: DataFrame) -> DataFrame:
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+def _forward_edges(graph: Graph) -> DataFrame:
+    """The graph's edges as they were given, read from its checkpoint."""
+    return graph.links.where((F.col("dst_lane") == FORWARD) & (F.col("src") != F.col("dst"))).select("src", "dst")
+
+
+def _self_labelled(graph: Graph) -> DataFrame:
+    nodes = _forward_edges(graph).select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return nodes.withColumn("value", F.col("node"))
 
 
-def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``labels`` (``node``, ``label``)."""
+def _labelled_edges(graph: Graph, labels: DataFrame) -> DataFrame:
+    """The graph's edges with ``src_label`` and ``dst_label`` from ``labels`` (``node``, ``label``)."""
+    edges = _forward_edges(graph)
     for end in ("src", "dst"):
-        edges = edges.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)
+        edges = graph.join_nodes(edges, labels.toDF(end, f"{end}_label"), end)
     return edges
 
 
-def _forward_edges(graph: Graph) -> DataFrame:
-    """The graph's edges as they were given, read from its checkpoint."""
-    return graph.links.where((F.col("dst_lane") == FORWARD) & (F.col("src") != F.col("dst"))).select("src", "dst")
-
-
 def weak_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that chains of edges join, whatever their direction.
 
@@ -58,16 +59,16 @@ def weak_components(edges: DataFrame) -> DataFrame:
 
     graph, phases = undirected(edges), []
     while graph.link_count or not phases:
-        edges = _forward_edges(graph)
-        spread = graph.propagate(_self_labelled(edges), _best_ranked(len(phases)), radius=CONTRACTION_RADIUS)
-        phases.append(spread.select("node", F.col("value").alias("label")))
-        graph = undirected(_with_labels(edges, phases[-1]).selectExpr("src_label AS src", "dst_label AS dst"))
-
-    def trace_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("label", "final"), "label", "left")
-        return joined.select("node", F.coalesce("final", "label").alias("label"))
+        spread = graph.propagate(_self_labelled(graph), _best_ranked(len(phases)), radius=CONTRACTION_RADIUS)
+        labels = spread.select("node", F.col("value").alias("label"))
+        graph = undirected(_labelled_edges(graph, labels).selectExpr("src_label AS src", "dst_label AS dst"))
+        phases.append((labels, graph))
 
-    return reduce(trace_back, reversed(phases)).toDF("node", "component")
+    final, _ = phases.pop()
+    for labels, collapsed in reversed(phases):
+        traced = collapsed.join_nodes(labels, final.toDF("label", "final"), "label", "left")
+        final = traced.select("node", F.coalesce("final", "label"))
+    return final.toDF("node", "component")
 
 
 def _strong_components_of_small_parts(edges: DataFrame) -> DataFrame:
@@ -121,9 +122,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, found)
 
         graph = Graph.of(large.join(open_edges, ["part"], "left_semi").selectExpr("src", "dst", "1 AS hops"), BOTH_WAYS)
-        edges = _forward_edges(graph)
-        best = graph.propagate(_self_labelled(edges), _best_ranked(len(found)))
+        best = graph.propagate(_self_labelled(graph), _best_ranked(len(found)))
         labels = snapshot(best.groupBy("node").agg(F.struct(*ends).alias("label")))
         found.append(labels.where(settled).selectExpr("node", "label.ancestor AS component"))
-        within_parts = _with_labels(edges, labels.where(~settled)).where("src_label = dst_label")
+        within_parts = _labelled_edges(graph, labels.where(~settled)).where("src_label = dst_label")
         open_edges = snapshot(within_parts.selectExpr("xxhash64(src_label) AS part", "src", "dst"))

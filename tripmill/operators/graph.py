@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import salted_join
 from tripmill.operators.materialize import measured_snapshot
 
 FORWARD, BACKWARD = 0, 1
@@ -152,6 +153,15 @@ class Graph:
         result = self._own_lanes(reduce(DataFrame.unionByName, finished, state))
         return result.select("node", "direction", F.when(~F.col("active"), F.col("length")).alias("length"))
 
+    def join_nodes(self, facts: DataFrame, per_node: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``facts``, of which one node may have most, to a table with at most one short row per node.
+
+        The measured number of links bounds that table, so it is broadcast along with them or else salted.
+        """
+        if self._is_small:
+            return facts.join(F.broadcast(per_node), key, how)
+        return salted_join(facts, per_node, [key], how)
+
     @classmethod
     def _measured(cls, links: DataFrame, directions: Sequence[int]) -> Self:
         links, found = measured_snapshot(links, count=F.count("*"))

@@ -92,6 +92,8 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each feature, how many texts have it and how many of those are in each category."""
     for batch in sliced_batches(batches):
         counts, labels = _feature_counts(batch["text"]), batch.drop_columns("text")
+        if not len(counts.rows):
+            continue
         features, number = np.unique(counts.columns, return_inverse=True)
         sums = [np.bincount(number, column.fill_null(0).to_numpy()[counts.rows]) for column in labels.columns]
         yield pa.record_batch([features, np.bincount(number), *sums], ["feature", "texts", *labels.column_names])

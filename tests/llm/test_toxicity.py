@@ -37,6 +37,16 @@ def test_each_link_finds_its_own_category(spark, model):
     assert found == [(True, False, True), (False, True, True), (False, False, False)]
 
 
+def test_abuse_that_recurs_is_learned_from_two_labelled_texts(spark):
+    # The abusive word is made up for the test.
+    rows = [(number, prose(40, number) + " grolsk" * 3 * (number < 3)) for number in range(60)]
+    labels = documents(spark, [(number, int(number < 3)) for number in range(1, 50)], schema=LABELS)
+    docs = documents(spark, rows)
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels))
+
+    assert rows_of(scores.where("toxic"), "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_a_later_link_learns_from_an_earlier_one():
     features = np.tile(np.eye(20), (30, 1))
     first = features[:, :10].sum(axis=1)

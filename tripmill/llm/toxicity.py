@@ -36,10 +36,13 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Counts are divided by the root of a text's length in units of this many words, if it is longer.
 UNIT_WORDS = 100
 
-# A feature must double the odds of a category, with a G statistic that chance reaches once in 100,000.
+# A feature must double the odds of a category, and its sightings must reach this G statistic.
 MIN_LIFT = 2
 MIN_SIGNIFICANCE = 20
 
+# Abuse recurs within a text, so a text counts as up to this many sightings of a feature. That lets few labels suffice.
+MAX_SIGHTINGS = 3
+
 # The bounds of the training matrix. Features with the most evidence for their number of entries come first.
 MAX_FEATURES = 4_000
 MAX_ENTRIES = 2_000_000
@@ -89,27 +92,30 @@ class ToxicityModel:
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, how many texts have it and how many of those are in each category."""
+    """For each feature, how many texts have it, its sightings, and how many of those are in each category."""
     for batch in sliced_batches(batches):
         counts, labels = _feature_counts(batch["text"]), batch.drop_columns("text")
         if not len(counts.rows):
             continue
         features, number = np.unique(counts.columns, return_inverse=True)
-        sums = [np.bincount(number, column.fill_null(0).to_numpy()[counts.rows]) for column in labels.columns]
-        yield pa.record_batch([features, np.bincount(number), *sums], ["feature", "texts", *labels.column_names])
+        sightings = counts.values.clip(1, MAX_SIGHTINGS)
+        tally = {"feature": features, "texts": np.bincount(number), "sightings": np.bincount(number, sightings)}
+        for name in labels.column_names:
+            tally[name] = np.bincount(number, sightings * labels[name].fill_null(0).to_numpy()[counts.rows])
+        yield pa.record_batch(tally)
 
 
 def _telling_features(examples: DataFrame, labels: Sequence[str]) -> np.ndarray:
     shares = examples.agg(*[F.avg(F.coalesce(name, F.lit(0))) for name in labels]).first()
-    schema = ", ".join(["feature bigint, texts bigint", *(f"{name} double" for name in labels)])
+    schema = ", ".join(["feature bigint, texts bigint, sightings double", *(f"{name} double" for name in labels)])
     tallies = examples.select("text", *labels).mapInArrow(_tally, schema)
-    totals = tallies.groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("texts", *labels)])
+    totals = tallies.groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("texts", "sightings", *labels)])
 
     def significance(name: str, share: float) -> Column:
-        inside, outside, texts = F.col(name), F.col("texts") - F.col(name), F.col("texts")
-        surprise = F.coalesce(outside * F.log(outside / texts / (1 - share)), F.lit(0))
+        inside, outside, sightings = F.col(name), F.col("sightings") - F.col(name), F.col("sightings")
+        surprise = F.coalesce(outside * F.log(outside / sightings / (1 - share)), F.lit(0))
         telling = inside * (1 - share) > MIN_LIFT * share * outside
-        return F.when(telling, 2 * (inside * F.log(inside / texts / share) + surprise))
+        return F.when(telling, 2 * (inside * F.log(inside / sightings / share) + surprise))
 
     scores = [significance(name, share) for name, share in zip(labels, shares) if share and share < 1]
     best = F.round(F.array_max(F.array(F.lit(0.0), *scores)), 6)

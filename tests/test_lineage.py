@@ -102,6 +102,11 @@ def test_no_task_gets_all_the_edges_of_a_hub(spark, configure, monkeypatch):
     assert max(rows_of(star.links.groupBy("src", "src_lane").count(), "count")) < (150,)
 
 
+def test_size_estimates_do_not_compound_from_phase_to_phase(spark):
+    found = components.weak_components(spark.range(1_500).selectExpr("id AS src", "id + 1 AS dst"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1_000
+
+
 @pytest.mark.parametrize(("depth", "small_dag_rows"), [(100, 0), (5_000, dags.SMALL_DAG_ROWS)], ids=["large", "small"])
 def test_depth_has_no_limit(spark, monkeypatch, depth, small_dag_rows):
     monkeypatch.setattr(dags, "SMALL_DAG_ROWS", small_dag_rows)

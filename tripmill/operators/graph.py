@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import salted_join
-from tripmill.operators.materialize import measured_snapshot
+from tripmill.operators.materialize import counted_table, measured_snapshot
 
 FORWARD, BACKWARD = 0, 1
 BOTH_WAYS = (FORWARD, BACKWARD)
@@ -164,8 +164,7 @@ class Graph:
 
     @classmethod
     def _measured(cls, links: DataFrame, directions: Sequence[int]) -> Self:
-        links, found = measured_snapshot(links, count=F.count("*"))
-        return cls(links, found["count"], directions)
+        return cls(*counted_table(links, "links"), directions)
 
     @property
     def _is_small(self) -> bool:

@@ -7,8 +7,10 @@ What a job has counted would then no longer be what it writes.
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tripmill.sources.storage import shared_folder
+from tripmill.sources.storage import fresh_folder, shared_folder
+from tripmill.sources.tables import write_table
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
@@ -25,3 +27,14 @@ def measured_snapshot(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return snapshot(rows.observe(observation, *named)), observation.get
+
+
+def counted_table(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``rows`` as a new table in the shared folder, and their number. Spark takes its size from its files.
+
+    A ``snapshot`` inherits its plan's size estimate instead, and every join multiplies estimates. In a loop
+    that joins a result to itself, the digits of that number multiply on each turn until planning stalls.
+    """
+    observation = Observation()
+    counted = rows.observe(observation, F.count("*").alias("count"))
+    return write_table(counted, fresh_folder(rows.sparkSession, label)), observation.get["count"]

@@ -1,10 +1,13 @@
 """Connected components of graphs with a giant hub or very long paths, whose answers follow from their shape."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import AS_ON_A_CLUSTER, rows_of
+from tests.support import AS_ON_A_CLUSTER, frame, rows_of
 from tripmill.operators import graph
-from tripmill.operators.components import weak_components
+from tripmill.operators.components import SMALL_PART_EDGES, strong_components, weak_components
 
 
 def path(spark, first, last):
@@ -25,3 +28,16 @@ def test_no_task_gets_all_the_nodes_of_a_giant_component(spark, configure, monke
 
     assert extents(found) == {(0, 6_015, 6_016)}
     assert max(rows_of(found.groupBy(F.spark_partition_id()).count(), "count")) < (4_000,)
+
+
+def test_rings_and_chains_too_long_for_one_task_are_not_walked_node_by_node(spark):
+    size = SMALL_PART_EDGES + 1_000
+    bare, chorded, bridge, pair = (number * size for number in range(4))
+    closing = [(chorded - 1, bare), (bridge - 1, chorded), (chorded + 900, chorded + 5), (pair + 1, pair)]
+    joining = [(chorded + 70, bridge), (pair - 1, pair), (pair, pair + 1)]
+    repeats_and_loops = [(bare, bare + 1), (bridge + 9, bridge + 9)]
+    others = frame(spark, {"src": "bigint", "dst": "bigint"}, closing + joining + repeats_and_loops)
+    edges = reduce(DataFrame.union, [path(spark, first, first + size - 1) for first in (bare, chorded, bridge)], others)
+
+    expected = {(bare, chorded - 1, size), (chorded, bridge - 1, size), (pair, pair + 1, 2)}
+    assert extents(strong_components(edges)) == expected

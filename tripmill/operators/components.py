@@ -87,34 +87,20 @@ def _strong_components_of_small_parts(edges: DataFrame) -> DataFrame:
     return map_small_groups(usage, "part", traverse, "node bigint, component bigint")
 
 
-def _initial_parts(edges: DataFrame) -> DataFrame:
-    """The edges that could lie on a cycle, each with a ``part`` that no cycle leaves.
+def _strong_components_by_splitting(edges: DataFrame) -> DataFrame:
+    """Split the graph into parts that no cycle leaves, until each can be finished inside a task.
 
-    Dropping the edges out of sources and into sinks takes away the hubs that tie most of a graph together.
-    """
-    edges = snapshot(edges.select("src", "dst"))
-    entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
-    inner = Lookup.of(left).join(Lookup.of(entered).join(edges, ["src"], "left_semi"), ["dst"], "left_semi")
-    inner, found = measured_snapshot(inner, count=F.count("*"))
-    if found["count"] <= SMALL_PART_EDGES:
-        return inner.withColumn("part", F.lit(0))
-    return snapshot(Lookup.of(weak_components(inner).toDF("src", "part")).join(inner, ["src"]))
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Group the nodes that can all reach one another. A node on no cycle is alone or left out.
-
-    The graph first falls into its weakly connected parts, and small parts are finished inside a task. In
-    the others, every node learns its best-ranked ancestor and descendant. Where the two are the same node,
-    it names the component. All members of a component agree on both, so edges between nodes that
-    disagree are dropped, and what is left is again a set of parts.
+    The first parts are the weakly connected ones. In a large part, every node learns its best-ranked
+    ancestor and descendant. Where the two are the same node, it names the component. All members of a
+    component agree on both, so edges between nodes that disagree are dropped, and what is left is again
+    a set of parts.
     """
     ends = [
         F.max(F.when(F.col("direction") == direction, F.col("value"))).alias(name)
         for name, direction in (("ancestor", FORWARD), ("descendant", BACKWARD))
     ]
     settled = F.expr("label.ancestor = label.descendant")
-    open_edges, found = _initial_parts(edges), []
+    open_edges, found = snapshot(Lookup.of(weak_components(edges).toDF("src", "part")).join(edges, ["src"])), []
     while True:
         large = Lookup.of(open_edges.groupBy("part").count().where(F.col("count") > SMALL_PART_EDGES))
         found.append(_strong_components_of_small_parts(large.join(open_edges, ["part"], "left_anti")))
@@ -127,3 +113,46 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(labels.where(settled).selectExpr("node", "label.ancestor AS component"))
         within_parts = _labelled_edges(graph, labels.where(~settled)).where("src_label = dst_label")
         open_edges = snapshot(within_parts.selectExpr("xxhash64(src_label) AS part", "src", "dst"))
+
+
+def _chains(edges: DataFrame) -> DataFrame:
+    """``node`` and ``chain`` for each run of several nodes that have just one predecessor and one successor."""
+    leaving = edges.selectExpr("src AS node", "dst AS after")
+    neighbours = leaving.unionByName(edges.selectExpr("dst AS node", "src AS before"), allowMissingColumns=True)
+    sole = [F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in ("before", "after")]
+    passing = neighbours.groupBy("node").agg(*sole).dropna()
+    claims = passing.selectExpr("stack(2, before, node, node, after) AS (src, dst)")
+    return weak_components(claims.groupBy("src", "dst").count().where("count = 2")).toDF("node", "chain")
+
+
+def _strong_components_across_chains(edges: DataFrame) -> DataFrame:
+    """Let one node stand for each chain, which would otherwise be walked at one shuffle per node.
+
+    A chain lies on a cycle if that node shares its component, or if no edge leaves it, as it is then a ring.
+    """
+    chains = Lookup.of(_chains(edges))
+    for end in ("src", "dst"):
+        matched = chains.join(edges.withColumn("node", F.col(end)), ["node"], "left")
+        edges = matched.withColumn(end, F.coalesce("chain", end)).select("src", "dst")
+    edges = snapshot(edges.where("src != dst"))
+
+    found = snapshot(_strong_components_by_splitting(edges))
+    shared = Lookup.of(found.where("node != component").select("component").distinct())
+    rings = chains.rows.where("node = chain").join(edges.selectExpr("src AS node").distinct(), "node", "left_anti")
+    cyclic = Lookup.of(shared.join(found, ["component"], "left_semi").union(rings).toDF("chain", "component"))
+    members = cyclic.join(chains.rows.where("node != chain"), ["chain"])
+    return members.select("node", "component").union(cyclic.rows)
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Group the nodes that can all reach one another. A node on no cycle is alone or left out.
+
+    The edges out of sources and into sinks go first, and with them the hubs that tie most of a graph together.
+    """
+    edges = snapshot(edges.select("src", "dst").where("src != dst"))
+    entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
+    inner = Lookup.of(left).join(Lookup.of(entered).join(edges, ["src"], "left_semi"), ["dst"], "left_semi")
+    inner, found = measured_snapshot(inner, count=F.count("*"))
+    if found["count"] <= SMALL_PART_EDGES:
+        return _strong_components_of_small_parts(inner.withColumn("part", F.lit(0)))
+    return _strong_components_across_chains(inner)

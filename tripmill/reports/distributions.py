@@ -1,10 +1,13 @@
 """What means hide: percentiles of the trips' measures, and how many trips are under way at once."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import pickup_month
 from tripmill.operators.daily_stats import valid_trips
+from tripmill.operators.joins import shuffle_partitions
 from tripmill.operators.ordered import exact_percentiles
 from tripmill.sources.tables import MART_KEY
 
@@ -16,6 +19,11 @@ DAILY_PERCENTILES = {
 }
 MONTHLY_QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
+# About how many trips have their pickups and dropoffs put in order by one task.
+TRIPS_PER_TASK = 200_000
+
+_QUARTER_KEY = [*MART_KEY, "quarter_hour"]
+
 
 def daily_percentiles(trips: DataFrame) -> DataFrame:
     """Exact medians, and the 90th percentile of the duration, per pickup date and zone."""
@@ -34,23 +42,23 @@ def approx_duration_quantiles(trips: DataFrame, rank_error: float = 0.001) -> Da
     return groups.agg(F.count("*").alias("trip_count"), *named)
 
 
-def _net_changes(valid: DataFrame) -> DataFrame:
-    """Per zone and instant, the pickups less the dropoffs.
+def _net_changes(valid: DataFrame, tasks: int) -> DataFrame:
+    """Per zone and instant, the pickups less the dropoffs, dealt over ``tasks`` by zone and quarter-hour.
 
-    The midnight before each pickup is an instant too: trips from the evening before can make it the peak.
+    They are summed after the shuffle. Few trips share an instant, so summing before it would save little,
+    and each reading task would have to hold nearly all that it reads.
     """
 
-    def event(instant: Column, change: int) -> Column:
-        return F.struct(instant.alias("instant"), F.lit(change).alias("change"))
+    def event(instant: str, change: int) -> Column:
+        return F.struct(F.col(instant).alias("instant"), F.lit(change).alias("change"))
 
-    events = F.array(
-        event(F.col("pickup_date").cast("timestamp_ntz"), 0),
-        event(F.col("pickup_datetime"), +1),
-        event(F.col("dropoff_datetime"), -1),
-    )
+    events = F.array(event("pickup_datetime", +1), event("dropoff_datetime", -1))
     return (
         valid.select("pickup_ntaname", F.inline(events))
-        .groupBy("pickup_ntaname", "instant")
+        .withColumn("pickup_date", F.to_date("instant"))
+        .withColumn("quarter_hour", F.expr("hour(instant) * 4 + minute(instant) DIV 15"))
+        .repartition(tasks, *_QUARTER_KEY)
+        .groupBy(*_QUARTER_KEY, "instant")
         .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("has_pickup"))
     )
 
@@ -58,30 +66,40 @@ def _net_changes(valid: DataFrame) -> DataFrame:
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per date and zone with a pickup, the most trips under way at once and when that was first reached.
 
-    A zone's time line is summed minute by minute, so a busy zone is spread over many tasks. Each
-    minute then shrinks to its net change and its peak, and only those rows, which the calendar bounds,
-    are summed along the whole line.
+    A zone's time line is summed by quarter-hours, so a busy zone is spread over many tasks. The trips are
+    counted first, so that more trips make more tasks, not larger ones. Each quarter-hour then shrinks to
+    its net change and its peak, and only those rows, which the calendar bounds, are summed along the
+    whole line.
     """
-    minute_key = [*MART_KEY, "minute_of_day"]
+    tasks = max(shuffle_partitions(trips), math.ceil(trips.count() / TRIPS_PER_TASK))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_minute = so_far.partitionBy(*minute_key).orderBy("instant")
-    across_minutes = so_far.partitionBy("pickup_ntaname").orderBy("pickup_date", "minute_of_day")
-
-    def peaks(moments: DataFrame, *keys: str) -> DataFrame:
-        return moments.groupBy(*keys).agg(
-            F.max("under_way").alias("under_way"),
-            F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("instant"),
-            F.sum("change").alias("change"),
-            F.bool_or("has_pickup").alias("has_pickup"),
-        )
-
-    instants = (
-        _net_changes(valid_trips(trips))
-        .withColumn("pickup_date", F.to_date("instant"))
-        .withColumn("minute_of_day", F.hour("instant") * 60 + F.minute("instant"))
-        .withColumn("under_way", F.sum("change").over(within_minute))
+    within_quarter = so_far.partitionBy(*_QUARTER_KEY).orderBy("instant")
+    across_quarters = so_far.partitionBy("pickup_ntaname").orderBy("pickup_date", "quarter_hour")
+    peak = [
+        F.max("under_way").alias("under_way"),
+        F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("instant"),
+        F.min("first_instant").alias("first_instant"),
+        F.bool_or("has_pickup").alias("has_pickup"),
+    ]
+
+    quarters = (
+        _net_changes(valid_trips(trips), tasks)
+        .withColumns({"under_way": F.sum("change").over(within_quarter), "first_instant": F.col("instant")})
+        .groupBy(*_QUARTER_KEY)
+        .agg(*peak, F.sum("change").alias("change"))
+    )
+    days = (
+        quarters.withColumn("carried_in", F.sum("change").over(across_quarters) - F.col("change"))
+        .withColumn("under_way", F.col("under_way") + F.col("carried_in"))
+        .groupBy(*MART_KEY)
+        .agg(*peak, F.min_by("carried_in", "quarter_hour").alias("overnight"))
+        .where("has_pickup")
+    )
+    # Trips from earlier dates are under way from midnight to the day's first instant, and can be its peak.
+    midnight = F.col("pickup_date").cast("timestamp_ntz")
+    opens_at_peak = (F.col("first_instant") > midnight) & (F.col("overnight") >= F.col("under_way"))
+    return days.select(
+        *MART_KEY,
+        F.when(opens_at_peak, F.col("overnight")).otherwise(F.col("under_way")).alias("peak_trips"),
+        F.when(opens_at_peak, midnight).otherwise(F.col("instant")).alias("peak_at"),
     )
-    carried_in = F.sum("change").over(across_minutes) - F.col("change")
-    minutes = peaks(instants, *minute_key).withColumn("under_way", F.col("under_way") + carried_in)
-    days = peaks(minutes, *MART_KEY).where("has_pickup")
-    return days.selectExpr(*MART_KEY, "under_way AS peak_trips", "instant AS peak_at")
